@@ -236,17 +236,18 @@ FROM r WHERE prev_price < 0.9 * first_price
 # Brute force: every (revision, window) pair, then the windows holding exactly one last price.
 CUMULATIVE_ALERT_WINDOWS_SQL = f"""
 WITH a AS MATERIALIZED ({ALERT_REVISIONS_SQL}),
+u AS MATERIALIZED (SELECT *, ts AT TIME ZONE 'UTC' AS ts_utc FROM a),
 d AS MATERIALIZED (
-  SELECT *, date_trunc('day', ts) AS day_start,
-         CAST(floor(epoch_us(ts - date_trunc('day', ts)) / 3600000000) AS INTEGER) AS h FROM a),
+  SELECT *, date_trunc('day', ts_utc) AS day_start,
+         CAST(floor(epoch_us(ts_utc - date_trunc('day', ts_utc)) / 3600000000) AS INTEGER) AS h FROM u),
 k AS (SELECT range AS k FROM range(1, 25)),
 pairs AS MATERIALIZED (SELECT d.*, k.k FROM d JOIN k ON d.h < k.k)
 SELECT order_id,
        CAST(sum(last_price) AS BIGINT) AS last_price,
        CAST(sum(prev_price) AS BIGINT) AS prev_price,
        CAST(sum(price_drop_percentage) AS BIGINT) AS price_drop_percentage,
-       day_start AS window_start,
-       day_start + k * INTERVAL 1 HOUR AS window_end
+       day_start AT TIME ZONE 'UTC' AS window_start,
+       (day_start + k * INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS window_end
 FROM pairs
 GROUP BY order_id, day_start, k
 HAVING count(last_price) = 1

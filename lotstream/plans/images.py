@@ -112,7 +112,8 @@ SELECT msg_partition, msg_offset, msg_key,
        json_extract_string(msg_value, '$.op') AS op,
        CAST(json_extract(msg_value, '$.before') AS {_IMAGE_STRUCT}) AS "before",
        CAST(json_extract(msg_value, '$.after') AS {_IMAGE_STRUCT}) AS "after",
-       make_timestamp(CAST(json_extract(msg_value, '$.ts_ms') AS BIGINT) * 1000) AS commit_ts,
+       make_timestamp(CAST(json_extract(msg_value, '$.ts_ms') AS BIGINT) * 1000) AT TIME ZONE 'UTC'
+         AS commit_ts,
        CAST(json_extract(msg_value, '$.seq') AS BIGINT) AS seq
 FROM v
 """
