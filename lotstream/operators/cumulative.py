@@ -56,6 +56,14 @@ def cumulative_runs(
             F.count(F.lit(1)).alias("n_rows"),
         )
     )
+    return runs_from_steps(per_step, keys, measures, steps)
+
+
+def runs_from_steps(per_step: DataFrame, keys: Sequence[str], measures: Sequence[str], steps: int) -> DataFrame:
+    """Runs from per-step rows (keys, ``_period_us``, ``_step``, sums and counts per step).
+
+    The running sums go over at most ``steps`` rows per (key, period), however hot the key.
+    """
     growing = Window.partitionBy(*keys, "_period_us").orderBy("_step")
     upto = growing.rowsBetween(Window.unboundedPreceding, 0)
     totals = [*measures, *[f"n_{m}" for m in measures], "n_rows"]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lotstream.operators import changes
 from lotstream.operators.cumulative import cumulative_windows
 from lotstream.operators.prefix import running_non_null
-from lotstream.plans.ads import marketplace_full_ads
+from lotstream.plans.ads import FULL_ADS_SQL, marketplace_full_ads
 from lotstream.sources.tables import Marketplace
 
 RATIO = Decimal("0.9")
@@ -252,3 +252,12 @@ FROM pairs
 GROUP BY order_id, day_start, k
 HAVING count(last_price) = 1
 """
+
+PRICE_DROPS_BY_FAMILY_SQL = f"""
+WITH a AS MATERIALIZED ({PRICE_DROP_ALERTS_SQL}),
+f AS MATERIALIZED (SELECT DISTINCT order_id, family_type_text FROM ({FULL_ADS_SQL}))
+SELECT f.family_type_text, count(DISTINCT a.order_id) AS alerts,
+       avg(a.price_drop_percentage) AS mean_drop
+FROM a JOIN f ON a.order_id = f.order_id
+GROUP BY f.family_type_text
+"""

@@ -100,3 +100,9 @@ def test_cumulative_windows_worked_cases(spark):
     assert hours["b"] == [23, 24]
     assert "c" not in hours
     assert hours["d"] == [24] + [24 + h for h in range(1, 25)]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_price_drops_by_family(spark, oracle, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(alerts.price_drops_by_family_job(spark, folder), oracle(folder), alerts.PRICE_DROPS_BY_FAMILY_SQL)
