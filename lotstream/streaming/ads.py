@@ -212,12 +212,14 @@ class AdMaintainer:
                 *graph_plans.IDENTITY,
                 "relationship",
             )
-            present = self.graph.read(before=batch_id).select("element", "vertex_id", "family")
+            present = self.graph.read(before=batch_id).select(
+                F.col("element").alias("_element"), F.col("vertex_id").alias("_vertex"), F.col("family").alias("_family")
+            )
             fresh = vertices.unionByName(edges).join(
                 present,
-                (F.col("element") == present["element"])
-                & (F.col("vertex_id") == present["vertex_id"])
-                & F.col("family").eqNullSafe(present["family"]),
+                (F.col("element") == F.col("_element"))
+                & (F.col("vertex_id") == F.col("_vertex"))
+                & F.col("family").eqNullSafe(F.col("_family")),
                 "left_anti",
             )
             self.graph.write(fresh.dropDuplicates(["element", "vertex_id", "family"]), batch_id)

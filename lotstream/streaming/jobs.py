@@ -35,7 +35,7 @@ from lotstream.streaming.tables import land_in_waves
 
 WAVES = 3
 FILES_PER_WAVE = 2
-FILES_PER_TRIGGER = 1
+FILES_PER_TRIGGER = 2
 WATERMARK_DELAY = "1 hour"
 STREAM_FULL_AD_COLUMNS = ["order_id", "vehicle_id", "price", "status_id", "site_token", "images_count", "images_urls"]
 
