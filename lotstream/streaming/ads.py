@@ -123,8 +123,11 @@ class AdMaintainer:
 
     # State of the inputs.
 
-    def ads_for(self, orders: DataFrame, images: DataFrame) -> DataFrame:
+    def ads_for(self, orders: DataFrame, images: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """Full ads of the given listings and images; ``only`` restricts vehicles to those ids."""
         sellers, vehicles, market_info, media_types, improvements = self.dims
+        if only is not None:
+            vehicles = vehicles.join(only, vehicles["OrderId"] == only["order_id"], "left_semi")
         return full_ads_from(orders, images, sellers, vehicles, market_info, media_types, improvements)
 
     def orders_of(self, listings: DataFrame, upto: int) -> DataFrame:
@@ -158,17 +161,21 @@ class AdMaintainer:
         frames = rows.where(F.col("kind") == IMAGE_KIND).select(*schemas.IMAGE_TOPIC.fieldNames())
         self.order_log.write(orders, batch_id)
         self.images.log_frames(frames, batch_id)
-        touched_by_images = self.images.apply(batch_id)
         logged = self.order_log.read().where(F.col("batch") == batch_id)
         touched_by_orders = logged.select(
             F.explode(F.array(F.col("before.OrderId"), F.col("after.OrderId"))).alias("order_id")
         )
-        affected = touched_by_images.unionByName(touched_by_orders).where(F.col("order_id").isNotNull()).distinct()
-
-        new = self.ads_for(self.orders_of(affected, batch_id), self.images.images_of(affected, batch_id))
-        old = self.ad_state(before=batch_id).join(affected, "order_id", "left_semi")
-        diff = upsert_diff(old, new, KEYS, VALUES)
-        self.ads.write(diff, batch_id)
+        affected = (
+            self.images.touched(batch_id).unionByName(touched_by_orders).where(F.col("order_id").isNotNull()).distinct()
+        ).persist()
+        images = self.images.refresh(affected, batch_id)
+        try:
+            new = self.ads_for(self.orders_of(affected, batch_id), images, only=affected)
+            old = self.ad_state(before=batch_id).join(affected, "order_id", "left_semi")
+            self.ads.write(upsert_diff(old, new, KEYS, VALUES), batch_id)
+        finally:
+            images.unpersist()
+            affected.unpersist()
         self.publish(self.ads.read().where(F.col("batch") == batch_id).drop("batch"), batch_id)
 
     def publish(self, diff: DataFrame, batch_id: int) -> None:

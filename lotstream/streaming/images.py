@@ -103,7 +103,11 @@ class ImageRollupMaintainer:
 
     def on_batch(self, frames: DataFrame, batch_id: int) -> None:
         self.log_frames(frames, batch_id)
-        self.apply(batch_id)
+        touched = self.touched(batch_id).persist()
+        try:
+            self.refresh(touched, batch_id).unpersist()
+        finally:
+            touched.unpersist()
 
     def touched(self, batch_id: int) -> DataFrame:
         """Listing ids whose images the logged batch may change."""
@@ -122,15 +126,22 @@ class ImageRollupMaintainer:
         """Current images, as of batch ``upto`` included, of the given listings."""
         return images_of(self.start, self.log.read(before=upto + 1).drop("batch"), listings)
 
-    def apply(self, batch_id: int) -> DataFrame:
-        """Emit the rollup upserts of one logged batch; returns the touched listing ids."""
-        touched = self.touched(batch_id)
-        new = image_rollup(self.images_of(touched, batch_id))
+    def refresh(self, listings: DataFrame, batch_id: int) -> DataFrame:
+        """Emit the rollup upserts of the given listings for one logged batch.
+
+        ``listings`` holds the listing ids (``order_id``) the batch may change; extra ids are
+        harmless, as unchanged rollups produce no upsert. Returns the current images of those
+        listings, cached for the caller, who unpersists them. A batch touches few listings, so
+        with ``listings`` cached the planner broadcasts it into every semi-join instead of
+        shuffling the logs.
+        """
+        images = self.images_of(listings, batch_id).persist()
+        new = image_rollup(images)
         old = self.rollup_state(before=batch_id).join(
-            touched, F.col("images_order_id") == touched["order_id"], "left_semi"
+            listings, F.col("images_order_id") == listings["order_id"], "left_semi"
         )
         self.rollups.write(upsert_diff(old, new, ["images_order_id"], image_plans.ROLLUP_VALUES), batch_id)
-        return touched
+        return images
 
     def rollup_state(self, before: int | None = None) -> DataFrame:
         """The rollup as the keyed upserts of the given batches leave it (tombstones drop keys)."""
