@@ -18,6 +18,7 @@ from lotstream.plans.ads import FULL_ADS_SQL, IMAGE_ROLLUP_SQL
 from lotstream.plans.images import IMAGES_CURRENT_STATE_SQL
 from lotstream.plans.listings import ORDERS_CURRENT_STATE_SQL
 from lotstream.session import new_work_folder
+from lotstream.sources import topics
 from lotstream.sources.tables import Marketplace
 from lotstream.streaming.ads import AdMaintainer, combine_streams
 from lotstream.streaming.images import ImageRollupMaintainer
@@ -40,9 +41,8 @@ WATERMARK_DELAY = "1 hour"
 STREAM_FULL_AD_COLUMNS = ["order_id", "vehicle_id", "price", "status_id", "site_token", "images_count", "images_urls"]
 
 
-def file_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """A stream over the Parquet files landing in a folder, with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+def file_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
+    return topics.file_stream(spark, folder, schema, FILES_PER_TRIGGER)
 
 
 def _landing(spark: SparkSession, purpose: str) -> tuple[str, str]:
