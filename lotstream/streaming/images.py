@@ -62,7 +62,10 @@ def changes_of(log: DataFrame, image_ids: DataFrame) -> DataFrame:
 
 
 def images_of(start: DataFrame, log: DataFrame, listings: DataFrame) -> DataFrame:
-    """Current images of the given listings, reading only images that were ever in them."""
+    """Current images of the given listings, reading only images that were ever in them.
+
+    The result is computed and cached before returning; the caller unpersists it.
+    """
     in_start = start.join(listings, start["OrderId"] == listings["order_id"], "left_semi").select("ImageId")
     in_log = (
         log.select(
@@ -72,11 +75,16 @@ def images_of(start: DataFrame, log: DataFrame, listings: DataFrame) -> DataFram
         .join(listings, F.col("_listing") == listings["order_id"], "left_semi")
         .select("ImageId")
     )
-    ids = in_start.unionByName(in_log).distinct()
-    current = changes.latest_state(
-        start.join(ids, "ImageId", "left_semi"), changes_of(log, ids), "ImageId", image_plans.IMAGE_FIELDS
-    )
-    return current.join(listings, current["OrderId"] == listings["order_id"], "left_semi")
+    ids = in_start.unionByName(in_log).distinct().persist()
+    try:
+        current = changes.latest_state(
+            start.join(ids, "ImageId", "left_semi"), changes_of(log, ids), "ImageId", image_plans.IMAGE_FIELDS
+        )
+        result = current.join(listings, current["OrderId"] == listings["order_id"], "left_semi").persist()
+        result.count()
+    finally:
+        ids.unpersist()
+    return result
 
 
 class ImageRollupMaintainer:
@@ -123,7 +131,7 @@ class ImageRollupMaintainer:
         return touched_listings(this, images_before)
 
     def images_of(self, listings: DataFrame, upto: int) -> DataFrame:
-        """Current images, as of batch ``upto`` included, of the given listings."""
+        """Current images, as of batch ``upto`` included, of the given listings (cached)."""
         return images_of(self.start, self.log.read(before=upto + 1).drop("batch"), listings)
 
     def refresh(self, listings: DataFrame, batch_id: int) -> DataFrame:
@@ -135,7 +143,7 @@ class ImageRollupMaintainer:
         with ``listings`` cached the planner broadcasts it into every semi-join instead of
         shuffling the logs.
         """
-        images = self.images_of(listings, batch_id).persist()
+        images = self.images_of(listings, batch_id)
         new = image_rollup(images)
         old = self.rollup_state(before=batch_id).join(
             listings, F.col("images_order_id") == listings["order_id"], "left_semi"

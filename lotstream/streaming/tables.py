@@ -75,6 +75,6 @@ def land_in_waves(
             cond = cond & (F.col("_arrival") >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("_arrival") < F.lit(hi))
-        chunk = positioned.where(cond).repartitionByRange(files_per_wave, "_arrival").drop("_arrival")
+        chunk = positioned.where(cond).drop("_arrival").coalesce(files_per_wave)
         chunk.write.mode("append").parquet(folder)
         yield wave
