@@ -40,21 +40,27 @@ def _vehicle_identity(ads: DataFrame) -> DataFrame:
 
 
 def graph_vertices(ads: DataFrame) -> DataFrame:
-    """One vehicle node per distinct ad identity and one family node per family label."""
+    """One vehicle node per distinct ad identity and one family node per family label.
+
+    Each ad row yields its vehicle node and its family node in one ``explode``, and a single
+    distinct dedups both kinds: the ads are joined and shuffled once.
+    """
     rows = _vehicle_identity(ads)
-    vehicles = rows.select(*IDENTITY[:-1]).distinct().select(
-        F.lit("Vehicle").alias("label"), *IDENTITY[:-1], F.lit(None).cast("string").alias("family")
+    null_text = F.lit(None).cast("string")
+    null_int = F.lit(None).cast("int")
+    vehicle = F.struct(
+        F.lit("Vehicle").alias("label"), "manufacturer", "model", "token", "price", "year", null_text.alias("family")
     )
-    families = rows.select("family").distinct().select(
+    family = F.struct(
         F.lit("Family").alias("label"),
-        F.lit(None).cast("string").alias("manufacturer"),
-        F.lit(None).cast("string").alias("model"),
-        F.lit(None).cast("string").alias("token"),
-        F.lit(None).cast("int").alias("price"),
-        F.lit(None).cast("int").alias("year"),
+        null_text.alias("manufacturer"),
+        null_text.alias("model"),
+        null_text.alias("token"),
+        null_int.alias("price"),
+        null_int.alias("year"),
         "family",
     )
-    nodes = vehicles.unionByName(families)
+    nodes = rows.select(F.explode(F.array(vehicle, family)).alias("n")).select("n.*").distinct()
     return nodes.select(vertex_id(F.col("label"), *[F.col(c) for c in IDENTITY]).alias("vertex_id"), *VERTEX_COLUMNS[1:])
 
 
