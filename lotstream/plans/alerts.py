@@ -30,10 +30,12 @@ DAY = 24 * HOUR
 ALERT_COLUMNS = ["order_id", "first_price", "last_price", "prev_price", "price_drop_percentage"]
 
 
-def price_changes(order_changes: DataFrame) -> DataFrame:
-    """Each distinct update's listing id, old price and new price, with its position and time."""
-    log = changes.dedup_changes(order_changes).where(F.col("op") == "u")
-    return log.select(
+def price_updates(order_changes: DataFrame) -> DataFrame:
+    """Every delivered update's listing id, old price and new price, with its position and time.
+
+    Replayed deliveries stay in; the per-listing aggregates below are unaffected by them.
+    """
+    return order_changes.where(F.col("op") == "u").select(
         F.coalesce(F.col("after.OrderId"), F.col("before.OrderId")).alias("order_id"),
         F.col("before.Price").alias("prev_price"),
         F.col("after.Price").alias("after_price"),
@@ -42,6 +44,15 @@ def price_changes(order_changes: DataFrame) -> DataFrame:
     )
 
 
+def price_changes(order_changes: DataFrame) -> DataFrame:
+    """Each distinct update's listing id, old price and new price, with its position and time.
+
+    Updates are narrowed to five flat columns before the replays are dropped, so the dedup
+    shuffles only those columns and aggregates by hash.
+    """
+    return changes.dedup_changes(price_updates(order_changes))
+
+
 def price_trajectory(changes_df: DataFrame) -> DataFrame:
     """Per listing: first old price, last old price and last new price over its updates.
 
@@ -160,20 +171,24 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
     return price_changes(Marketplace(spark, folder).order_changes)
 
 
+def _updates(spark: SparkSession, folder: str) -> DataFrame:
+    return price_updates(Marketplace(spark, folder).order_changes)
+
+
 def price_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return _changes(spark, folder)
 
 
 def price_trajectory_job(spark: SparkSession, folder: str) -> DataFrame:
-    return price_trajectory(_changes(spark, folder))
+    return price_trajectory(_updates(spark, folder))
 
 
 def price_drop_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return price_drop_alerts(price_trajectory(_changes(spark, folder)))
+    return price_drop_alerts(price_trajectory(_updates(spark, folder)))
 
 
 def price_drop_alerts_strict_job(spark: SparkSession, folder: str) -> DataFrame:
-    return price_drop_alerts(price_trajectory(_changes(spark, folder)), strict=True)
+    return price_drop_alerts(price_trajectory(_updates(spark, folder)), strict=True)
 
 
 def alert_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +200,7 @@ def cumulative_alert_windows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_drops_by_family_job(spark: SparkSession, folder: str) -> DataFrame:
-    alerts = price_drop_alerts(price_trajectory(_changes(spark, folder)))
+    alerts = price_drop_alerts(price_trajectory(_updates(spark, folder)))
     return price_drops_by_family(alerts, marketplace_full_ads(Marketplace(spark, folder)))
 
 
