@@ -29,7 +29,7 @@ from lotstream.plans import graph as graph_plans
 from lotstream.plans.ads import FULL_AD_COLUMNS, full_ads_from
 from lotstream.plans.listings import LISTING_FIELDS
 from lotstream.streaming.images import ImageRollupMaintainer
-from lotstream.streaming.tables import START, BatchTable
+from lotstream.streaming.tables import START, BatchTable, KeyedBatchTable
 
 ORDER_KIND, IMAGE_KIND = "order", "image"
 KEYS = ["order_id", "vehicle_id"]
@@ -107,15 +107,29 @@ class AdMaintainer:
         archive: bool = False,
         graph: bool = False,
         archive_records_per_file: int = 0,
+        compact_every: int = 0,
     ):
         self.spark = spark
         self.start_orders = start_orders
         self.dims = (sellers, vehicles, market_info, media_types, improvements)
-        self.images = ImageRollupMaintainer(spark, start_images, f"{folder}/images")
-        self.order_log = BatchTable(spark, f"{folder}/order_change_log", schemas.ORDER_CHANGES)
+        self.images = ImageRollupMaintainer(spark, start_images, f"{folder}/images", compact_every)
+        self.order_log = KeyedBatchTable(
+            spark, f"{folder}/order_change_log", schemas.ORDER_CHANGES,
+            key=lambda: [changes.change_key("OrderId")], order="seq", compact_every=compact_every,
+        )
         start_ads = self.ads_for(start_orders, start_images)
-        self.ads = BatchTable(spark, f"{folder}/full_ad_upserts", ad_table_schema(start_ads))
-        self.docs = BatchTable(spark, f"{folder}/search_actions", DOC_ACTION) if documents else None
+        self.ads = KeyedBatchTable(
+            spark, f"{folder}/full_ad_upserts", ad_table_schema(start_ads),
+            key=lambda: [F.col(k) for k in KEYS], compact_every=compact_every,
+        )
+        self.docs = (
+            KeyedBatchTable(
+                spark, f"{folder}/search_actions", DOC_ACTION,
+                key=lambda: [F.col("doc_id"), F.col("vehicle_id")], compact_every=compact_every,
+            )
+            if documents
+            else None
+        )
         self.archive = BatchTable(spark, f"{folder}/archive", ad_table_schema(start_ads)) if archive else None
         self.graph = BatchTable(spark, f"{folder}/graph", GRAPH_ROWS) if graph else None
         self.archive_records_per_file = archive_records_per_file
@@ -161,7 +175,7 @@ class AdMaintainer:
         frames = rows.where(F.col("kind") == IMAGE_KIND).select(*schemas.IMAGE_TOPIC.fieldNames())
         self.order_log.write(orders, batch_id)
         self.images.log_frames(frames, batch_id)
-        logged = self.order_log.read().where(F.col("batch") == batch_id)
+        logged = self.order_log.batch_rows(batch_id)
         touched_by_orders = logged.select(
             F.explode(F.array(F.col("before.OrderId"), F.col("after.OrderId"))).alias("order_id")
         )
@@ -176,7 +190,7 @@ class AdMaintainer:
         finally:
             images.unpersist()
             affected.unpersist()
-        self.publish(self.ads.read().where(F.col("batch") == batch_id).drop("batch"), batch_id)
+        self.publish(self.ads.batch_rows(batch_id).drop("batch"), batch_id)
 
     def publish(self, diff: DataFrame, batch_id: int) -> None:
         """Derive search actions, archive versions and graph additions from one batch's diff."""
@@ -195,7 +209,7 @@ class AdMaintainer:
             )
             actions = indexed.unionByName(removed)
             self.docs.write(actions, batch_id)
-            lines = doc_plans.bulk_lines(self.docs.read().where(F.col("batch") == batch_id))
+            lines = doc_plans.bulk_lines(self.docs.batch_rows(batch_id))
             (
                 lines.withColumn("batch", F.lit(batch_id))
                 .write.mode("overwrite")

@@ -24,7 +24,7 @@ from lotstream.operators import changes
 from lotstream.operators.upserts import upsert_diff
 from lotstream.plans import images as image_plans
 from lotstream.plans.ads import image_rollup
-from lotstream.streaming.tables import START, BatchTable
+from lotstream.streaming.tables import START, BatchTable, KeyedBatchTable
 
 IMAGE_CHANGE = StructType(
     [
@@ -90,14 +90,20 @@ def images_of(start: DataFrame, log: DataFrame, listings: DataFrame) -> DataFram
 class ImageRollupMaintainer:
     """Maintains the image change log, dead letters and the keyed rollup upserts."""
 
-    def __init__(self, spark: SparkSession, start_images: DataFrame, folder: str):
+    def __init__(self, spark: SparkSession, start_images: DataFrame, folder: str, compact_every: int = 0):
         self.spark = spark
         self.start = start_images
-        self.log = BatchTable(spark, f"{folder}/image_change_log", IMAGE_CHANGE)
+        self.log = KeyedBatchTable(
+            spark, f"{folder}/image_change_log", IMAGE_CHANGE,
+            key=lambda: [changes.change_key("ImageId")], order="seq", compact_every=compact_every,
+        )
         self.dead = BatchTable(
             spark, f"{folder}/image_dead_letters", StructType(schemas.IMAGE_TOPIC.fields)
         )
-        self.rollups = BatchTable(spark, f"{folder}/image_rollup_upserts", ROLLUP)
+        self.rollups = KeyedBatchTable(
+            spark, f"{folder}/image_rollup_upserts", ROLLUP,
+            key=lambda: [F.col("images_order_id")], compact_every=compact_every,
+        )
 
     def initialise(self) -> None:
         """Publish the rollup of the start table as the state before the first batch."""
@@ -119,7 +125,7 @@ class ImageRollupMaintainer:
 
     def touched(self, batch_id: int) -> DataFrame:
         """Listing ids whose images the logged batch may change."""
-        this = self.log.read().where(F.col("batch") == batch_id).drop("batch")
+        this = self.log.batch_rows(batch_id).drop("batch")
         changed = this.select(changes.change_key("ImageId").alias("ImageId")).distinct()
         before = self.log.read(before=batch_id).drop("batch")
         images_before = changes.latest_state(

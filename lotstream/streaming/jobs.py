@@ -38,6 +38,8 @@ WAVES = 3
 FILES_PER_WAVE = 2
 FILES_PER_TRIGGER = 2
 WATERMARK_DELAY = "1 hour"
+#: Compact the kept logs every this many batches, so batch cost does not grow with the log.
+COMPACT_EVERY = 2
 STREAM_FULL_AD_COLUMNS = ["order_id", "vehicle_id", "price", "status_id", "site_token", "images_count", "images_urls"]
 
 
@@ -54,7 +56,7 @@ def orders_state_resumable_job(spark: SparkSession, folder: str) -> DataFrame:
     """Current listings maintained from the change stream across stops and restarts."""
     m = Marketplace(spark, folder)
     work, landing = _landing(spark, "orders-state")
-    state = ListingStateMaintainer(spark, m.ad_orders, f"{work}/state")
+    state = ListingStateMaintainer(spark, m.ad_orders, f"{work}/state", COMPACT_EVERY)
     for _ in land_in_waves(m.order_changes, f"{landing}/order_changes", WAVES, FILES_PER_WAVE):
         stream = file_stream(spark, f"{landing}/order_changes", schemas.ORDER_CHANGES)
         run_available(stream, f"{work}/checkpoint", state.on_batch)
@@ -65,7 +67,7 @@ def stream_price_drop_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per listing, the price trajectory and alert flag held by a streaming aggregate."""
     m = Marketplace(spark, folder)
     work, landing = _landing(spark, "price-drop")
-    upserts = PriceDropMaintainer(spark, f"{work}/state")
+    upserts = PriceDropMaintainer(spark, f"{work}/state", COMPACT_EVERY)
     for _ in land_in_waves(m.order_changes, f"{landing}/order_changes", WAVES, FILES_PER_WAVE):
         stream = price_drop_stream(file_stream(spark, f"{landing}/order_changes", schemas.ORDER_CHANGES))
         run_available(stream, f"{work}/checkpoint", upserts.on_batch, output_mode="update")
@@ -76,7 +78,7 @@ def stream_image_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
     """The per-listing image rollup maintained from the raw image topic."""
     m = Marketplace(spark, folder)
     work, landing = _landing(spark, "image-rollup")
-    rollup = ImageRollupMaintainer(spark, m.ad_images, f"{work}/state")
+    rollup = ImageRollupMaintainer(spark, m.ad_images, f"{work}/state", COMPACT_EVERY)
     rollup.initialise()
     for _ in land_in_waves(m.image_topic, f"{landing}/image_topic", WAVES, FILES_PER_WAVE):
         stream = file_stream(spark, f"{landing}/image_topic", schemas.IMAGE_TOPIC)
@@ -89,7 +91,7 @@ def _run_ads(spark: SparkSession, folder: str, purpose: str, **outputs) -> AdMai
     work, landing = _landing(spark, purpose)
     ads = AdMaintainer(
         spark, f"{work}/state", m.ad_orders, m.ad_images, m.sellers, m.vehicles, m.market_info,
-        m.media_types, m.improvements, **outputs,
+        m.media_types, m.improvements, compact_every=COMPACT_EVERY, **outputs,
     )
     ads.initialise()
     orders = land_in_waves(m.order_changes, f"{landing}/order_changes", WAVES, FILES_PER_WAVE)

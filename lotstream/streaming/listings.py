@@ -27,7 +27,8 @@ from lotstream import schemas
 from lotstream.operators.cumulative import expand_runs, runs_from_steps
 from lotstream.plans import alerts
 from lotstream.plans.listings import current_listings
-from lotstream.streaming.tables import BatchTable
+from lotstream.operators import changes
+from lotstream.streaming.tables import BatchTable, KeyedBatchTable
 
 ENVELOPE_COLUMNS = ["op", "before", "after", "seq", "ts"]
 
@@ -40,9 +41,12 @@ class ListingStateMaintainer:
     as the batch job), so the order of batches, late rows and re-runs cannot change it.
     """
 
-    def __init__(self, spark: SparkSession, start: DataFrame, folder: str):
+    def __init__(self, spark: SparkSession, start: DataFrame, folder: str, compact_every: int = 0):
         self.start = start
-        self.log = BatchTable(spark, f"{folder}/order_change_log", schemas.ORDER_CHANGES)
+        self.log = KeyedBatchTable(
+            spark, f"{folder}/order_change_log", schemas.ORDER_CHANGES,
+            key=lambda: [changes.change_key("OrderId")], order="seq", compact_every=compact_every,
+        )
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.log.write(batch.select(*ENVELOPE_COLUMNS), batch_id)
@@ -86,8 +90,11 @@ PRICE_STATE = StructType(
 class PriceDropMaintainer:
     """Writes each batch's keyed alert upserts; the newest upsert per listing is its state."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.upserts = BatchTable(spark, f"{folder}/price_drop_upserts", PRICE_STATE)
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 0):
+        self.upserts = KeyedBatchTable(
+            spark, f"{folder}/price_drop_upserts", PRICE_STATE,
+            key=lambda: [F.col("order_id")], compact_every=compact_every,
+        )
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.upserts.write(batch, batch_id)

@@ -9,9 +9,9 @@ which lets a batch compare against exactly the state its predecessors left behin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -42,16 +42,87 @@ class BatchTable:
             .parquet(self.path)
         )
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or the rows of batches with an id below ``before`` (partition pruned)."""
+    def _all(self) -> DataFrame:
         try:
-            df = self.spark.read.schema(self.full_schema).parquet(self.path)
+            return self.spark.read.schema(self.full_schema).parquet(self.path)
         except Exception as err:  # no batch written yet
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
-            df = self.spark.createDataFrame([], self.full_schema)
+            return self.spark.createDataFrame([], self.full_schema)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or the rows of batches with an id below ``before`` (partition pruned)."""
+        df = self._all()
         return df if before is None else df.where(F.col(BATCH) < before)
 
+    def batch_rows(self, batch_id: int) -> DataFrame:
+        """Exactly the rows one batch wrote."""
+        return self._all().where(F.col(BATCH) == batch_id)
+
+
+class KeyedBatchTable(BatchTable):
+    """A batch table of keyed rows where the newest row per key wins, compacted periodically.
+
+    Without compaction every read scans all batches ever written, so a long-running stream gets
+    slower batch by batch. Every ``compact_every`` batches the winners per key (deletes and
+    tombstones included, so an old replay can still not revive a key) are written as a snapshot
+    under the batch id; reads take the newest snapshot below the requested point plus the
+    batches after it, and partition pruning skips everything older. Compaction is a
+    deterministic function of the batches, so re-running a batch rewrites the same snapshot.
+
+    ``key`` builds the key columns; ``order`` names the column that orders rows of one key
+    (a log position); without it the later batch wins.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Callable[[], list[Column]],
+        order: str | None = None,
+        compact_every: int = 0,
+    ):
+        super().__init__(spark, f"{path}/batches", schema)
+        self.key = key
+        self.order = order
+        self.compact_every = compact_every
+        self.snapshots = BatchTable(
+            spark, f"{path}/snapshots", StructType(schema.fields + [StructField("from_batch", LongType(), True)])
+        )
+
+    def write(self, df: DataFrame, batch_id: int, records_per_file: int = 0) -> None:
+        super().write(df, batch_id, records_per_file)
+        if self.compact_every and batch_id >= 0 and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, upto: int) -> None:
+        """Write the winners per key over all batches up to ``upto`` as snapshot ``upto``."""
+        rows = self.read(before=upto + 1)
+        rank = F.struct(F.col(self.order), F.col(BATCH)) if self.order else F.col(BATCH)
+        names = [f.name for f in self.full_schema.fields]
+        keyed = rows.select(*[k.alias(f"_key{i}") for i, k in enumerate(self.key())], *names)
+        winners = keyed.groupBy(*[c for c in keyed.columns if c.startswith("_key")]).agg(
+            F.max_by(F.struct(*names), rank).alias("_w")
+        )
+        self.snapshots.write(
+            winners.select(*[F.col(f"_w.{n}").alias(n) for n in self.schema.fieldNames()],
+                           F.col(f"_w.{BATCH}").alias("from_batch")),
+            upto,
+        )
+
+    def read(self, before: int | None = None) -> DataFrame:
+        if not self.compact_every:
+            return super().read(before)
+        base = self.snapshots.read(before).agg(F.max(BATCH)).first()[0]
+        recent = super().read(before)
+        if base is None:
+            return recent
+        snapshot = self.snapshots.read().where(F.col(BATCH) == base).select(
+            *self.schema.fieldNames(), F.col("from_batch").alias(BATCH)
+        )
+        return snapshot.unionByName(recent.where(F.col(BATCH) > base))
+
 
 def land_in_waves(
     df: DataFrame, folder: str, waves: int, files_per_wave: int = 2, arrival: str | None = None

@@ -32,11 +32,12 @@ def test_full_ads_stream_on_odd_tables(spark, oracle, odd_dir):
     assert_same_rows(jobs.stream_full_ads_job(spark, odd_dir), oracle(odd_dir), jobs.STREAM_FULL_ADS_SQL)
 
 
-def test_rerun_batch_is_idempotent(spark, sf_small):
+@pytest.mark.parametrize("compact_every", [0, 1, 2])
+def test_rerun_batch_is_idempotent(spark, sf_small, compact_every):
     folder = tempfile.mkdtemp(prefix="state-")
     start = spark.read.parquet(f"{sf_small}/ad_orders.parquet")
     log = spark.read.schema(schemas.ORDER_CHANGES).parquet(f"{sf_small}/order_changes.parquet")
-    state = ListingStateMaintainer(spark, start, folder)
+    state = ListingStateMaintainer(spark, start, folder, compact_every)
     first, second = log.randomSplit([0.5, 0.5], seed=3)
     state.on_batch(first, 0)
     state.on_batch(second, 1)
@@ -50,7 +51,7 @@ def test_restart_after_crash_before_commit(spark, sf_small):
     work = tempfile.mkdtemp(prefix="restart-")
     start = spark.read.parquet(f"{sf_small}/ad_orders.parquet")
     log = spark.read.schema(schemas.ORDER_CHANGES).parquet(f"{sf_small}/order_changes.parquet")
-    state = ListingStateMaintainer(spark, start, f"{work}/state")
+    state = ListingStateMaintainer(spark, start, f"{work}/state", compact_every=2)
     landing, checkpoint = f"{work}/landing", f"{work}/checkpoint"
     for _ in land_in_waves(log, landing, waves=2, files_per_wave=2):
         stream = spark.readStream.schema(schemas.ORDER_CHANGES).option("maxFilesPerTrigger", 1).parquet(landing)
@@ -68,6 +69,23 @@ def test_restart_after_crash_before_commit(spark, sf_small):
     assert sorted(state.state().collect()) == sorted(expected.collect())
 
 
+def test_compaction_keeps_winners_and_tombstones(spark):
+    # Made-up changes of two listings: a delete followed by a late replay of an older update.
+    rows = [
+        ("u", None, ("a", "t", 10, 1, 1), 1, None),
+        ("d", ("a", "t", 10, 1, 1), None, 3, None),
+        ("u", None, ("a", "t", 9, 1, 1), 2, None),
+        ("c", None, ("b", "s", 5, 1, 2), 4, None),
+    ]
+    log = spark.createDataFrame(rows, schemas.ORDER_CHANGES)
+    start = spark.createDataFrame([("a", "t", 11, 1, 1)], schemas.AD_ORDERS)
+    state = ListingStateMaintainer(spark, start, tempfile.mkdtemp(prefix="compact-"), compact_every=1)
+    for i, row in enumerate(log.collect()):
+        state.on_batch(spark.createDataFrame([row], schemas.ORDER_CHANGES), i)
+    assert state.log.snapshots.read().select("batch").distinct().count() == 4
+    assert [tuple(r) for r in state.state().collect()] == [("b", "s", 5, 1, 2)]
+
+
 def test_batch_table_reads_earlier_batches_only(spark):
     table = BatchTable(spark, tempfile.mkdtemp(prefix="bt-") + "/t", schemas.STATUSES)
     assert table.read().count() == 0
