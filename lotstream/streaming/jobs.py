@@ -39,7 +39,7 @@ FILES_PER_WAVE = 2
 FILES_PER_TRIGGER = 2
 WATERMARK_DELAY = "1 hour"
 #: Compact the kept logs every this many batches, so batch cost does not grow with the log.
-COMPACT_EVERY = 2
+COMPACT_EVERY = 10
 STREAM_FULL_AD_COLUMNS = ["order_id", "vehicle_id", "price", "status_id", "site_token", "images_count", "images_urls"]
 
 

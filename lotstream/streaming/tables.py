@@ -90,6 +90,13 @@ class KeyedBatchTable(BatchTable):
         self.snapshots = BatchTable(
             spark, f"{path}/snapshots", StructType(schema.fields + [StructField("from_batch", LongType(), True)])
         )
+        self._snapshot_ids: set[int] | None = None
+
+    def snapshot_ids(self) -> set[int]:
+        """Ids of the snapshots written so far: listed once, then kept as compaction adds them."""
+        if self._snapshot_ids is None:
+            self._snapshot_ids = {r[0] for r in self.snapshots.read().select(BATCH).distinct().collect()}
+        return self._snapshot_ids
 
     def write(self, df: DataFrame, batch_id: int, records_per_file: int = 0) -> None:
         super().write(df, batch_id, records_per_file)
@@ -110,11 +117,13 @@ class KeyedBatchTable(BatchTable):
                            F.col(f"_w.{BATCH}").alias("from_batch")),
             upto,
         )
+        self.snapshot_ids().add(upto)
 
     def read(self, before: int | None = None) -> DataFrame:
         if not self.compact_every:
             return super().read(before)
-        base = self.snapshots.read(before).agg(F.max(BATCH)).first()[0]
+        earlier = [i for i in self.snapshot_ids() if before is None or i < before]
+        base = max(earlier) if earlier else None
         recent = super().read(before)
         if base is None:
             return recent
