@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lotstream.functions import naming
 from lotstream.functions.text import image_tag
+from lotstream.operators.upserts import upsert_diff
 from lotstream.sources.tables import Marketplace
 
 
@@ -162,6 +163,15 @@ def full_ads_job(spark: SparkSession, folder: str) -> DataFrame:
     return marketplace_full_ads(Marketplace(spark, folder))
 
 
+AD_KEYS = ["order_id", "vehicle_id"]
+
+
+def full_ad_upserts(old_ads: DataFrame, new_ads: DataFrame) -> DataFrame:
+    """Keyed ad upserts between two versions of the full ads, with tombstones for removed ads."""
+    values = [c for c in FULL_AD_COLUMNS if c not in AD_KEYS]
+    return upsert_diff(old_ads, new_ads, AD_KEYS, values)
+
+
 # Reference SQL (DuckDB, over views named like the tables) stating what each job returns.
 
 IMAGE_ROLLUP_SQL = """
@@ -226,3 +236,4 @@ WITH fo AS MATERIALIZED ({FULL_ORDERS_SQL}),
 SELECT fo.*, fv.* EXCLUDE (vehicle_order_id)
 FROM fo JOIN fv ON fo.order_id = fv.vehicle_order_id
 """
+

@@ -165,6 +165,20 @@ def price_drops_by_family(alerts: DataFrame, ads: DataFrame) -> DataFrame:
     )
 
 
+def alert_withdrawals(revisions: DataFrame, trajectory: DataFrame) -> DataFrame:
+    """Listings that alerted at some revision but whose trajectory over the whole log does not.
+
+    Carries the position and time of the last alerting revision and the final prices.
+    """
+    last_alert = revisions.groupBy("order_id").agg(
+        F.max("seq").alias("last_alert_seq"), F.max_by("ts", "seq").alias("last_alert_ts")
+    )
+    final = with_alert_values(trajectory).where(~is_alert(F.col("first_price"), F.col("prev_price")))
+    return last_alert.join(final, "order_id").select(
+        "order_id", "last_alert_seq", "last_alert_ts", *ALERT_COLUMNS[1:]
+    )
+
+
 # Jobs over a folder of marketplace tables.
 
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,6 +213,10 @@ def cumulative_alert_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     return cumulative_alert_windows(alert_revisions(_changes(spark, folder)))
 
 
+def alert_withdrawals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return alert_withdrawals(alert_revisions(_changes(spark, folder)), price_trajectory(_updates(spark, folder)))
+
+
 def price_drops_by_family_job(spark: SparkSession, folder: str) -> DataFrame:
     alerts = price_drop_alerts(price_trajectory(_updates(spark, folder)))
     return price_drops_by_family(alerts, marketplace_full_ads(Marketplace(spark, folder)))
@@ -276,3 +294,15 @@ SELECT f.family_type_text, count(DISTINCT a.order_id) AS alerts,
 FROM a JOIN f ON a.order_id = f.order_id
 GROUP BY f.family_type_text
 """
+
+ALERT_WITHDRAWALS_SQL = f"""
+WITH r AS MATERIALIZED ({ALERT_REVISIONS_SQL}),
+t AS MATERIALIZED ({PRICE_TRAJECTORY_SQL}),
+last_alert AS (SELECT order_id, max(seq) AS last_alert_seq, arg_max(ts, seq) AS last_alert_ts
+               FROM r GROUP BY order_id)
+SELECT l.order_id, l.last_alert_seq, l.last_alert_ts, t.first_price, t.last_price, t.prev_price,
+       (CAST(t.first_price AS BIGINT) - t.last_price) * 100 // NULLIF(CAST(t.first_price AS BIGINT), 0)
+         AS price_drop_percentage
+FROM last_alert l JOIN t ON l.order_id = t.order_id
+WHERE NOT coalesce(t.prev_price < 0.9 * t.first_price, false)
+"""

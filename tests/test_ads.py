@@ -35,3 +35,11 @@ def test_image_rollup_orders_by_priority_then_url(spark):
     assert rows["o1"].images_count == 2 and rows["o1"].images_urls == "b_2,a_10"
     assert rows["o2"].images_count == 0 and rows["o2"].images_urls is None
     assert set(rows) == {"o1", "o2"}
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_full_ad_upserts(spark, oracle, request, which):
+    from lotstream.plans import current
+
+    folder = request.getfixturevalue(which)
+    assert_same_rows(current.full_ad_upserts_job(spark, folder), oracle(folder), current.FULL_AD_UPSERTS_SQL)

@@ -106,3 +106,9 @@ def test_cumulative_windows_worked_cases(spark):
 def test_price_drops_by_family(spark, oracle, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(alerts.price_drops_by_family_job(spark, folder), oracle(folder), alerts.PRICE_DROPS_BY_FAMILY_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_alert_withdrawals(spark, oracle, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(alerts.alert_withdrawals_job(spark, folder), oracle(folder), alerts.ALERT_WITHDRAWALS_SQL)
