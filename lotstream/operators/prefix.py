@@ -34,16 +34,16 @@ def running_non_null(
     For each row and each column ``c`` in ``first``, ``first_c`` is the value of ``c`` on the
     row with the smallest ``order`` among the rows of the same key with ``order`` at most this
     row's and a non-null ``c``; ``last_c`` likewise with the largest ``order``. ``order`` must
-    be unique within a key.
+    be unique within a key. ``segments`` fixes the number of range segments; by default
+    adaptive execution chooses it from the data size.
     """
     spark = df.sparkSession
     shared_folder(spark)  # registers the reliable checkpoint folder when the session has none
-    n = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (
-        df.repartitionByRange(n, F.col(key), F.col(order))
-        .withColumn(SEGMENT, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    # Without an explicit count, adaptive execution sizes the range partitions by bytes
+    # (spark.sql.adaptive.advisoryPartitionSizeInBytes), so segments stay bounded at any scale.
+    by = [F.col(key), F.col(order)]
+    ranged = df.repartitionByRange(segments, *by) if segments else df.repartitionByRange(*by)
+    staged = ranged.withColumn(SEGMENT, F.spark_partition_id()).checkpoint(eager=True)
 
     inside = Window.partitionBy(SEGMENT, key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = staged.select(
