@@ -164,8 +164,11 @@ class AdMaintainer:
     # Batches.
 
     def initialise(self) -> None:
-        """Publish the start state: rollups, ads, documents, archive and graph before batch 0."""
-        self.images.initialise()
+        """Publish the start state: ads, documents, archive and graph before batch 0.
+
+        The ads need the current images of the touched listings, not a published rollup, so the
+        image maintainer here only keeps its change log.
+        """
         start = self.ads_for(self.start_orders, self.images.start).withColumn("is_delete", F.lit(False))
         self.ads.write(start, START)
         self.publish(start, START)
@@ -182,7 +185,7 @@ class AdMaintainer:
         affected = (
             self.images.touched(batch_id).unionByName(touched_by_orders).where(F.col("order_id").isNotNull()).distinct()
         ).persist()
-        images = self.images.refresh(affected, batch_id)
+        images = self.images.images_of(affected, batch_id)
         try:
             new = self.ads_for(self.orders_of(affected, batch_id), images, only=affected)
             old = self.ad_state(before=batch_id).join(affected, "order_id", "left_semi")
