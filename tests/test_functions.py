@@ -22,6 +22,7 @@ def test_decode_labels_unknown_and_null(spark):
 
 
 def test_full_name_keeps_text_as_stored(spark):
+    # Made-up names with padding and accents.
     df = spark.createDataFrame([(" Ana ", "ÖZ"), (None, "x")], "f string, l string")
     assert [r.n for r in df.select(full_name(F.col("f"), F.col("l")).alias("n")).collect()] == [" Ana _ÖZ", None]
 

@@ -28,6 +28,11 @@ def test_final_state_matches_reference_sql(spark, oracle, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small), oracle(sf_small), sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
+def test_final_state_on_odd_tables(spark, oracle, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), oracle(odd_dir), sql)
+
+
 def test_full_ads_stream_on_odd_tables(spark, oracle, odd_dir):
     assert_same_rows(jobs.stream_full_ads_job(spark, odd_dir), oracle(odd_dir), jobs.STREAM_FULL_ADS_SQL)
 
