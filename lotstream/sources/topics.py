@@ -11,9 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
-    """A stream over the Parquet files landing in a folder, with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+def file_stream(
+    spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream over the Parquet files landing in a folder, with a declared schema.
+
+    ``files_per_trigger`` caps the files of one micro-batch; without it a batch takes all that
+    has landed.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def kafka_frames(

@@ -35,8 +35,9 @@ from lotstream.streaming.runner import run_available
 from lotstream.streaming.tables import land_in_waves
 
 WAVES = 3
-FILES_PER_WAVE = 2
-FILES_PER_TRIGGER = 2
+#: Landing files are sized by adaptive execution, and each resumed session takes all that landed.
+FILES_PER_WAVE = None
+FILES_PER_TRIGGER = None
 WATERMARK_DELAY = "1 hour"
 #: Compact the kept logs every this many batches, so batch cost does not grow with the log.
 COMPACT_EVERY = 10

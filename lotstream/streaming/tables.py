@@ -134,12 +134,13 @@ class KeyedBatchTable(BatchTable):
 
 
 def land_in_waves(
-    df: DataFrame, folder: str, waves: int, files_per_wave: int = 2, arrival: str | None = None
+    df: DataFrame, folder: str, waves: int, files_per_wave: int | None = None, arrival: str | None = None
 ) -> Iterator[int]:
     """Write a table into a landing folder in ``waves`` contiguous chunks of arrival order.
 
     Yields after each wave so the caller can run (or resume) a stream over what has landed, as
-    a connector landing a topic would. Arrival order is ``arrival`` when given, else the order
+    a connector landing a topic would. Files are sized by adaptive execution unless
+    ``files_per_wave`` fixes their number. Arrival order is ``arrival`` when given, else the order
     Spark reads the table in. Wave bounds come from approximate quantiles, so only
     ``waves - 1`` numbers reach the driver.
     """
@@ -155,6 +156,12 @@ def land_in_waves(
             cond = cond & (F.col("_arrival") >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("_arrival") < F.lit(hi))
-        chunk = positioned.where(cond).drop("_arrival").coalesce(files_per_wave)
+        chunk = positioned.where(cond)
+        if files_per_wave:
+            chunk = chunk.coalesce(files_per_wave)
+        else:
+            # Adaptive execution sizes the files by bytes; each file holds a stretch of arrivals.
+            chunk = chunk.repartitionByRange("_arrival")
+        chunk = chunk.drop("_arrival")
         chunk.write.mode("append").parquet(folder)
         yield wave
