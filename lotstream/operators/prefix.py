@@ -21,6 +21,20 @@ from lotstream.session import shared_folder
 SEGMENT = "_segment"
 
 
+def segment_rows(df: DataFrame, key: str, order: str, segments: int | None = None) -> DataFrame:
+    """Rows with a ``_segment`` number: contiguous, bounded ranges of ``(key, order)``.
+
+    A key with more rows than fit one segment spans several. Without an explicit count,
+    adaptive execution sizes the ranges by bytes (``spark.sql.adaptive.advisoryPartitionSizeInBytes``),
+    so segments stay bounded at any scale. The result is checkpointed in the shared folder, so a
+    recomputed task sees exactly the same segments.
+    """
+    shared_folder(df.sparkSession)  # registers the checkpoint folder when the session has none
+    by = [F.col(key), F.col(order)]
+    ranged = df.repartitionByRange(segments, *by) if segments else df.repartitionByRange(*by)
+    return ranged.withColumn(SEGMENT, F.spark_partition_id()).checkpoint(eager=True)
+
+
 def running_non_null(
     df: DataFrame,
     key: str,
@@ -37,13 +51,7 @@ def running_non_null(
     be unique within a key. ``segments`` fixes the number of range segments; by default
     adaptive execution chooses it from the data size.
     """
-    spark = df.sparkSession
-    shared_folder(spark)  # registers the reliable checkpoint folder when the session has none
-    # Without an explicit count, adaptive execution sizes the range partitions by bytes
-    # (spark.sql.adaptive.advisoryPartitionSizeInBytes), so segments stay bounded at any scale.
-    by = [F.col(key), F.col(order)]
-    ranged = df.repartitionByRange(segments, *by) if segments else df.repartitionByRange(*by)
-    staged = ranged.withColumn(SEGMENT, F.spark_partition_id()).checkpoint(eager=True)
+    staged = segment_rows(df, key, order, segments)
 
     inside = Window.partitionBy(SEGMENT, key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = staged.select(

@@ -112,3 +112,16 @@ def test_cumulative_windows_match_brute_force(spark, events):
             values = [r[2] for r in inside if r[2] is not None]
             expected[(k, end)] = (sum(values) if values else None, len(inside))
     assert got == expected
+
+
+def test_hot_key_spans_several_segments(spark):
+    from lotstream.operators.prefix import SEGMENT, segment_rows
+
+    # A third of the rows belong to one key.
+    rows = [("hot", i) for i in range(3000)] + [(f"k{i % 500}", i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string, seq int")
+    staged = segment_rows(df, "k", "seq", segments=8)
+    hot = staged.where("k = 'hot'").select(SEGMENT).distinct().count()
+    sizes = [r[1] for r in staged.groupBy(SEGMENT).count().collect()]
+    assert hot >= 2
+    assert max(sizes) < 2 * len(rows) / 8
