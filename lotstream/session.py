@@ -44,16 +44,11 @@ def shared_folder(spark: SparkSession) -> str:
     of its intermediate tables, stream checkpoints and landing zones under it. Only when it is
     unset (a local run) does the library create a folder of its own and register it.
     """
+    context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="lotstream-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="lotstream-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
