@@ -141,25 +141,30 @@ def marketplace_full_ads(m: Marketplace) -> DataFrame:
 # Jobs over a folder of marketplace tables.
 
 def image_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing, the number of image tags and the tags joined in priority and URL order."""
     return image_rollup(Marketplace(spark, folder).ad_images)
 
 
 def orders_with_images_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings joined to their image rollup; listings without images drop out."""
     m = Marketplace(spark, folder)
     return orders_with_images(m.ad_orders, image_rollup(m.ad_images))
 
 
 def full_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings with images plus their seller's profile, without the password."""
     m = Marketplace(spark, folder)
     return full_orders(orders_with_images(m.ad_orders, image_rollup(m.ad_images)), m.sellers)
 
 
 def full_vehicles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles joined to their market info, media type and improvement package."""
     m = Marketplace(spark, folder)
     return full_vehicles(m.vehicles, m.market_info, m.media_types, m.improvements)
 
 
 def full_ads_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Full listings joined to full vehicles: one 56-column ad record per listing and vehicle."""
     return marketplace_full_ads(Marketplace(spark, folder))
 
 

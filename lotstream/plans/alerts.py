@@ -190,34 +190,42 @@ def _updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct listing update's old and new price."""
     return _changes(spark, folder)
 
 
 def price_trajectory_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing, the first old price, last old price and last new price over its updates."""
     return price_trajectory(_updates(spark, folder))
 
 
 def price_drop_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings whose last old price fell below nine tenths of the first."""
     return price_drop_alerts(price_trajectory(_updates(spark, folder)))
 
 
 def price_drop_alerts_strict_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Price-drop alerts under the two-part rule."""
     return price_drop_alerts(price_trajectory(_updates(spark, folder)), strict=True)
 
 
 def alert_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of a listing's price-drop alert as its updates arrive, when it alerts."""
     return alert_revisions(_changes(spark, folder))
 
 
 def cumulative_alert_windows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing, alert sums over day windows growing hour by hour, where exactly one alert falls."""
     return cumulative_alert_windows(alert_revisions(_changes(spark, folder)))
 
 
 def alert_withdrawals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings whose alert held at some update but not over the whole change log."""
     return alert_withdrawals(alert_revisions(_changes(spark, folder)), price_trajectory(_updates(spark, folder)))
 
 
 def price_drops_by_family_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current price-drop alerts and their mean drop per vehicle family."""
     alerts = price_drop_alerts(price_trajectory(_updates(spark, folder)))
     return price_drops_by_family(alerts, marketplace_full_ads(Marketplace(spark, folder)))
 

@@ -235,6 +235,7 @@ def search_documents_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_to_mapping_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Search documents cast to the search index's field types, with long keywords flagged."""
     return flatten(conform_to_mapping(search_documents(marketplace_full_ads(Marketplace(spark, folder)))))
 
 

@@ -70,10 +70,12 @@ def graph_edges(ads: DataFrame) -> DataFrame:
 
 
 def graph_vertices_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommendation graph nodes: one per distinct vehicle identity and one per family label."""
     return graph_vertices(marketplace_full_ads(Marketplace(spark, folder)))
 
 
 def graph_edges_job(spark: SparkSession, folder: str) -> DataFrame:
+    """FAMILY_TYPE edges from each vehicle node to its family node."""
     return graph_edges(marketplace_full_ads(Marketplace(spark, folder)))
 
 

@@ -71,6 +71,7 @@ def rollup_upserts(old_images: DataFrame, new_images: DataFrame) -> DataFrame:
 # Jobs over a folder of marketplace tables.
 
 def image_topic_parse_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed changes from the raw image topic; unusable frames go to a dead-letter table."""
     topic = Marketplace(spark, folder).image_topic
     return parse_image_topic(topic, new_work_folder(spark, "image-dead-letters") + "/frames").select(
         *PARSED_COLUMNS
@@ -78,15 +79,18 @@ def image_topic_parse_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def image_topic_dead_letters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Image topic frames that cannot be used as change messages."""
     return dead_letters(classify_frames(Marketplace(spark, folder).image_topic))
 
 
 def images_current_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The image table after its change topic: newest change per image wins."""
     m = Marketplace(spark, folder)
     return current_images(m.ad_images, parsed_changes(classify_frames(m.image_topic)))
 
 
 def image_rollup_upserts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rollup upserts and tombstones between the start image table and the current one."""
     m = Marketplace(spark, folder)
     new = current_images(m.ad_images, parsed_changes(classify_frames(m.image_topic)))
     return rollup_upserts(m.ad_images, new)

@@ -38,17 +38,22 @@ def seller_full_names(sellers: DataFrame) -> DataFrame:
 
 
 def listing_change_summary(order_changes: DataFrame) -> DataFrame:
-    """Per listing: distinct changes by kind, price moves among updates and the last commit time."""
-    log = changes.dedup_changes(order_changes)
+    """Per listing: distinct changes by kind, price moves among updates and the last commit time.
+
+    Each change is narrowed to five small columns before replays are dropped, so the dedup
+    shuffle carries no row images.
+    """
     moved = (
         (F.col("op") == "u")
         & F.col("before.Price").isNotNull()
         & F.col("after.Price").isNotNull()
         & (F.col("before.Price") != F.col("after.Price"))
     )
+    narrow = order_changes.select(
+        changes.change_key("OrderId").alias("order_id"), "op", "seq", "ts", moved.alias("moved")
+    ).where(F.col("order_id").isNotNull())
     return (
-        log.select(changes.change_key("OrderId").alias("order_id"), "op", "seq", "ts", moved.alias("moved"))
-        .where(F.col("order_id").isNotNull())
+        changes.dedup_changes(narrow)
         .groupBy("order_id")
         .agg(
             F.count_if(F.col("op") == "c").alias("creates"),
@@ -63,46 +68,56 @@ def listing_change_summary(order_changes: DataFrame) -> DataFrame:
 # Jobs over a folder of marketplace tables.
 
 def orders_current_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The listings table after its change log: newest change per listing wins."""
     m = Marketplace(spark, folder)
     return current_listings(m.ad_orders, m.order_changes)
 
 
 def order_changes_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing change log with replayed deliveries removed."""
     log = Marketplace(spark, folder).order_changes
     return changes.dedup_changes(log).select("seq", "op", "before", "after", "ts")
 
 
 def order_changes_unwrap_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing changes as flat add and retract rows."""
     log = changes.dedup_changes(Marketplace(spark, folder).order_changes)
     return changes.unwrap_changes(log, LISTING_FIELDS)
 
 
 def order_snapshot_envelopes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The start listings as initial read events of the change log."""
     return changes.snapshot_envelopes(Marketplace(spark, folder).ad_orders, "OrderId")
 
 
 def order_keyed_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing changes as keyed records, with a tombstone after each delete."""
     log = changes.dedup_changes(Marketplace(spark, folder).order_changes)
     return changes.keyed_records(log, "OrderId")
 
 
 def listing_change_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing, its distinct changes by kind, its price moves and its last change time."""
     return listing_change_summary(Marketplace(spark, folder).order_changes)
 
 
 def active_listings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings whose status is active."""
     return active_listings(Marketplace(spark, folder).ad_orders)
 
 
 def distinct_customer_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct seller ids that listings use."""
     return distinct_customer_ids(Marketplace(spark, folder).ad_orders)
 
 
 def listing_status_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing with the label of its status code."""
     return listing_status_labels(Marketplace(spark, folder).ad_orders)
 
 
 def seller_full_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's full name as the search documents show it."""
     return seller_full_names(Marketplace(spark, folder).sellers)
 
 

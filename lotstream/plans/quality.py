@@ -68,11 +68,13 @@ def combined_change_log(order_changes: DataFrame, image_topic: DataFrame) -> Dat
 
 
 def key_violations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Null or repeated primary keys and repeated site tokens, with their counts."""
     m = Marketplace(spark, folder)
     return key_violations({t: m.table(t) for t in {t for t, _ in KEY_CHECKS}})
 
 
 def route_change_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The combined change log kept to the listed topics, renamed by a regular expression."""
     m = Marketplace(spark, folder)
     log = combined_change_log(m.order_changes, m.image_topic)
     return changes.route_change_log(log, ROUTE_INCLUDE, ROUTE_PATTERN, ROUTE_REPLACEMENT)
