@@ -13,7 +13,8 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from lotstream.functions import labels
 from lotstream.functions.text import full_name, split_list
-from lotstream.plans.ads import marketplace_full_ads
+from lotstream.plans.ads import full_ads_from, marketplace_full_ads
+from lotstream.session import new_work_folder
 from lotstream.sources.tables import Marketplace
 
 _FLAGS = ["fully_autonomic", "power_wheel", "cruse_control", "sun_roof", "magnesium_wheels"]
@@ -229,20 +230,34 @@ def write_bulk_files(actions: DataFrame, path: str, index: str = "search_documen
 
 # Jobs over a folder of marketplace tables.
 
+def active_full_ads(m: Marketplace) -> DataFrame:
+    """Full ads of active listings only, with images and vehicles narrowed to those listings.
+
+    Only a small share of listings is active, and Catalyst does not carry a filter on listings
+    through the image aggregate or into the vehicle star join by itself. Semi-joining images
+    and vehicles to the active listing ids first shrinks the image aggregation and the star join
+    to that share; the semi-join and the aggregate share one partitioning on the listing id.
+    """
+    active = m.ad_orders.where(F.col("StatusId") == labels.ACTIVE_STATUS)
+    ids = active.select(F.col("OrderId").alias("_active_id"))
+    images, vehicles = m.ad_images, m.vehicles
+    images = images.join(ids, images["OrderId"] == ids["_active_id"], "left_semi")
+    vehicles = vehicles.join(ids, vehicles["OrderId"] == ids["_active_id"], "left_semi")
+    return full_ads_from(active, images, m.sellers, vehicles, m.market_info, m.media_types, m.improvements)
+
+
 def search_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Search documents of active ads, flattened to leaf columns for tabular consumers."""
-    return flatten(search_documents(marketplace_full_ads(Marketplace(spark, folder))))
+    return flatten(search_documents(active_full_ads(Marketplace(spark, folder))))
 
 
 def conform_to_mapping_job(spark: SparkSession, folder: str) -> DataFrame:
     """Search documents cast to the search index's field types, with long keywords flagged."""
-    return flatten(conform_to_mapping(search_documents(marketplace_full_ads(Marketplace(spark, folder)))))
+    return flatten(conform_to_mapping(search_documents(active_full_ads(Marketplace(spark, folder)))))
 
 
 def search_bulk_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk actions of all ads; also writes them as bulk-load files in a fresh work folder."""
-    from lotstream.session import new_work_folder
-
     actions = bulk_actions(marketplace_full_ads(Marketplace(spark, folder)))
     write_bulk_files(actions, new_work_folder(spark, "search-bulk") + "/bulk")
     return actions
