@@ -132,6 +132,25 @@ def full_ads_from(
     return full_ads(fo, fv)
 
 
+def full_ads_of(m: Marketplace, listing_ids: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """Full ads of the given listings only (``listing_ids`` has one column of listing ids).
+
+    Listings, images and vehicles are semi-joined to the ids before the image aggregate and the
+    star join, which Catalyst does not do on its own; when the ids are few, the aggregate and
+    the joins shrink to them. ``orders`` may pass already filtered listings.
+    """
+    ids = listing_ids.select(listing_ids.columns[0]).withColumnRenamed(listing_ids.columns[0], "_listing")
+    orders = m.ad_orders if orders is None else orders
+    images, vehicles = m.ad_images, m.vehicles
+
+    def only(df: DataFrame) -> DataFrame:
+        return df.join(ids, df["OrderId"] == ids["_listing"], "left_semi")
+
+    return full_ads_from(
+        only(orders), only(images), m.sellers, only(vehicles), m.market_info, m.media_types, m.improvements
+    )
+
+
 def marketplace_full_ads(m: Marketplace) -> DataFrame:
     return full_ads_from(
         m.ad_orders, m.ad_images, m.sellers, m.vehicles, m.market_info, m.media_types, m.improvements

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lotstream.operators import changes
 from lotstream.operators.cumulative import cumulative_windows
 from lotstream.operators.prefix import running_non_null
-from lotstream.plans.ads import FULL_ADS_SQL, marketplace_full_ads
+from lotstream.plans.ads import FULL_ADS_SQL, full_ads_of
 from lotstream.sources.tables import Marketplace
 
 RATIO = Decimal("0.9")
@@ -227,7 +227,8 @@ def alert_withdrawals_job(spark: SparkSession, folder: str) -> DataFrame:
 def price_drops_by_family_job(spark: SparkSession, folder: str) -> DataFrame:
     """Current price-drop alerts and their mean drop per vehicle family."""
     alerts = price_drop_alerts(price_trajectory(_updates(spark, folder)))
-    return price_drops_by_family(alerts, marketplace_full_ads(Marketplace(spark, folder)))
+    ads = full_ads_of(Marketplace(spark, folder), alerts.select("order_id"))
+    return price_drops_by_family(alerts, ads)
 
 
 # Reference SQL (DuckDB, over views named like the tables) stating what each job returns.

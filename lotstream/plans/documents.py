@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from lotstream.functions import labels
 from lotstream.functions.text import full_name, split_list
-from lotstream.plans.ads import full_ads_from, marketplace_full_ads
+from lotstream.plans.ads import full_ads_of, marketplace_full_ads
 from lotstream.session import new_work_folder
 from lotstream.sources.tables import Marketplace
 
@@ -233,17 +233,12 @@ def write_bulk_files(actions: DataFrame, path: str, index: str = "search_documen
 def active_full_ads(m: Marketplace) -> DataFrame:
     """Full ads of active listings only, with images and vehicles narrowed to those listings.
 
-    Only a small share of listings is active, and Catalyst does not carry a filter on listings
-    through the image aggregate or into the vehicle star join by itself. Semi-joining images
-    and vehicles to the active listing ids first shrinks the image aggregation and the star join
-    to that share; the semi-join and the aggregate share one partitioning on the listing id.
+    Only a small share of listings is active; the status filter reaches the listings scan, and
+    images and vehicles are semi-joined to the active ids before the image aggregate and the
+    star join.
     """
     active = m.ad_orders.where(F.col("StatusId") == labels.ACTIVE_STATUS)
-    ids = active.select(F.col("OrderId").alias("_active_id"))
-    images, vehicles = m.ad_images, m.vehicles
-    images = images.join(ids, images["OrderId"] == ids["_active_id"], "left_semi")
-    vehicles = vehicles.join(ids, vehicles["OrderId"] == ids["_active_id"], "left_semi")
-    return full_ads_from(active, images, m.sellers, vehicles, m.market_info, m.media_types, m.improvements)
+    return full_ads_of(m, active.select("OrderId"), orders=active)
 
 
 def search_documents_job(spark: SparkSession, folder: str) -> DataFrame:
