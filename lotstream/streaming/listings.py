@@ -120,15 +120,28 @@ def listing_versions(order_changes: DataFrame) -> DataFrame:
     )
 
 
-def versions_with_vehicles(versions: DataFrame, vehicles: DataFrame) -> DataFrame:
+def versions_with_vehicles(versions: DataFrame, vehicles: DataFrame, salts: int = 8) -> DataFrame:
     """Inner join of listing versions with vehicles; both sides may be streams.
 
     As a stream-stream join in append mode, every version meets every vehicle whichever
     arrives first, and no version is ever retracted. Replayed changes count once.
+
+    One listing can hold a large share of all versions (a listing re-saved by a bot), and the
+    join keeps its state by key. Versions are therefore spread over ``salts`` sub-keys by their
+    log position, and each vehicle is repeated once per sub-key, so a hot listing's state and
+    work split over ``salts`` partitions while every (version, vehicle) pair still meets once.
     """
-    v = versions.dropDuplicates(["order_id", "seq"])
-    cars = vehicles.select(F.col("OrderId").alias("vehicle_order_id"), F.col("VehicleId").alias("vehicle_id"))
-    joined = v.join(cars, F.col("order_id") == F.col("vehicle_order_id"), "inner")
+    v = versions.dropDuplicates(["order_id", "seq"]).withColumn(
+        "_salt", F.pmod(F.xxhash64(F.col("seq")), F.lit(salts)).cast("int")
+    )
+    cars = vehicles.select(
+        F.col("OrderId").alias("vehicle_order_id"),
+        F.col("VehicleId").alias("vehicle_id"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_car_salt"),
+    )
+    joined = v.join(
+        cars, (F.col("order_id") == F.col("vehicle_order_id")) & (F.col("_salt") == F.col("_car_salt")), "inner"
+    )
     return joined.select("order_id", "seq", "vehicle_id", "price", "status_id")
 
 
