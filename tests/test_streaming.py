@@ -101,3 +101,13 @@ def test_batch_table_reads_earlier_batches_only(spark):
     assert table.read().count() == 3
     assert table.read(before=1).count() == 2
     assert table.read().where(F.col("batch") == 1).count() == 1
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(jobs.stream_full_ads_job, jobs.STREAM_FULL_ADS_SQL), (jobs.stream_image_rollup_job, jobs.STREAM_IMAGE_ROLLUP_SQL)],
+    ids=["full_ads", "image_rollup"],
+)
+def test_streams_with_compaction_after_every_batch(spark, oracle, sf_small, monkeypatch, job, sql):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+    assert_same_rows(job(spark, sf_small), oracle(sf_small), sql)
