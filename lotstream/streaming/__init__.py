@@ -1,0 +1 @@
+"""Structured Streaming maintainers, idempotent batch tables and the streaming jobs."""
