@@ -110,10 +110,13 @@ class ImageRollupMaintainer:
         self.rollups.write(image_rollup(self.start).withColumn("is_delete", F.lit(False)), START)
 
     def log_frames(self, frames: DataFrame, batch_id: int) -> None:
-        """Log the batch's usable changes and set its dead letters aside."""
-        classified = image_plans.classify_frames(frames)
-        self.dead.write(image_plans.dead_letters(classified), batch_id)
-        self.log.write(image_plans.parsed_changes(classified), batch_id)
+        """Log the batch's usable changes and set its dead letters aside (frames parsed once)."""
+        classified = image_plans.classify_frames(frames).persist()
+        try:
+            self.dead.write(image_plans.dead_letters(classified), batch_id)
+            self.log.write(image_plans.parsed_changes(classified), batch_id)
+        finally:
+            classified.unpersist()
 
     def on_batch(self, frames: DataFrame, batch_id: int) -> None:
         self.log_frames(frames, batch_id)
