@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotstream.functions.labels import ACTIVE_STATUS
 from lotstream.operators import changes
 from lotstream.plans.ads import (
     AD_KEYS,
@@ -44,6 +46,31 @@ def full_ad_upserts_job(spark: SparkSession, folder: str) -> DataFrame:
     return full_ad_upserts(marketplace_full_ads(m), current_full_ads(m))
 
 
+def seller_inventory(orders: DataFrame, images: DataFrame) -> DataFrame:
+    """Per seller: listings, active listings, images over those listings and the mean price.
+
+    One aggregate per seller with map-side partial sums, so a dealer owning a large share of
+    all listings costs one partial row per input partition; images are counted per listing
+    first and joined on the listing id.
+    """
+    per_listing = images.where(F.col("OrderId").isNotNull()).groupBy("OrderId").agg(
+        F.count(F.lit(1)).alias("_images")
+    )
+    rows = orders.where(F.col("CustomerId").isNotNull()).join(per_listing, "OrderId", "left")
+    return rows.groupBy(F.col("CustomerId").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(F.col("StatusId") == ACTIVE_STATUS).alias("active_listings"),
+        F.coalesce(F.sum("_images"), F.lit(0)).cast("bigint").alias("images"),
+        F.avg("Price").alias("mean_price"),
+    )
+
+
+def seller_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller, the current listings (after the change logs), active ones, images and mean price."""
+    m = Marketplace(spark, folder)
+    return seller_inventory(current_orders(m), current_images(m))
+
+
 # Reference SQL (DuckDB, over views named like the tables) stating what each job returns.
 
 
@@ -69,3 +96,17 @@ WHERE o.order_id IS NULL OR n.order_id IS NULL OR {_values_differ_sql()}
 
 
 FULL_AD_UPSERTS_SQL = _full_ad_upserts_sql()
+
+
+SELLER_INVENTORY_SQL = f"""
+WITH o AS MATERIALIZED ({ORDERS_CURRENT_STATE_SQL}),
+i AS MATERIALIZED ({IMAGES_CURRENT_STATE_SQL}),
+per AS MATERIALIZED (SELECT OrderId, count(*) AS n FROM i WHERE OrderId IS NOT NULL GROUP BY OrderId)
+SELECT o.CustomerId AS customer_id, count(*) AS listings,
+       count(*) FILTER (WHERE o.StatusId = 1) AS active_listings,
+       CAST(coalesce(sum(per.n), 0) AS BIGINT) AS images,
+       avg(o.Price) AS mean_price
+FROM o LEFT JOIN per ON o.OrderId = per.OrderId
+WHERE o.CustomerId IS NOT NULL
+GROUP BY o.CustomerId
+"""

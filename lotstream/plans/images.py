@@ -68,6 +68,35 @@ def rollup_upserts(old_images: DataFrame, new_images: DataFrame) -> DataFrame:
     return upsert_diff(image_rollup(old_images), image_rollup(new_images), ["images_order_id"], ROLLUP_VALUES)
 
 
+def delivery_stats(topic: DataFrame) -> DataFrame:
+    """Per topic partition: frames, tombstones, dead letters, re-deliveries and the offset span.
+
+    A re-delivery is a frame whose key and value repeat an earlier frame of the partition.
+    Every count is a partial aggregate per partition; the re-delivery count comes from one
+    grouping by (partition, key, value), never from comparing frames pairwise.
+    """
+    classified = classify_frames(topic)
+    per_partition = classified.groupBy("msg_partition").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.count_if(F.col("msg_value").isNull()).alias("tombstones"),
+        F.count_if(F.col("msg_value").isNotNull() & ~F.col("is_valid")).alias("dead_letters"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+    repeats = (
+        topic.where(F.col("msg_value").isNotNull())
+        .groupBy("msg_partition", "msg_key", "msg_value")
+        .agg((F.count(F.lit(1)) - 1).alias("_extra"))
+        .groupBy("msg_partition")
+        .agg(F.sum("_extra").alias("redeliveries"))
+    )
+    return per_partition.join(repeats, "msg_partition", "left").select(
+        "msg_partition", "frames", "tombstones", "dead_letters",
+        F.coalesce(F.col("redeliveries"), F.lit(0)).cast("bigint").alias("redeliveries"),
+        "first_offset", "last_offset",
+    )
+
+
 # Jobs over a folder of marketplace tables.
 
 def image_topic_parse_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +112,11 @@ def image_topic_dead_letters_job(spark: SparkSession, folder: str) -> DataFrame:
     return dead_letters(classify_frames(Marketplace(spark, folder).image_topic))
 
 
+def image_topic_delivery_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per image topic partition: frames, tombstones, dead letters, re-deliveries, offsets."""
+    return delivery_stats(Marketplace(spark, folder).image_topic)
+
+
 def images_current_state_job(spark: SparkSession, folder: str) -> DataFrame:
     """The image table after its change topic: newest change per image wins."""
     m = Marketplace(spark, folder)
@@ -166,3 +200,20 @@ WHERE o.images_order_id IS NULL OR n.images_order_id IS NULL
    OR o.images_count IS DISTINCT FROM n.images_count
    OR o.images_urls IS DISTINCT FROM n.images_urls
 """
+
+
+IMAGE_TOPIC_DELIVERY_STATS_SQL = f"""
+WITH dead AS MATERIALIZED ({IMAGE_TOPIC_DEAD_LETTERS_SQL}),
+p AS MATERIALIZED (
+  SELECT msg_partition, count(*) AS frames, count(*) FILTER (WHERE msg_value IS NULL) AS tombstones,
+         min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
+  FROM image_topic GROUP BY msg_partition),
+d AS (SELECT msg_partition, count(*) AS dead_letters FROM dead GROUP BY msg_partition),
+r AS (SELECT msg_partition, sum(n - 1) AS redeliveries
+      FROM (SELECT msg_partition, msg_key, msg_value, count(*) AS n FROM image_topic
+            WHERE msg_value IS NOT NULL GROUP BY ALL)
+      GROUP BY msg_partition)
+SELECT p.msg_partition, p.frames, p.tombstones, coalesce(d.dead_letters, 0) AS dead_letters,
+       CAST(coalesce(r.redeliveries, 0) AS BIGINT) AS redeliveries, p.first_offset, p.last_offset
+FROM p LEFT JOIN d ON p.msg_partition = d.msg_partition LEFT JOIN r ON p.msg_partition = r.msg_partition
+"""

@@ -43,3 +43,11 @@ def test_full_ad_upserts(spark, oracle, request, which):
 
     folder = request.getfixturevalue(which)
     assert_same_rows(current.full_ad_upserts_job(spark, folder), oracle(folder), current.FULL_AD_UPSERTS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_seller_inventory(spark, oracle, request, which):
+    from lotstream.plans import current
+
+    folder = request.getfixturevalue(which)
+    assert_same_rows(current.seller_inventory_job(spark, folder), oracle(folder), current.SELLER_INVENTORY_SQL)

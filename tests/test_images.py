@@ -39,3 +39,11 @@ def test_bad_frames_become_dead_letters(spark):
     classified = images.classify_frames(topic)
     assert [r.msg_offset for r in images.parsed_changes(classified).collect()] == [1]
     assert sorted(r.msg_offset for r in images.dead_letters(classified).collect()) == [2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_delivery_stats(spark, oracle, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(
+        images.image_topic_delivery_stats_job(spark, folder), oracle(folder), images.IMAGE_TOPIC_DELIVERY_STATS_SQL
+    )
