@@ -108,19 +108,21 @@ class AdMaintainer:
         graph: bool = False,
         archive_records_per_file: int = 0,
         compact_every: int = 0,
+        buckets: int = 1,
     ):
         self.spark = spark
         self.start_orders = start_orders
         self.dims = (sellers, vehicles, market_info, media_types, improvements)
-        self.images = ImageRollupMaintainer(spark, start_images, f"{folder}/images", compact_every)
+        self.images = ImageRollupMaintainer(spark, start_images, f"{folder}/images", compact_every, buckets)
         self.order_log = KeyedBatchTable(
             spark, f"{folder}/order_change_log", schemas.ORDER_CHANGES,
             key=lambda: [changes.change_key("OrderId")], order="seq", compact_every=compact_every,
+            buckets=buckets,
         )
         start_ads = self.ads_for(start_orders, start_images)
         self.ads = KeyedBatchTable(
             spark, f"{folder}/full_ad_upserts", ad_table_schema(start_ads),
-            key=lambda: [F.col(k) for k in KEYS], compact_every=compact_every,
+            key=lambda: [F.col(k) for k in KEYS], compact_every=compact_every, buckets=buckets,
         )
         self.docs = (
             KeyedBatchTable(
@@ -147,13 +149,13 @@ class AdMaintainer:
     def orders_of(self, listings: DataFrame, upto: int) -> DataFrame:
         """Current listing rows of the given listing ids, as of batch ``upto`` included."""
         ids = listings.select(F.col("order_id").alias("_listing"))
-        log = self.order_log.read(before=upto + 1).withColumn("_listing", changes.change_key("OrderId"))
-        log = log.join(ids, "_listing", "left_semi").drop("_listing", "batch")
+        log = self.order_log.read_for(ids, before=upto + 1).drop("batch")
         start = self.start_orders.join(ids, self.start_orders["OrderId"] == ids["_listing"], "left_semi")
         return changes.latest_state(start, log, "OrderId", LISTING_FIELDS)
 
-    def ad_state(self, before: int | None = None) -> DataFrame:
-        ups = self.ads.read(before)
+    def ad_state(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Current ads from the keyed upserts; ``only`` restricts them to those listing ids."""
+        ups = self.ads.read(before) if only is None else self.ads.read_for(only.select("order_id"), before)
         latest = ups.groupBy(*KEYS).agg(
             F.max_by(F.struct(*VALUES, "is_delete"), F.col("batch")).alias("s")
         )
@@ -188,7 +190,7 @@ class AdMaintainer:
         images = self.images.images_of(affected, batch_id)
         try:
             new = self.ads_for(self.orders_of(affected, batch_id), images, only=affected)
-            old = self.ad_state(before=batch_id).join(affected, "order_id", "left_semi")
+            old = self.ad_state(before=batch_id, only=affected)
             self.ads.write(upsert_diff(old, new, KEYS, VALUES), batch_id)
         finally:
             images.unpersist()

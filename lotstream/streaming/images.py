@@ -90,19 +90,22 @@ def images_of(start: DataFrame, log: DataFrame, listings: DataFrame) -> DataFram
 class ImageRollupMaintainer:
     """Maintains the image change log, dead letters and the keyed rollup upserts."""
 
-    def __init__(self, spark: SparkSession, start_images: DataFrame, folder: str, compact_every: int = 0):
+    def __init__(
+        self, spark: SparkSession, start_images: DataFrame, folder: str, compact_every: int = 0, buckets: int = 1
+    ):
         self.spark = spark
         self.start = start_images
         self.log = KeyedBatchTable(
             spark, f"{folder}/image_change_log", IMAGE_CHANGE,
             key=lambda: [changes.change_key("ImageId")], order="seq", compact_every=compact_every,
+            buckets=buckets,
         )
         self.dead = BatchTable(
             spark, f"{folder}/image_dead_letters", StructType(schemas.IMAGE_TOPIC.fields)
         )
         self.rollups = KeyedBatchTable(
             spark, f"{folder}/image_rollup_upserts", ROLLUP,
-            key=lambda: [F.col("images_order_id")], compact_every=compact_every,
+            key=lambda: [F.col("images_order_id")], compact_every=compact_every, buckets=buckets,
         )
 
     def initialise(self) -> None:
@@ -130,10 +133,9 @@ class ImageRollupMaintainer:
         """Listing ids whose images the logged batch may change."""
         this = self.log.batch_rows(batch_id).drop("batch")
         changed = this.select(changes.change_key("ImageId").alias("ImageId")).distinct()
-        before = self.log.read(before=batch_id).drop("batch")
         images_before = changes.latest_state(
             self.start.join(changed, "ImageId", "left_semi"),
-            changes_of(before, changed),
+            self.log.read_for(changed, before=batch_id).drop("batch"),
             "ImageId",
             image_plans.IMAGE_FIELDS,
         )
@@ -154,15 +156,16 @@ class ImageRollupMaintainer:
         """
         images = self.images_of(listings, batch_id)
         new = image_rollup(images)
-        old = self.rollup_state(before=batch_id).join(
-            listings, F.col("images_order_id") == listings["order_id"], "left_semi"
-        )
+        old = self.rollup_state(before=batch_id, only=listings)
         self.rollups.write(upsert_diff(old, new, ["images_order_id"], image_plans.ROLLUP_VALUES), batch_id)
         return images
 
-    def rollup_state(self, before: int | None = None) -> DataFrame:
-        """The rollup as the keyed upserts of the given batches leave it (tombstones drop keys)."""
-        ups = self.rollups.read(before)
+    def rollup_state(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rollup as the keyed upserts of the given batches leave it (tombstones drop keys).
+
+        ``only`` restricts it to those listing ids.
+        """
+        ups = self.rollups.read(before) if only is None else self.rollups.read_for(only.select("order_id"), before)
         latest = ups.groupBy("images_order_id").agg(
             F.max_by(F.struct("images_count", "images_urls", "is_delete"), F.col("batch")).alias("s")
         )

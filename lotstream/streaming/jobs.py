@@ -41,6 +41,8 @@ FILES_PER_TRIGGER = None
 WATERMARK_DELAY = "1 hour"
 #: Compact the kept logs every this many batches, so batch cost does not grow with the log.
 COMPACT_EVERY = 10
+#: Hash buckets of the kept tables' first key; above one, small batches read only their buckets.
+BUCKETS = 1
 STREAM_FULL_AD_COLUMNS = ["order_id", "vehicle_id", "price", "status_id", "site_token", "images_count", "images_urls"]
 
 
@@ -79,7 +81,7 @@ def stream_image_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
     """The per-listing image rollup maintained from the raw image topic."""
     m = Marketplace(spark, folder)
     work, landing = _landing(spark, "image-rollup")
-    rollup = ImageRollupMaintainer(spark, m.ad_images, f"{work}/state", COMPACT_EVERY)
+    rollup = ImageRollupMaintainer(spark, m.ad_images, f"{work}/state", COMPACT_EVERY, BUCKETS)
     rollup.initialise()
     for _ in land_in_waves(m.image_topic, f"{landing}/image_topic", WAVES, FILES_PER_WAVE):
         stream = file_stream(spark, f"{landing}/image_topic", schemas.IMAGE_TOPIC)
@@ -92,7 +94,7 @@ def _run_ads(spark: SparkSession, folder: str, purpose: str, **outputs) -> AdMai
     work, landing = _landing(spark, purpose)
     ads = AdMaintainer(
         spark, f"{work}/state", m.ad_orders, m.ad_images, m.sellers, m.vehicles, m.market_info,
-        m.media_types, m.improvements, compact_every=COMPACT_EVERY, **outputs,
+        m.media_types, m.improvements, compact_every=COMPACT_EVERY, buckets=BUCKETS, **outputs,
     )
     ads.initialise()
     orders = land_in_waves(m.order_changes, f"{landing}/order_changes", WAVES, FILES_PER_WAVE)

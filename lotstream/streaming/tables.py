@@ -13,9 +13,10 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 BATCH = "batch"
+BUCKET = "bucket"
 #: Batch id used for the start state that exists before the first micro-batch.
 START = -1
 
@@ -28,17 +29,21 @@ class BatchTable:
         self.path = path
         self.schema = schema
         self.full_schema = StructType(schema.fields + [StructField(BATCH, LongType(), True)])
+        self.partitions = [BATCH]
+        self.bucket: Callable[[], Column] | None = None
 
     def write(self, df: DataFrame, batch_id: int, records_per_file: int = 0) -> None:
         """Replace the rows of one batch (dynamic partition overwrite)."""
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
             BATCH, F.lit(batch_id).cast("bigint")
         )
+        if self.bucket is not None:
+            rows = rows.withColumn(BUCKET, self.bucket())
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("maxRecordsPerFile", records_per_file)
-            .partitionBy(BATCH)
+            .partitionBy(*self.partitions)
             .parquet(self.path)
         )
 
@@ -50,14 +55,17 @@ class BatchTable:
                 raise
             return self.spark.createDataFrame([], self.full_schema)
 
+    def _visible(self, df: DataFrame) -> DataFrame:
+        return df.drop(BUCKET) if BUCKET in df.columns else df
+
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or the rows of batches with an id below ``before`` (partition pruned)."""
         df = self._all()
-        return df if before is None else df.where(F.col(BATCH) < before)
+        return self._visible(df if before is None else df.where(F.col(BATCH) < before))
 
     def batch_rows(self, batch_id: int) -> DataFrame:
         """Exactly the rows one batch wrote."""
-        return self._all().where(F.col(BATCH) == batch_id)
+        return self._visible(self._all().where(F.col(BATCH) == batch_id))
 
 
 class KeyedBatchTable(BatchTable):
@@ -72,6 +80,11 @@ class KeyedBatchTable(BatchTable):
 
     ``key`` builds the key columns; ``order`` names the column that orders rows of one key
     (a log position); without it the later batch wins.
+
+    With ``buckets`` above one, every batch and snapshot is also partitioned by a hash bucket
+    of the first key column, and :meth:`read_for` joins on that bucket too: when a micro-batch
+    touches few keys, dynamic partition pruning then reads only their buckets instead of the
+    whole table.
     """
 
     def __init__(
@@ -82,16 +95,28 @@ class KeyedBatchTable(BatchTable):
         key: Callable[[], list[Column]],
         order: str | None = None,
         compact_every: int = 0,
+        buckets: int = 1,
     ):
         super().__init__(spark, f"{path}/batches", schema)
         self.key = key
         self.order = order
         self.compact_every = compact_every
+        self.buckets = buckets
         self.snapshots = BatchTable(
             spark, f"{path}/snapshots", StructType(schema.fields + [StructField("from_batch", LongType(), True)])
         )
+        if buckets > 1:
+            for table in (self, self.snapshots):
+                table.full_schema = StructType(table.full_schema.fields + [StructField(BUCKET, IntegerType(), True)])
+                table.partitions = [BATCH, BUCKET]
+                table.bucket = self.bucket_of
         self._snapshot_ids: set[int] | None = None
 
+    def bucket_of(self, key: Column | None = None) -> Column:
+        """The hash bucket of a key value (by default of the row's first key column)."""
+        value = self.key()[0] if key is None else key
+        return F.pmod(F.xxhash64(value), F.lit(self.buckets)).cast("int")
+
     def snapshot_ids(self) -> set[int]:
         """Ids of the snapshots written so far: listed once, then kept as compaction adds them."""
         if self._snapshot_ids is None:
@@ -107,7 +132,7 @@ class KeyedBatchTable(BatchTable):
         """Write the winners per key over all batches up to ``upto`` as snapshot ``upto``."""
         rows = self.read(before=upto + 1)
         rank = F.struct(F.col(self.order), F.col(BATCH)) if self.order else F.col(BATCH)
-        names = [f.name for f in self.full_schema.fields]
+        names = [*self.schema.fieldNames(), BATCH]
         keyed = rows.select(*[k.alias(f"_key{i}") for i, k in enumerate(self.key())], *names)
         winners = keyed.groupBy(*[c for c in keyed.columns if c.startswith("_key")]).agg(
             F.max_by(F.struct(*names), rank).alias("_w")
@@ -119,18 +144,50 @@ class KeyedBatchTable(BatchTable):
         )
         self.snapshot_ids().add(upto)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def _parts(self, before: int | None) -> list[DataFrame]:
+        """Newest snapshot below ``before`` and the batches after it, bucket column kept."""
+        recent = self._all() if before is None else self._all().where(F.col(BATCH) < before)
         if not self.compact_every:
-            return super().read(before)
+            return [recent]
         earlier = [i for i in self.snapshot_ids() if before is None or i < before]
         base = max(earlier) if earlier else None
-        recent = super().read(before)
         if base is None:
-            return recent
-        snapshot = self.snapshots.read().where(F.col(BATCH) == base).select(
-            *self.schema.fieldNames(), F.col("from_batch").alias(BATCH)
+            return [recent]
+        kept = [BUCKET] if self.buckets > 1 else []
+        snapshot = self.snapshots._all().where(F.col(BATCH) == base).select(
+            *self.schema.fieldNames(), F.col("from_batch").alias(BATCH), *kept
         )
-        return snapshot.unionByName(recent.where(F.col(BATCH) > base))
+        return [snapshot, recent.where(F.col(BATCH) > base)]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        parts = self._parts(before)
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return self._visible(out)
+
+    def read_for(self, ids: DataFrame, before: int | None = None) -> DataFrame:
+        """Rows whose first key is one of ``ids`` (a one-column frame), as :meth:`read` would.
+
+        With bucketing, the distinct buckets of the ids (at most ``buckets`` small integers)
+        are fetched first and become a partition filter, so a batch that touches few keys
+        lists and reads only their buckets; the semi-join on the key then keeps the exact rows.
+        """
+        wanted = ids.select(F.col(ids.columns[0]).alias("_wanted"))
+        only = None
+        if self.buckets > 1:
+            touched = [r[0] for r in wanted.select(self.bucket_of(F.col("_wanted"))).distinct().collect()]
+            if len(touched) < self.buckets:
+                only = F.col(BUCKET).isin(touched)
+        out = None
+        for part in self._parts(before):
+            if only is not None:
+                part = part.where(only)
+            keyed = part.withColumn("_first_key", self.key()[0])
+            matched = keyed.join(wanted, F.col("_first_key") == F.col("_wanted"), "left_semi")
+            matched = self._visible(matched.drop("_first_key"))
+            out = matched if out is None else out.unionByName(matched)
+        return out
 
 
 def land_in_waves(

@@ -108,6 +108,28 @@ def test_batch_table_reads_earlier_batches_only(spark):
     [(jobs.stream_full_ads_job, jobs.STREAM_FULL_ADS_SQL), (jobs.stream_image_rollup_job, jobs.STREAM_IMAGE_ROLLUP_SQL)],
     ids=["full_ads", "image_rollup"],
 )
-def test_streams_with_compaction_after_every_batch(spark, oracle, sf_small, monkeypatch, job, sql):
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_streams_with_compaction_after_every_batch(spark, oracle, sf_small, monkeypatch, job, sql, buckets):
     monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+    monkeypatch.setattr(jobs, "BUCKETS", buckets)
     assert_same_rows(job(spark, sf_small), oracle(sf_small), sql)
+
+
+def test_bucketed_reads_prune_to_the_wanted_buckets(spark, sf_small):
+    from lotstream.operators import changes
+    from lotstream.streaming.tables import KeyedBatchTable
+
+    log = spark.read.schema(schemas.ORDER_CHANGES).parquet(f"{sf_small}/order_changes.parquet")
+    table = KeyedBatchTable(
+        spark, tempfile.mkdtemp(prefix="buckets-") + "/log", schemas.ORDER_CHANGES,
+        key=lambda: [changes.change_key("OrderId")], order="seq", compact_every=2, buckets=16,
+    )
+    first, second, third = log.randomSplit([0.3, 0.3, 0.4], seed=5)
+    for i, part in enumerate([first, second, third]):
+        table.write(part, i)
+    ids = log.where("after.OrderId IS NOT NULL").select("after.OrderId").distinct().orderBy("OrderId").limit(2)
+    got = table.read_for(ids, before=3)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plan and " IN (" in plan
+    expected = table.read(before=3).join(ids, changes.change_key("OrderId") == ids["OrderId"], "left_semi")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
