@@ -147,11 +147,14 @@ class AdMaintainer:
         return full_ads_from(orders, images, sellers, vehicles, market_info, media_types, improvements)
 
     def orders_of(self, listings: DataFrame, upto: int) -> DataFrame:
-        """Current listing rows of the given listing ids, as of batch ``upto`` included."""
+        """Current listing rows of the given listing ids, as of batch ``upto`` included.
+
+        The start listings sit in the same keyed log (as read events written before the first
+        batch), so one keyed, compacted and optionally bucketed lookup covers them too.
+        """
         ids = listings.select(F.col("order_id").alias("_listing"))
         log = self.order_log.read_for(ids, before=upto + 1).drop("batch")
-        start = self.start_orders.join(ids, self.start_orders["OrderId"] == ids["_listing"], "left_semi")
-        return changes.latest_state(start, log, "OrderId", LISTING_FIELDS)
+        return changes.latest_state(None, log, "OrderId", LISTING_FIELDS)
 
     def ad_state(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """Current ads from the keyed upserts; ``only`` restricts them to those listing ids."""
@@ -168,9 +171,14 @@ class AdMaintainer:
     def initialise(self) -> None:
         """Publish the start state: ads, documents, archive and graph before batch 0.
 
-        The ads need the current images of the touched listings, not a published rollup, so the
-        image maintainer here only keeps its change log.
+        The start listings go into the listing log as read events. The ads need the current
+        images of the touched listings, not a published rollup, so the image maintainer here
+        only keeps its change log.
         """
+        snapshot = changes.snapshot_envelopes(self.start_orders, "OrderId").select(
+            "op", "before", "after", F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("timestamp").alias("ts")
+        )
+        self.order_log.write(snapshot, START)
         start = self.ads_for(self.start_orders, self.images.start).withColumn("is_delete", F.lit(False))
         self.ads.write(start, START)
         self.publish(start, START)
