@@ -1,6 +1,6 @@
-"""Connected components of a graph held in a table.
+"""Groups of similar items: candidate pairs from shared buckets, and connected components.
 
-Alternates two steps that connect each node's neighbours to the smallest of them, first the larger
+``connected_components`` alternates two steps that connect each node's neighbours to the smallest of them, first the larger
 neighbours and then the smaller ones. Every step keeps the components as they are and brings the
 edges closer to one star per component, so few rounds are needed even for long chains. Each round is
 stored, so a lost executor costs no earlier round, and only two sums reach the driver.
@@ -8,7 +8,9 @@ stored, so a lost executor costs no earlier round, and only two sums reach the d
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotstream.llm.tables import Workspace
@@ -49,3 +51,64 @@ def _connect_smaller(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
     moved = edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
+
+
+def link_in_buckets(
+    members: DataFrame,
+    items: DataFrame,
+    likely: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
+    confirm: Callable[[DataFrame], DataFrame],
+    workspace: Workspace,
+    finer: tuple[Callable[[DataFrame], DataFrame], Callable] | None = None,
+) -> DataFrame:
+    """Connected components of the items that are linked and share a bucket.
+
+    ``members`` (``id``, ``bucket``) says which items are candidates for each other, ``items`` (``id``
+    and any other columns) what ``likely`` needs to rule pairs out cheaply: it is given two functions from a
+    column's name to that column of either item. ``confirm`` returns those of the pairs (``a`` < ``b``) that are
+    truly linked. Returns ``id`` and ``component_id`` as ``connected_components`` does.
+
+    A bucket can hold a large group of similar items, so its pairs are never all formed. Each member is
+    first compared with three pivots of its bucket. Members that then lie in one component need no more
+    comparisons; only members of different components are compared with each other, so no component
+    is missed. ``finer`` may hold costlier replacements of ``items`` and ``likely`` for this step; the first is a
+    function from a stored table of ids.
+    """
+    pivot = lambda turn: F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id"))["id"]
+    pivots = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.array_distinct(F.array(F.min("id"), pivot(1), pivot(2))).alias("pivots")
+    )
+    crowded = workspace.store(members.join(pivots.where("n > 1").drop("n"), "bucket"))
+    ordered = [F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")]
+    starred = crowded.select("id", F.explode("pivots").alias("pivot")).where("id <> pivot").select(ordered).distinct()
+    of = lambda side: lambda name: F.col(f"{side}.{name}")
+    x, y = items.alias("x"), items.alias("y")
+    both = starred.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
+    tried = workspace.store(both.where(likely(of("x"), of("y"))).select("a", "b"))
+    links = workspace.store(confirm(tried))
+    components = connected_components(links, workspace)
+
+    placed = crowded.join(components, "id", "left").select(
+        "bucket", "id", F.coalesce("component_id", "id").alias("component_id")
+    )
+    spread = placed.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    placed = placed.join(spread.where("low <> high").select("bucket"), "bucket")
+    placed = workspace.store(placed)
+    if finer:
+        items, likely = finer[0](workspace.store(placed.select("id").distinct())), finer[1]
+    buckets = placed.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    placed = workspace.store(placed.join(buckets, "id").join(items, "id"))
+    a, b = placed.alias("a"), placed.alias("b")
+    apart = (
+        (F.col("a.bucket") == F.col("b.bucket"))
+        & (F.col("a.id") < F.col("b.id"))
+        & (F.col("a.component_id") != F.col("b.component_id"))
+        & likely(of("a"), of("b"))
+        # Of all buckets that a pair shares, the first one reports it.
+        & (F.array_min(F.array_intersect("a.buckets", "b.buckets")) == F.col("a.bucket"))
+    )
+    rest = a.join(b, apart).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    rest = workspace.store(rest.join(tried, ["a", "b"], "left_anti"))
+    more = workspace.store(confirm(rest))
+    workspace.drop(crowded, placed)
+    return components if more.isEmpty() else connected_components(links.unionByName(more), workspace)

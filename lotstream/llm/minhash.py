@@ -1,27 +1,26 @@
 """Near-duplicate documents by b-bit MinHash.
 
-A document is the set of its runs of ``SHINGLE`` words. Of each of 112 hash functions a document keeps
+A document is the set of its runs of ``SHINGLE`` words. Of each of 192 hash functions a document keeps
 the least value over its set. Groups of four minima are the keys of 28 bands: two documents of
 similarity 0.75 share at least one band with a probability above 0.9999. Of each minimum only the low
 four bits are stored; the share of equal ones, corrected for chance, estimates the similarity of a
 candidate pair before the full sets confirm it.
 
-Skew: equal sets are one class and are compared once. In a band that many classes share, each class is
-compared with a few pivots first. What then lies in one component needs no further comparison; only
-classes of different components that share a band are compared pair by pair.
+Skew: equal sets are one class and are compared once, and ``link_in_buckets`` keeps groups of near copies
+from being compared pair by pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotstream.llm.components import connected_components
-from lotstream.llm.tables import Workspace, read_table
+from lotstream.llm.components import link_in_buckets
+from lotstream.llm.tables import Workspace, read_table, sent_if_small
 from lotstream.llm.words import mix, run_hashes, texts_of, word_bounds, word_hashes
 
 SHINGLE = 5
@@ -31,17 +30,20 @@ LEAST_PERCENT = 75
 
 BANDS, ROWS, BITS = 28, 4, 4
 
-#: The estimate may be this much lower than the true similarity: five standard deviations.
-MARGIN = 0.2
+#: Minima kept of every document, and of those that need a closer look.
+MINIMA, MANY_MINIMA = 192, 512
 
-#: Ids up to this number are sent to all executors (16 MB); more are joined by a shuffle.
-FEW_IDS = 1_000_000
+#: An estimate may be this many standard deviations lower than the true similarity.
+DEVIATIONS = 4
 
 _random = np.random.default_rng(9)
-_FACTORS = _random.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
+_FACTORS = _random.integers(0, 2**31, MANY_MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _random.integers(0, 2**32, MANY_MINIMA, dtype=np.uint32)
 
-SIGNATURE = "n_shingles long, set_a long, set_b long, bands array<long>, low_bits array<long>"
+
+def packed_columns(minima: int) -> list[str]:
+    """Names of the columns that hold the low bits of the minima, 16 minima in each."""
+    return [f"low_{part}" for part in range(minima * BITS // 64)]
 
 
 def shingle_sets(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -67,38 +69,40 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.reshape(-1).view(np.int64)))
 
 
-def _signatures(runs: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+def _signatures(runs: np.ndarray, bounds: np.ndarray, n_minima: int) -> list[pa.Array]:
     sizes = np.diff(bounds)
     some = np.flatnonzero(sizes)
     at = bounds[:-1][some]
     total_a, total_b = np.zeros((2, len(sizes)), np.uint64)
-    minima = np.zeros((len(sizes), BANDS * ROWS), np.uint32)
+    minima = np.zeros((len(sizes), n_minima), np.uint32)
     if len(some):
         total_a[some] = np.add.reduceat(runs, at)
         total_b[some] = np.add.reduceat(mix(runs), at)
         short = (runs >> np.uint64(32)).astype(np.uint32)
-        for k in range(BANDS * ROWS):
+        for k in range(n_minima):
             minima[some, k] = np.minimum.reduceat(short * _FACTORS[k] + _SHIFTS[k], at)
     bands = np.zeros((len(sizes), BANDS), np.uint64)
     for row in range(ROWS):
-        bands = mix(bands + minima[:, row::ROWS] + np.arange(BANDS, dtype=np.uint64) * np.uint64(row == 0))
+        bands = mix(bands + minima[:, row : BANDS * ROWS : ROWS] + np.arange(BANDS, dtype=np.uint64) * np.uint64(row == 0))
     per_long = 64 // BITS
     low = (minima & np.uint32(2**BITS - 1)).astype(np.uint64).reshape(len(sizes), -1, per_long)
     packed = np.bitwise_or.reduce(low << (np.arange(per_long, dtype=np.uint64) * np.uint64(BITS)), axis=2)
-    return [pa.array(sizes), *(pa.array(t.view(np.int64)) for t in (total_a, total_b)), _lists(bands), _lists(packed)]
+    longs = lambda columns: [pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns]
+    return [pa.array(sizes), *longs((total_a, total_b)), _lists(bands), *longs(packed.T)]
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, minima: int = MINIMA) -> DataFrame:
     """``doc_id``, the size and two hashes of the set of runs, its bands and the low bits of its minima."""
-    names = ["doc_id", *(part.split()[0] for part in SIGNATURE.split(", "))]
+    names = ["doc_id", "n_shingles", "set_a", "set_b", "bands", *packed_columns(minima)]
+    schema = ", ".join(f"{name} {'array<long>' if name == 'bands' else 'long'}" for name in names)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in texts_of(batch.column("text")):
                 ids = batch.column("doc_id").slice(texts.first_row, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, *_signatures(*shingle_sets(texts))], names)
+                yield pa.RecordBatch.from_arrays([ids, *_signatures(*shingle_sets(texts), minima)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, f"doc_id long, {SIGNATURE}")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
@@ -116,38 +120,38 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(shingles, "doc_id long, runs array<long>")
 
 
-def estimated_similarity(low_a: Column, low_b: Column) -> Column:
-    """The similarity that two packed signatures suggest, from the number of equal minima.
+def estimated_similarity(a: Callable[[str], Column], b: Callable[[str], Column], minima: int = MINIMA) -> Column:
+    """The similarity that the packed columns of two documents suggest, from the number of equal minima.
 
     Two different minima still have equal low bits once in ``2**BITS`` times, which is taken off.
     """
     ones = int("1" * (64 // BITS), 2**BITS)
     differing = F.lit(0)
-    for part in range(BANDS * ROWS * BITS // 64):
-        bits = low_a[part].bitwiseXOR(low_b[part])
+    for name in packed_columns(minima):
+        bits = a(name).bitwiseXOR(b(name))
         for step in (1, 2):  # gathers the four bits of each minimum in its lowest bit
             bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
         differing += F.bit_count(bits.bitwiseAND(F.lit(ones)))
-    equal, chance = 1 - differing / (BANDS * ROWS), 1 / 2**BITS
+    equal, chance = 1 - differing / minima, 1 / 2**BITS
     return (equal - chance) / (1 - chance)
 
 
-def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Distinct pairs (``a`` < ``b``) whose set sizes and estimated similarity allow a link."""
-    side = lambda name: classes.select(
-        F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("low_bits").alias(f"low_{name}")
-    )
-    both = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-    sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * LEAST_PERCENT
-    close = estimated_similarity(F.col("low_a"), F.col("low_b")) >= LEAST_PERCENT / 100 - MARGIN
-    return both.where(sizes & close).select("a", "b")
+def _likely(minima: int) -> Callable[[Callable[[str], Column], Callable[[str], Column]], Column]:
+    """Whether the set sizes and the estimated similarity of two documents allow a link."""
+    limit = LEAST_PERCENT / 100
+    margin = DEVIATIONS * (limit * (1 - limit) / minima) ** 0.5 * 1.05  # the correction for chance adds a little
+
+    def likely(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
+        least, most = F.least(a("n_shingles"), b("n_shingles")), F.greatest(a("n_shingles"), b("n_shingles"))
+        return (least * 100 >= most * LEAST_PERCENT) & (estimated_similarity(a, b, minima) >= limit - margin)
+
+    return likely
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, workspace: Workspace) -> DataFrame:
-    """The pairs whose full sets are similar enough. Only documents that occur in pairs are read again."""
+    """The pairs whose full sets are similar enough. Only documents that occur in pairs are shuffled."""
     ids = workspace.store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    needed = docs.join(F.broadcast(ids) if ids.count() <= FEW_IDS else ids, "doc_id", "left_semi")
-    sets = full_sets(needed)
+    sets = full_sets(docs.join(sent_if_small(ids), "doc_id", "left_semi"))
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("runs").alias(f"runs_{name}"))
     both = pairs.join(side("b"), "b").join(side("a"), "a")
     shared = F.size(F.array_intersect("runs_a", "runs_b"))
@@ -177,41 +181,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = workspace.store(
         signed.join(class_of, same_set).where("doc_id = class_id").drop("class_id").dropDuplicates(["doc_id"])
     )
-    members = classes.select("doc_id", F.explode("bands").alias("band"))
-    pivot = lambda turn: F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id"))["doc_id"]
-    shared_bands = members.groupBy("band").agg(
-        F.count("*").alias("n"), F.array(F.min("doc_id"), pivot(1), pivot(2)).alias("pivots")
-    ).where("n > 1").drop("n")
-    crowded = workspace.store(members.join(shared_bands, "band"))
-    ordered = [F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")]
-    starred = crowded.select("doc_id", F.explode("pivots").alias("other")).where("doc_id <> other").select(ordered)
-    tried = workspace.store(_likely(starred, classes))
-    links = workspace.store(_confirmed(tried, docs, workspace))
-    components = connected_components(links, workspace)
-
-    # Classes of different components that share a band and were not compared yet.
-    placed = crowded.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
-    open_bands = placed.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    placed = placed.join(open_bands.where("low <> high").select("band"), "band").join(
-        classes.select("doc_id", "n_shingles", "low_bits"), "doc_id"
-    )
-    placed = workspace.store(placed)
-    a, b = placed.alias("a"), placed.alias("b")
-    apart = (
-        (F.col("a.band") == F.col("b.band"))
-        & (F.col("a.doc_id") < F.col("b.doc_id"))
-        & (F.col("a.component_id") != F.col("b.component_id"))
-        & (F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * LEAST_PERCENT)
-        & (estimated_similarity(F.col("a.low_bits"), F.col("b.low_bits")) >= LEAST_PERCENT / 100 - MARGIN)
-    )
-    rest = a.join(b, apart).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-    rest = workspace.store(rest.join(tried, ["a", "b"], "left_anti"))
-    more = workspace.store(_confirmed(rest, docs, workspace))
-    if not more.isEmpty():
-        components = connected_components(links.unionByName(more), workspace)
 
+
+    def closer_look(ids: DataFrame) -> DataFrame:
+        chosen = docs.join(sent_if_small(ids.withColumnRenamed("id", "doc_id")), "doc_id", "left_semi")
+        columns = ["n_shingles", *packed_columns(MANY_MINIMA)]
+        return signatures(chosen, MANY_MINIMA).select(F.col("doc_id").alias("id"), *columns)
+
+    components = link_in_buckets(
+        classes.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket")),
+        classes.select(F.col("doc_id").alias("id"), "n_shingles", *packed_columns(MINIMA)),
+        _likely(MINIMA),
+        lambda pairs: _confirmed(pairs, docs, workspace),
+        workspace,
+        (closer_look, _likely(MANY_MINIMA)),
+    )
     found = class_of.join(components, F.col("class_id") == F.col("id"), "left").select(
         *same_set, F.coalesce("component_id", "class_id").alias("component_id")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotstream.session import shared_folder
 
@@ -14,6 +15,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+#: Rows of numbers up to this count (some 20 MB) are sent to all executors; more are joined by a shuffle.
+FEW_ROWS = 1_000_000
+
+
+def sent_if_small(stored: DataFrame) -> DataFrame:
+    """``stored``, a narrow stored table, marked for broadcast if its counted rows are few enough."""
+    return F.broadcast(stored) if stored.count() <= FEW_ROWS else stored
+
+
 class Workspace:
     """Parquet tables that one run writes to the shared checkpoint folder.
 

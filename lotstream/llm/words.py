@@ -24,6 +24,12 @@ BYTE_CODES = np.where(SPACE, np.uint64(0), _seeds)
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
+#: ASCII other than letters and digits, and byte codes under which these bytes count as nothing.
+PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
+LETTER_CODES = np.where(PUNCTUATION, np.uint64(0), BYTE_CODES)
+#: Accented capitals of Latin differ from small letters by 32 in the second byte.
+LETTER_CODES[0x80:0xA0] = LETTER_CODES[0xA0:0xC0]
+
 
 @dataclass
 class Texts:
