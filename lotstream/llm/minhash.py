@@ -1,10 +1,10 @@
 """Near-duplicate documents by b-bit MinHash.
 
-A document is the set of its runs of ``SHINGLE`` words. Of each of 192 hash functions a document keeps
+A document is the set of its runs of ``SHINGLE`` words. Of each of 256 hash functions a document keeps
 the least value over its set. Groups of four minima are the keys of 28 bands: two documents of
-similarity 0.75 share at least one band with a probability above 0.9999. Of each minimum only the low
-four bits are stored; the share of equal ones, corrected for chance, estimates the similarity of a
-candidate pair before the full sets confirm it.
+similarity 0.75 share at least one band with a probability above 0.9999. Of each minimum only the lowest
+bit is stored; the share of equal ones, corrected for chance, estimates the similarity of a candidate
+pair before the full sets confirm it.
 
 Skew: equal sets are one class and are compared once, and ``link_in_buckets`` keeps groups of near copies
 from being compared pair by pair.
@@ -28,10 +28,10 @@ SHINGLE = 5
 #: Pairs are linked from this similarity on: shared runs over all runs, in per cent.
 LEAST_PERCENT = 75
 
-BANDS, ROWS, BITS = 28, 4, 4
+BANDS, ROWS = 28, 4
 
 #: Minima kept of every document, and of those that need a closer look.
-MINIMA, MANY_MINIMA = 192, 512
+MINIMA, MANY_MINIMA = 256, 2048
 
 #: An estimate may be this many standard deviations lower than the true similarity.
 DEVIATIONS = 4
@@ -42,8 +42,8 @@ _SHIFTS = _random.integers(0, 2**32, MANY_MINIMA, dtype=np.uint32)
 
 
 def packed_columns(minima: int) -> list[str]:
-    """Names of the columns that hold the low bits of the minima, 16 minima in each."""
-    return [f"low_{part}" for part in range(minima * BITS // 64)]
+    """Names of the columns that hold the lowest bits of the minima, 64 in each."""
+    return [f"low_{part}" for part in range(minima // 64)]
 
 
 def shingle_sets(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -84,15 +84,13 @@ def _signatures(runs: np.ndarray, bounds: np.ndarray, n_minima: int) -> list[pa.
     bands = np.zeros((len(sizes), BANDS), np.uint64)
     for row in range(ROWS):
         bands = mix(bands + minima[:, row : BANDS * ROWS : ROWS] + np.arange(BANDS, dtype=np.uint64) * np.uint64(row == 0))
-    per_long = 64 // BITS
-    low = (minima & np.uint32(2**BITS - 1)).astype(np.uint64).reshape(len(sizes), -1, per_long)
-    packed = np.bitwise_or.reduce(low << (np.arange(per_long, dtype=np.uint64) * np.uint64(BITS)), axis=2)
+    packed = np.packbits((minima & np.uint32(1)).astype(bool), axis=1).view(np.uint64)
     longs = lambda columns: [pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns]
     return [pa.array(sizes), *longs((total_a, total_b)), _lists(bands), *longs(packed.T)]
 
 
 def signatures(docs: DataFrame, minima: int = MINIMA) -> DataFrame:
-    """``doc_id``, the size and two hashes of the set of runs, its bands and the low bits of its minima."""
+    """``doc_id``, the size and two hashes of the set of runs, its bands and the lowest bits of its minima."""
     names = ["doc_id", "n_shingles", "set_a", "set_b", "bands", *packed_columns(minima)]
     schema = ", ".join(f"{name} {'array<long>' if name == 'bands' else 'long'}" for name in names)
 
@@ -123,23 +121,16 @@ def full_sets(docs: DataFrame) -> DataFrame:
 def estimated_similarity(a: Callable[[str], Column], b: Callable[[str], Column], minima: int = MINIMA) -> Column:
     """The similarity that the packed columns of two documents suggest, from the number of equal minima.
 
-    Two different minima still have equal low bits once in ``2**BITS`` times, which is taken off.
+    Two different minima still have equal lowest bits every other time, which is taken off.
     """
-    ones = int("1" * (64 // BITS), 2**BITS)
-    differing = F.lit(0)
-    for name in packed_columns(minima):
-        bits = a(name).bitwiseXOR(b(name))
-        for step in (1, 2):  # gathers the four bits of each minimum in its lowest bit
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
-        differing += F.bit_count(bits.bitwiseAND(F.lit(ones)))
-    equal, chance = 1 - differing / minima, 1 / 2**BITS
-    return (equal - chance) / (1 - chance)
+    differing = sum((F.bit_count(a(name).bitwiseXOR(b(name))) for name in packed_columns(minima)), F.lit(0))
+    return 1 - 2 * differing / minima
 
 
 def _likely(minima: int) -> Callable[[Callable[[str], Column], Callable[[str], Column]], Column]:
     """Whether the set sizes and the estimated similarity of two documents allow a link."""
     limit = LEAST_PERCENT / 100
-    margin = DEVIATIONS * (limit * (1 - limit) / minima) ** 0.5 * 1.05  # the correction for chance adds a little
+    margin = DEVIATIONS * ((1 - limit**2) / minima) ** 0.5
 
     def likely(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
         least, most = F.least(a("n_shingles"), b("n_shingles")), F.greatest(a("n_shingles"), b("n_shingles"))
