@@ -122,6 +122,8 @@ def _passages(index: Index, words: np.ndarray, first: np.ndarray) -> tuple[np.nd
     n = index.first[number + 1] - index.first[number]
     place = np.repeat(index.first[number] - np.cumsum(n) + n, n) + np.arange(n.sum())
     at, place = np.repeat(at, n)[index.seeds[place]], place[index.seeds[place]]
+    if not len(at):
+        return at, at, []
     item, row = index.item[place], np.searchsorted(first, at, "right") - 1
     start = at - index.place[place]
     order = np.lexsort((start, item, row))
