@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def dedup_changes(log: DataFrame, seq: str = "seq") -> DataFrame:
@@ -139,9 +139,6 @@ def route_change_log(
     )
 
 
-CORRUPT = "_corrupt_frame"
-
-
 def parse_json_frames(
     raw: DataFrame,
     value_col: str,
@@ -150,21 +147,15 @@ def parse_json_frames(
 ) -> DataFrame:
     """Parse JSON frames with a declared schema and mark which ones are usable.
 
-    Adds ``msg`` (the parsed struct) and ``is_valid``. A frame is valid when it parses fully
-    (no corrupt-record text) and ``valid`` holds over ``msg``. Null frames are neither valid nor
-    dead letters; callers decide what they mean (tombstones on a topic).
+    Adds ``msg`` (the parsed struct) and ``is_valid``. A frame is valid when it is one whole JSON
+    object and ``valid`` holds over ``msg``; a field of another type than declared is null. Null
+    frames are neither valid nor dead letters; callers decide what they mean (tombstones on a topic).
+
+    Parsing a frame as the only element of an array finds text after the object, which the parser
+    would ignore otherwise, and a second object in the same frame.
     """
-    schema = StructType(message_schema.fields + [StructType().add(CORRUPT, "string").fields[0]])
-    parsed = raw.withColumn(
-        "msg",
-        F.from_json(
-            F.col(value_col), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-        ),
-    )
-    ok = (
-        F.col(value_col).isNotNull()
-        & F.col("msg").isNotNull()
-        & F.col(f"msg.{CORRUPT}").isNull()
-        & F.coalesce(valid, F.lit(False))
-    )
+    framed = F.concat(F.lit("["), F.col(value_col), F.lit("]"))
+    parsed = raw.withColumn("_objects", F.from_json(framed, ArrayType(message_schema)))
+    parsed = parsed.withColumn("msg", F.when(F.size("_objects") == 1, F.col("_objects")[0])).drop("_objects")
+    ok = F.col("msg").isNotNull() & F.coalesce(valid, F.lit(False))
     return parsed.withColumn("is_valid", ok)

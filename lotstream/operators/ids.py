@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_index(df: DataFrame, key: str, name: str = "idx", buckets: int | None = None) -> DataFrame:
+#: Buckets in which rows are numbered. Another count gives other numbers, so it is fixed here and
+#: doesn't follow any session setting.
+BUCKETS = 1024
+
+
+def dense_index(df: DataFrame, key: str, name: str = "idx", buckets: int = BUCKETS) -> DataFrame:
     """Number rows 0..n-1 by a unique, non-null ``key``, repeatably and without a global sort.
 
     Rows are spread over hash buckets of the key; each bucket is numbered on its own and
     shifted by the sizes of the buckets before it (a running sum over one row per bucket).
     Because the numbering depends only on the key values, a retried task reproduces it.
     """
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(n)))
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",

@@ -42,10 +42,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach, and the library keeps all
     of its intermediate tables, stream checkpoints and landing zones under it. Only when it is
-    unset (a local run) does the library create a folder of its own and register it.
+    unset on a local master does the library create a folder of its own and register it; a
+    cluster without the setting is an error, because executors don't share their own disks.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    alone = context.master == "local" or context.master.startswith("local[")
+    if not (folder or context.getCheckpointDir() or alone):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="lotstream-"))
     return (folder or context.getCheckpointDir()).rstrip("/")

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from lotstream.session import new_work_folder
+
 BATCH = "batch"
 BUCKET = "bucket"
 #: Batch id used for the start state that exists before the first micro-batch.
@@ -200,25 +202,24 @@ def land_in_waves(
     ``files_per_wave`` fixes their number. Arrival order is ``arrival`` when given, else the order
     Spark reads the table in. Wave bounds come from approximate quantiles, so only
     ``waves - 1`` numbers reach the driver.
+
+    The order in which Spark reads a table can differ from one read to the next, for example when
+    executors join. So one job gives every row its wave and stores it, and the waves land from
+    that stored copy: each row lands exactly once, whatever changes between waves.
     """
     order = F.col(arrival) if arrival else F.monotonically_increasing_id()
-    positioned = df.withColumn("_arrival", order)
     probs = [i / waves for i in range(1, waves)]
-    bounds = positioned.approxQuantile("_arrival", probs, 0.001) if probs else []
-    edges = [None, *bounds, None]
+    bounds = df.select(order.alias("_arrival")).approxQuantile("_arrival", probs, 0.001) if probs else []
+    wave_of = sum((F.coalesce(F.col("_arrival") >= bound, F.lit(False)).cast("int") for bound in bounds), F.lit(0))
+    staged = f"{new_work_folder(df.sparkSession, 'waves')}/rows"
+    df.withColumn("_arrival", order).withColumn("_wave", wave_of).write.partitionBy("_wave").parquet(staged)
+    rows = df.sparkSession.read.parquet(staged)
     for wave in range(waves):
-        lo, hi = edges[wave], edges[wave + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("_arrival") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("_arrival") < F.lit(hi))
-        chunk = positioned.where(cond)
+        chunk = rows.where(F.col("_wave") == wave)
         if files_per_wave:
             chunk = chunk.coalesce(files_per_wave)
         else:
             # Adaptive execution sizes the files by bytes; each file holds a stretch of arrivals.
             chunk = chunk.repartitionByRange("_arrival")
-        chunk = chunk.drop("_arrival")
-        chunk.write.mode("append").parquet(folder)
+        chunk.drop("_arrival", "_wave").write.mode("append").parquet(folder)
         yield wave

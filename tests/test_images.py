@@ -21,8 +21,9 @@ def test_matches_reference_sql(spark, oracle, request, job, sql, which):
 
 
 def test_bad_frames_become_dead_letters(spark):
-    # Frames made up for the test: a good change, a truncated frame, a non-JSON frame,
-    # an unknown op, a frame without seq and a tombstone.
+    # Frames made up for the test: a good change, a truncated frame, a non-JSON frame, an unknown
+    # op, a frame without seq, a tombstone, text after the object, two joined frames, an array and
+    # a good change with a field of another type.
     good = '{"op":"c","before":null,"after":{"ImageId":"A","OrderId":"o","Priority":1,"Url":"u"},"ts_ms":1,"seq":5}'
     frames = [
         (0, 1, "A", good),
@@ -31,14 +32,19 @@ def test_bad_frames_become_dead_letters(spark):
         (0, 4, "D", '{"op":"x","seq":7}'),
         (0, 5, "E", '{"op":"d","before":{"ImageId":"E"}}'),
         (0, 6, "A", None),
+        (0, 7, "A", good + " trailing"),
+        (0, 8, "A", good + good),
+        (0, 9, "A", f"[{good}]"),
+        (0, 10, "A", f"{good},{good}"),
+        (0, 11, "A", good.replace('"Priority":1', '"Priority":"high"')),
     ]
     topic = spark.createDataFrame(
         [(p, o, k, v, None) for p, o, k, v in frames],
         "msg_partition int, msg_offset bigint, msg_key string, msg_value string, msg_ts timestamp",
     )
     classified = images.classify_frames(topic)
-    assert [r.msg_offset for r in images.parsed_changes(classified).collect()] == [1]
-    assert sorted(r.msg_offset for r in images.dead_letters(classified).collect()) == [2, 3, 4, 5]
+    assert sorted(r.msg_offset for r in images.parsed_changes(classified).collect()) == [1, 11]
+    assert sorted(r.msg_offset for r in images.dead_letters(classified).collect()) == [2, 3, 4, 5, 7, 8, 9, 10]
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
