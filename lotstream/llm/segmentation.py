@@ -41,7 +41,7 @@ BYTE_WEIGHT = -14.0
 LONGEST = 16
 
 #: Bytes of text whose words share their lattices.
-BATCH = 4 << 20
+BATCH = 1 << 20
 
 _SPACE = 32
 _CODES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
