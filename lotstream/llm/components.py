@@ -74,9 +74,10 @@ def link_in_buckets(
     is missed. ``finer`` may hold costlier replacements of ``items`` and ``likely`` for this step; the first is a
     function from a stored table of ids.
     """
-    pivot = lambda turn: F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id"))["id"]
+    turned = F.lit(0x5555555555555555)  # gives the ids another order, and back
+    middle = F.min(F.col("id").bitwiseXOR(turned)).bitwiseXOR(turned)
     pivots = members.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.array_distinct(F.array(F.min("id"), pivot(1), pivot(2))).alias("pivots")
+        F.count("*").alias("n"), F.array_distinct(F.array(F.min("id"), middle, F.max("id"))).alias("pivots")
     )
     crowded = workspace.store(members.join(pivots.where("n > 1").drop("n"), "bucket"))
     ordered = [F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")]
