@@ -5,10 +5,11 @@ probability that Zipf's law gives its rank, which makes every way of cutting a t
 Training on several segmentations of a text instead of the single best one makes a language model robust.
 
 The segmentations of one text are drawn without replacement by the Gumbel top-k trick. A text is a sequence of
-decisions, each choosing the last piece of what is left of a word. The first segmentation follows its
-decisions with the highest perturbed value. All segmentations that leave a known one at a certain decision share
-one bound on their perturbed value, so an A-star search takes the best of these bounds, decides anew there and
-goes on freely. No segmentation can come twice.
+decisions, each choosing the last piece of what is left of a word. The first segmentation is drawn freely and
+has the highest perturbed value. All segmentations that leave a known one within a stretch of decisions share one
+bound on their perturbed value, which the best of them reaches. An A-star search takes the highest of these bounds,
+draws where that one leaves, decides anew there and goes on freely. What is left of the stretch gets lower bounds.
+No segmentation can come twice.
 
 Pieces never cross from one word into the next, so each distinct word has a lattice of its own, summed up once
 for all its occurrences in a batch. Random numbers depend on the row's key and the place in the text only.
@@ -19,6 +20,10 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
+from itertools import count
+from math import exp, expm1, inf, log, log1p
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +43,7 @@ SAMPLES = 2
 BYTE_WEIGHT = -14.0
 
 #: Longest pieces used, in bytes; a model has few longer ones, and each byte of length costs time.
-LONGEST = 16
+LONGEST = 16  # two bytes of bits
 
 #: Bytes of text whose words share their lattices.
 BATCH = 1 << 20
@@ -48,19 +53,6 @@ _CODES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def uniform(*keys) -> np.ndarray:
-    """Numbers between 0 and 1, exclusive, that depend on ``keys`` alone."""
-    state = np.zeros(1, np.uint64)
-    for key in keys:
-        state = mix((np.asarray(key).astype(np.uint64) ^ state) + _FACTOR)
-    state = state if any(map(np.ndim, keys)) else state[0]
-    return ((state >> np.uint64(12)).astype(np.float64) + 0.5) / 2**52
-
-
-def gumbel(*keys) -> np.ndarray:
-    return -np.log(-np.log(uniform(*keys)))
-
-
 @dataclass
 class Pieces:
     """The pieces of a model as bytes, with a space for its sign for spaces, and their weights."""
@@ -84,21 +76,26 @@ class Pieces:
         return cls(texts, weights, byte_ids)
 
     def __post_init__(self) -> None:
-        self.width = min(max(map(len, self.texts)), LONGEST)
-        plain = np.setdiff1d([i for i, text in enumerate(self.texts) if 0 < len(text) <= self.width], self.byte_ids)
-        self.factors = np.multiply.accumulate(np.full(self.width, _FACTOR))
+        plain = np.setdiff1d([i for i, text in enumerate(self.texts) if 0 < len(text) <= LONGEST], self.byte_ids)
+        self.factors = np.multiply.accumulate(np.full(LONGEST, _FACTOR))
         backwards = [np.frombuffer(self.texts[i][::-1], np.uint8) for i in plain]
         keys = np.array([(_CODES[text] * self.factors[: len(text)]).sum() for text in backwards], np.uint64)
+        keys *= _FACTOR
         order = np.argsort(keys)
-        self.keys, self.ids = keys[order], plain[order]
-        self.filter = np.zeros(2**20, bool)
-        self.filter[(self.keys * _FACTOR) >> np.uint64(44)] = True
+        self.keys, self.ids = np.append(keys[order], np.uint64(2**64 - 1)), np.append(plain[order], -1)
+        slots, first, sizes = np.unique(self.keys >> np.uint64(44), return_index=True, return_counts=True)
+        self.used, self.first, self.most = np.zeros(2**20, bool), np.zeros(2**20, np.int32), int(sizes.max())
+        self.used[slots], self.first[slots] = True, first
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``keys`` belong to pieces, and the ids of these pieces."""
-        rows = np.flatnonzero(self.filter[(keys * _FACTOR) >> np.uint64(44)])
-        at = np.minimum(np.searchsorted(self.keys, keys[rows]), len(self.keys) - 1)
-        hit = self.keys[at] == keys[rows]
+        keys = keys * _FACTOR
+        slots = (keys >> np.uint64(44)).view(np.int64)
+        rows = np.flatnonzero(self.used[slots])
+        keys, at = keys[rows], self.first[slots[rows]]
+        for _ in range(self.most - 1):
+            at += self.keys[at] < keys
+        hit = self.keys[at] == keys
         return rows[hit], self.ids[at[hit]]
 
 
@@ -107,28 +104,31 @@ class Lattices:
     """The lattices of distinct words.
 
     Words are ranked by falling length, and their n-th bytes lie side by side from ``first[n]`` on. For each byte,
-    ``pieces`` holds the piece of each length that ends there, or -1, and ``sums`` their summed probabilities.
+    ``pieces`` holds the piece of each length that ends there, or -1, ``sums`` their summed probabilities and
+    ``logs`` the logarithm of each one's.
     """
 
     first: np.ndarray
     pieces: np.ndarray
     sums: np.ndarray
+    logs: np.ndarray
 
     @classmethod
     def build(cls, vocabulary: Pieces, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Lattices:
         """Lattices of the words that begin at ``starts`` in ``data``; ``sizes`` fall."""
-        longest, width = int(sizes.max()), vocabulary.width
+        longest = int(sizes.max())
         counts = np.searchsorted(-sizes, -np.arange(longest + 1), "right")
         first = np.cumsum(np.append(0, counts[1:])) - np.append(0, counts[1:])
-        pieces = np.full((counts[1:].sum(), width), -1, np.int32)
-        sums = np.ones((len(pieces), width), np.float32)
+        pieces = np.full((counts[1:].sum(), LONGEST), -1, np.int32)
+        sums = np.ones((len(pieces), LONGEST), np.float32)
+        logs = np.full((len(pieces), LONGEST), -np.inf, np.float32)
         weights = np.append(vocabulary.weights, -np.inf).astype(np.float32)
         codes, totals = [None], [np.zeros(counts[1], np.float32)]
         for place in range(1, longest + 1):
             n, rows = counts[place], slice(first[place], first[place] + counts[place])
             bytes_here = data[starts[:n] + place - 1]
             codes.append(_CODES[bytes_here])
-            keys, reach, here = np.zeros(n, np.uint64), min(place, width), pieces[rows]
+            keys, reach, here = np.zeros(n, np.uint64), min(place, LONGEST), pieces[rows]
             for length in range(1, reach + 1):
                 keys += codes[place - length + 1][:n] * vocabulary.factors[length - 1]
                 found, ids = vocabulary.find(keys)
@@ -141,125 +141,132 @@ class Lattices:
             summed = np.cumsum(np.exp(ways - most), axis=0)
             totals.append(most + np.log(summed[-1]))
             sums[rows, :reach] = (summed / summed[-1]).T
-            if place >= width:  # no later piece reaches back so far
-                codes[place - width + 1] = totals[place - width] = None
-        return cls(first, pieces, sums)
+            logs[rows, :reach] = (ways - totals[-1]).T
+            if place >= LONGEST:  # no later piece reaches back so far
+                codes[place - LONGEST + 1] = totals[place - LONGEST] = None
+        return cls(first, pieces, sums, np.minimum(logs, 0, out=logs))
 
 
 @dataclass
 class Draw:
-    """Decisions for all words of a batch: the byte at which a piece ends, its length and log probability."""
+    """Decisions for all words of a batch, backwards within each word, as places in the flat tables of the lattices.
+
+    ``pieces`` has their pieces in the order of the text. Those of a word begin at ``first``, and ``costs`` sums the
+    negative log probabilities of all decisions before.
+    """
 
     first: np.ndarray
-    at: np.ndarray
-    length: np.ndarray
-    weight: np.ndarray
+    choices: np.ndarray
     word: np.ndarray
+    pieces: np.ndarray
+    costs: np.ndarray
 
 
 def draw(lattices: Lattices, ranks: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> Draw:
     """Segments each word, given by its rank in ``lattices``, from its end by the pieces' probabilities."""
-    steps, active, ranks_left, left, turn = [], np.arange(len(ranks)), ranks, sizes, 0
+    steps, active, left = [], np.arange(len(ranks)), sizes
     while len(active):
-        at = lattices.first[left] + ranks_left
-        sums = lattices.sums[at]
-        chosen = (sums < uniform(turn, keys[active])[:, None].astype(np.float32)).sum(axis=1)
-        below = np.where(chosen > 0, sums[np.arange(len(at)), chosen - 1], 0)
-        steps.append((active, at, chosen + 1, np.log(np.maximum(sums[np.arange(len(at)), chosen] - below, 1e-30))))
-        left = left - chosen - 1
-        more = left > 0
-        active, ranks_left, left, turn = active[more], ranks_left[more], left[more], turn + 1
-    counts = np.zeros(len(ranks) + 1, np.int64)
-    for active, *_ in steps:
-        counts[active + 1] += 1
-    first = np.cumsum(counts)
-    out = Draw(first, np.empty(first[-1], np.int64), np.empty(first[-1], np.int64), np.empty(first[-1]), np.repeat(np.arange(len(ranks)), counts[1:]))
-    for turn, (active, at, length, weight) in enumerate(steps):
-        where = first[active] + turn
-        out.at[where], out.length[where], out.weight[where] = at, length, weight
-    return out
+        at = lattices.first[left] + ranks
+        keys = keys * _FACTOR
+        level = ((keys >> np.uint64(41)).astype(np.float32) + np.float32(0.5)) / np.float32(2**23)
+        below = np.packbits(lattices.sums[at] < level[:, None], axis=1).view(np.uint16)[:, 0]
+        shorter = np.bitwise_count(below).astype(np.int64)
+        steps.append((active, at * LONGEST + shorter))
+        left = left - shorter - 1
+        more = np.flatnonzero(left)
+        active, ranks, left, keys = active[more], ranks[more], left[more], keys[more]
+    counts = np.zeros(len(sizes), np.int64)
+    for active, _ in steps:
+        counts[active] += 1
+    first = np.append(0, np.cumsum(counts))
+    choices = np.empty(first[-1], np.int64)
+    for turn, (active, chosen) in enumerate(steps):
+        choices[first[active] + turn] = chosen
+    costs = np.append(0, np.cumsum(-lattices.logs.ravel()[choices].astype(np.float64)))
+    forwards = np.repeat(first[:-1] + first[1:] - 1, counts) - np.arange(first[-1])
+    pieces = lattices.pieces.ravel()[choices[forwards]]
+    return Draw(first, choices, np.repeat(np.arange(len(sizes)), counts), pieces, costs)
 
 
 @dataclass
-class Branch:
-    """A known segmentation, and the bounds of those that leave it at one of its decisions."""
+class Segmentation:
+    """One segmentation of a text: its decisions and their words, pieces, and summed costs before each decision."""
 
-    at: np.ndarray
-    length: np.ndarray
-    weight: np.ndarray
+    choices: np.ndarray
     word: np.ndarray
-    bounds: np.ndarray
-    excluded: dict[int, list[int]]
-
-
-def _truncated(values: np.ndarray, most: float) -> np.ndarray:
-    """Perturbed values as they are distributed below ``most``."""
-    return -np.logaddexp(-most, -values)
-
-
-def _leaving(weight: np.ndarray, most: float, *keys) -> np.ndarray:
-    """The best perturbed value among segmentations that agree up to each decision and then choose otherwise.
-
-    Agreeing up to a late decision is less likely than a rounding error, and such decisions get no value.
-    """
-    before = np.cumsum(weight) - weight
-    early = slice(0, int(np.searchsorted(-before, 25.0)))
-    out = np.full(len(weight), -np.inf)
-    with np.errstate(divide="ignore"):
-        mass = before[early] + np.log(np.maximum(-np.expm1(weight[early]), 0))
-    out[early] = _truncated(mass + gumbel(*keys, np.arange(len(mass))), most)
-    return out
-
-
-def distinct_segmentations(lattices: Lattices, draws: list[Draw], words: slice, key: np.uint64) -> tuple[list[Branch], np.ndarray, float]:
-    """The segmentations of one text with the highest perturbed values, the values, and the next lower one."""
-    def free(number: int, from_word: int) -> list[np.ndarray]:
-        part = draws[number]
-        some = slice(part.first[from_word], part.first[words.stop])
-        return [part.at[some], part.length[some], part.weight[some], part.word[some]]
-
-    value = float(gumbel(key, 1))
-    chosen = free(0, words.start)
-    known = Branch(*chosen, _leaving(chosen[2], value, key, 2), {})
-    found, values, frontier = [known], [value], [known]
-    while True:
-        branch = max(frontier, key=lambda b: b.bounds.max(initial=-np.inf))
-        value = float(branch.bounds.max(initial=-np.inf))
-        if len(found) == len(draws) or value == -np.inf:
-            return found, np.array(values), value
-        number, turn = len(found), int(branch.bounds.argmax())
-        word, at = branch.word[turn], branch.at[turn]
-        shares = np.diff(lattices.sums[at].astype(np.float64), prepend=0)
-        excluded = branch.excluded.get(turn, []) + [branch.length[turn]]
-        rest = shares.copy()
-        rest[np.array(excluded) - 1] = 0
-        length = int(np.searchsorted(np.cumsum(rest), uniform(key, 3, number) * rest.sum())) + 1
-        ends, lengths, weights = [at], [length], [np.log(rest[length - 1])]
-        left = int(branch.length[turn:][branch.word[turn:] == word].sum())
-        rank, left = at - lattices.first[left], left - length
-        while left > 0:
-            at = lattices.first[left] + rank
-            shares_here = lattices.sums[at]
-            step = int((shares_here < np.float32(uniform(key, 4, number, left))).sum()) + 1
-            ends.append(at)
-            lengths.append(step)
-            weights.append(np.log(max(float(shares_here[step - 1] - (shares_here[step - 2] if step > 1 else 0)), 1e-30)))
-            left -= step
-        later = free(number, int(word) + 1)
-        parts = [(branch.at, ends), (branch.length, lengths), (branch.weight, weights), (branch.word, [word] * len(ends))]
-        joined = [np.concatenate([old[:turn], new, after]) for (old, new), after in zip(parts, later)]
-        bounds = _leaving(joined[2], value, key, 5, number)
-        bounds[: turn + 1] = -np.inf
-        new = Branch(*joined, bounds, {})
-        branch.bounds[turn] = -np.inf
-        rest[length - 1] = 0
-        again = np.full(len(branch.bounds), -np.inf)
-        with np.errstate(divide="ignore"):
-            mass = branch.weight[:turn].sum() + np.log(max(rest.sum(), 0))
-        again[turn] = _truncated(mass + gumbel(key, 6, number), value)
-        frontier += [new, Branch(branch.at, branch.length, branch.weight, branch.word, again, {turn: [*excluded, length]})]
-        found.append(new)
-        values.append(value)
+    pieces: np.ndarray
+    costs: np.ndarray
+
+    @property
+    def weight(self) -> float:
+        return float(self.costs[0] - self.costs[-1])
+
+
+def distinct_segmentations(lattices: Lattices, draws: list[Draw], words: range, key: int) -> tuple[list[Segmentation], float]:
+    """The segmentations of one text with the highest perturbed values, in this order, and the next lower value."""
+    random, number = Random(key), count()
+    bounds: list[tuple] = []
+
+    def add(weight: float, most: float, *what) -> None:
+        """Adds a set of segmentations by its best perturbed value, distributed as below ``most``."""
+        value = weight - log(-log(random.random() or 0.5))
+        low, high = min(value, most), max(value, most)
+        heappush(bounds, (log1p(exp(low - high)) - low, next(number), *what))
+
+    def add_leaving(known: Segmentation, start: int, stop: int, most: float) -> None:
+        """Adds all that agree with ``known`` up to one of these decisions and choose otherwise there."""
+        cost = float(known.costs[stop] - known.costs[start])
+        if cost > 0:
+            add(float(known.costs[0] - known.costs[start]) + log(-expm1(-cost)), most, known, start, stop, [])
+
+    def free(since: int) -> Segmentation:
+        one = draws[len(found)]
+        start, stop = one.first[since], one.first[words.stop]
+        return Segmentation(one.choices[start:stop], one.word[start:stop], one.pieces[start:stop], one.costs[start : stop + 1])
+
+    found: list[Segmentation] = []
+    found.append(free(words.start))
+    add_leaving(found[0], 0, len(found[0].choices), -log(-log(random.random() or 0.5)))
+    while bounds and len(found) < len(draws):
+        value, _, known, start, stop, excluded = heappop(bounds)
+        turn = start
+        if not excluded:  # the decision at which the best one leaves
+            cost = -log1p(random.random() * expm1(float(known.costs[start] - known.costs[stop])))
+            turn += int(known.costs[start + 1 : stop].searchsorted(known.costs[start] + cost))
+            add_leaving(known, start, turn, -value)
+            add_leaving(known, turn + 1, stop, -value)
+            excluded = [int(known.choices[turn]) % LONGEST]
+        at, word = int(known.choices[turn]) // LONGEST, int(known.word[turn])
+        shares = enumerate(np.exp(lattices.logs[at].astype(np.float64)).tolist())
+        others = {shorter: share for shorter, share in shares if share > 0 and shorter not in excluded}
+        if not others:  # they are less likely than a rounding error
+            continue
+        shorter = random.choices(list(others), list(others.values()))[0]
+        del others[shorter]
+        if others:
+            before = float(known.costs[0] - known.costs[turn])
+            add(before + log(sum(others.values())), -value, known, turn, turn + 1, [*excluded, shorter])
+
+        place = int(lattices.first.searchsorted(at, "right")) - 1
+        rank, left, anew = at - int(lattices.first[place]), place - shorter - 1, [at * LONGEST + shorter]
+        while left:
+            at = int(lattices.first[left]) + rank
+            shorter = int(lattices.sums[at].searchsorted(np.float32(random.random())))
+            anew.append(at * LONGEST + shorter)
+            left -= shorter + 1
+        begin, later = int(known.word.searchsorted(word)), free(word + 1)
+        whole = np.append(known.choices[begin:turn], anew)
+        costs = known.costs[turn] - np.cumsum(lattices.logs.ravel()[anew], dtype=np.float64)
+        found.append(
+            Segmentation(
+                np.concatenate([known.choices[:turn], anew, later.choices]),
+                np.concatenate([known.word[:turn], [word] * len(anew), later.word]),
+                np.concatenate([known.pieces[:begin], lattices.pieces.ravel()[whole[::-1]], later.pieces]),
+                np.concatenate([known.costs[: turn + 1], costs, later.costs[1:] + (costs[-1] - later.costs[0])]),
+            )
+        )
+        add_leaving(found[-1], turn + 1, len(found[-1].choices), -value)
+    return found, -bounds[0][0] if bounds else -inf
 
 
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -293,15 +300,12 @@ def encode_texts(vocabulary: Pieces, texts: Texts, keys: np.ndarray, samples: in
     within = np.arange(len(starts)) - first[row]
     word_keys = mix(keys[row] + mix(within.astype(np.uint64)))
     draws = [draw(lattices, ranks, sizes, mix(word_keys + np.uint64(number))) for number in range(samples)]
-    for text in np.flatnonzero(np.diff(first)):
-        words = slice(first[text], first[text + 1])
-        found, values, next_value = distinct_segmentations(lattices, draws, words, keys[text])
-        for sample, branch in enumerate(found):
-            ids = lattices.pieces[branch.at, branch.length - 1][::-1]
-            order = np.argsort(branch.word[::-1], kind="stable")  # decisions run backwards within each word
-            weight = branch.weight.sum()
-            inclusion = np.log(-np.expm1(-np.exp(min(weight - next_value, 700)))) if weight - next_value > -30 else weight - next_value
-            yield text, sample, ids[order], weight, min(inclusion, 0.0)
+    for text in np.flatnonzero(np.diff(first)).tolist():
+        found, next_value = distinct_segmentations(lattices, draws, range(first[text], first[text + 1]), int(keys[text]))
+        for sample, one in enumerate(found):
+            ahead = one.weight - next_value
+            inclusion = log(-expm1(-exp(min(ahead, 700)))) if ahead > -30 else ahead
+            yield text, sample, one.pieces, one.weight, min(inclusion, 0.0)
 
 
 def decode_pieces(vocabulary: Pieces, ids: np.ndarray) -> str:

@@ -80,6 +80,18 @@ def test_first_segmentation_follows_its_probability(spark):
         assert abs(n / 4000 - chance[pieces]) < 0.03
 
 
+def test_inclusion_weights_samples_without_bias(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("the thesis").alias("text"))
+    rows = sample_segmentations(docs, model_file(), samples=3).collect()
+    chance = {tuple(row["pieces"]): math.exp(row["log_probability"]) for row in rows}
+    estimates = Counter()
+    for row in rows:
+        estimates[tuple(row["pieces"])] += math.exp(row["log_probability"] - row["log_inclusion"]) / 4000
+    assert abs(sum(estimates.values()) - 1) < 0.05
+    for pieces in sorted(chance, key=chance.get)[-4:]:
+        assert abs(estimates[pieces] - chance[pieces]) < 0.05
+
+
 def test_pipeline_keeps_whole_documents(spark, sf_small):
     documents = spark.read.parquet(f"{sf_small}/documents.parquet")
     kept = corpus_pipeline.run(spark, sf_small)
