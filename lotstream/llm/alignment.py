@@ -10,6 +10,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from lotstream.llm.words import mix
+
 #: Cells of one row over all pairs of a batch.
 CELLS = 1 << 20
 
@@ -50,8 +52,28 @@ def local_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndar
     return best / np.maximum(2 * np.array([len(x) for x in items]), 1)
 
 
-def edit_similarity(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """1 less the number of changed, missing or additional words over the length of the longer side."""
+def _shared_words(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many words of each left side occur in the right side."""
+    sizes = [np.array([len(x) for x in side], np.int64) for side in (left, right)]
+    pair = [np.repeat(np.arange(len(n), dtype=np.uint64), n) for n in sizes]
+    words = [np.concatenate([*side, np.empty(0, np.uint64)]) + mix(of + np.uint64(1)) for side, of in zip((left, right), pair)]
+    return np.bincount(pair[0][np.isin(*words)].astype(np.int64), minlength=len(left))
+
+
+def edit_similarity(left: list[np.ndarray], right: list[np.ndarray], least: float = 0.0) -> np.ndarray:
+    """1 less the number of changed, missing or additional words over the length of the longer side.
+
+    Pairs that share too few words to reach ``least`` get 0 without an alignment.
+    """
+    longer = np.maximum([len(x) for x in left], [len(x) for x in right])
+    shared = np.minimum(_shared_words(left, right), _shared_words(right, left))
+    hopeful = np.flatnonzero(shared >= longer * least - 1e-6)
+    out = np.zeros(len(left))
+    out[hopeful] = _edit_similarity([left[i] for i in hopeful], [right[i] for i in hopeful])
+    return out
+
+
+def _edit_similarity(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     distance = np.zeros(len(left))
     size = lambda side, chosen: np.array([len(side[i]) for i in chosen])
     for chosen, a, b in _batches(left, right):

@@ -53,8 +53,18 @@ def _connect_smaller(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
 
 
+def sharing_buckets(members: DataFrame, workspace: Workspace) -> DataFrame:
+    """The rows of ``members`` (``id``, ``bucket``) whose bucket has others too, with up to three ``pivots`` of the bucket."""
+    turned = F.lit(0x5555555555555555)  # gives the ids another order, and back
+    middle = F.min(F.col("id").bitwiseXOR(turned)).bitwiseXOR(turned)
+    pivots = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.array_distinct(F.array(F.min("id"), middle, F.max("id"))).alias("pivots")
+    )
+    return workspace.store(members.join(pivots.where("n > 1").drop("n"), "bucket"))
+
+
 def link_in_buckets(
-    members: DataFrame,
+    crowded: DataFrame,
     items: DataFrame,
     likely: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
     confirm: Callable[[DataFrame], DataFrame],
@@ -63,7 +73,7 @@ def link_in_buckets(
 ) -> DataFrame:
     """Connected components of the items that are linked and share a bucket.
 
-    ``members`` (``id``, ``bucket``) says which items are candidates for each other, ``items`` (``id``
+    ``crowded``, from ``sharing_buckets``, says which items are candidates for each other, ``items`` (``id``
     and any other columns) what ``likely`` needs to rule pairs out cheaply: it is given two functions from a
     column's name to that column of either item. ``confirm`` returns those of the pairs (``a`` < ``b``) that are
     truly linked. Returns ``id`` and ``component_id`` as ``connected_components`` does.
@@ -74,12 +84,6 @@ def link_in_buckets(
     is missed. ``finer`` may hold costlier replacements of ``items`` and ``likely`` for this step; the first is a
     function from a stored table of ids.
     """
-    turned = F.lit(0x5555555555555555)  # gives the ids another order, and back
-    middle = F.min(F.col("id").bitwiseXOR(turned)).bitwiseXOR(turned)
-    pivots = members.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.array_distinct(F.array(F.min("id"), middle, F.max("id"))).alias("pivots")
-    )
-    crowded = workspace.store(members.join(pivots.where("n > 1").drop("n"), "bucket"))
     ordered = [F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")]
     starred = crowded.select("id", F.explode("pivots").alias("pivot")).where("id <> pivot").select(ordered).distinct()
     of = lambda side: lambda name: F.col(f"{side}.{name}")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotstream.llm.components import link_in_buckets
+from lotstream.llm.components import link_in_buckets, sharing_buckets
 from lotstream.llm.tables import Workspace, read_table, sent_if_small
 from lotstream.llm.words import mix, run_hashes, texts_of, word_bounds, word_hashes
 
@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return signatures(chosen, MANY_MINIMA).select(F.col("doc_id").alias("id"), *columns)
 
     components = link_in_buckets(
-        classes.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket")),
+        sharing_buckets(classes.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket")), workspace),
         classes.select(F.col("doc_id").alias("id"), "n_shingles", *packed_columns(MINIMA)),
         _likely(MINIMA),
         lambda pairs: _confirmed(pairs, docs, workspace),
