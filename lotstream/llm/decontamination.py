@@ -1,11 +1,10 @@
 """Documents that contain benchmark items, also in edited copies.
 
 The benchmark is a stated query set, small beside the corpus. It is taken in blocks of bounded size, and
-each block is held against every document in two passes. The first counts how often each run of three
-words of the items occurs in the corpus. The rarer half of each item's runs are its seeds: runs of everyday
-words would lead to every document. The second pass looks up seeds and aligns the item with the passage
-around each hit by Smith-Waterman, so exchanged, missing and additional words cost little. Documents are
-not shuffled in either pass.
+each block is held against every document. Every run of three words that an item and a document share leads to
+an alignment of the item with the passage around it by Smith-Waterman, so exchanged, missing and additional
+words cost little. Everyday runs are looked up too: an edited copy may have kept no others. Documents are not
+shuffled.
 """
 
 from __future__ import annotations
@@ -32,6 +31,9 @@ LEAST_SCORE = 0.5
 #: Characters of benchmark text in one block.
 BLOCK = 8_000_000
 
+#: Places in items looked at together, so that everyday runs in many items don't fill the memory.
+PLACES = 1 << 20
+
 _FILTER_BITS = np.uint64(2**20 - 1)
 
 
@@ -50,14 +52,8 @@ class Index:
         self.first = np.append(first, len(flat))
         self.item = np.repeat(np.arange(len(runs)), [len(r) for r in runs])[order]
         self.place = np.concatenate([np.arange(len(r)) for r in runs] or [np.empty(0, int)])[order]
-        return self.use(np.ones(len(flat), bool))
-
-    def use(self, seeds: np.ndarray) -> Index:
-        """Looks up only runs with a place marked in ``seeds``."""
-        self.seeds = seeds
-        used = np.maximum.reduceat(seeds, self.first[:-1]) if len(self.runs) else np.empty(0, bool)
         self.filter = np.zeros(int(_FILTER_BITS) + 1, bool)
-        self.filter[self.runs[used] & _FILTER_BITS] = True
+        self.filter[self.runs & _FILTER_BITS] = True
         return self
 
     def hits(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,41 +85,29 @@ def _blocks(benchmark: DataFrame) -> Iterator[Index]:
         yield index.build()
 
 
-def _rare_seeds(index: Index, docs: DataFrame) -> np.ndarray:
-    """Marks those places of each item whose run is no more frequent in ``docs`` than the item's median run."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(index.runs), np.int64)
-        for batch in batches:
-            for texts in texts_of(batch.column("text")):
-                total += np.bincount(index.hits(run_hashes(_words(texts)[0], SEED))[1], minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["run", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    frequency = np.zeros(len(index.runs))
-    for row in counted.collect():  # at most one row per run of the block
-        frequency[row["run"]] = row["n"]
-    frequency = np.repeat(frequency, np.diff(index.first))
-    seeds = np.zeros(len(frequency), bool)
-    order = np.argsort(index.item, kind="stable")
-    for places in np.split(order, np.flatnonzero(np.diff(index.item[order])) + 1):
-        seeds[places] = frequency[places] <= np.median(frequency[places])
-    return seeds
-
-
-def _passages(index: Index, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Text, item and surrounding words of each place to align: one for seeds that suggest the same place."""
-    sizes = np.array([len(w) for w in index.words])
+def _passages(index: Index, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Text, item and surrounding words of each place to align: one for runs that suggest the same place."""
     found = [index.hits(run_hashes(words, SEED))]
-    if (sizes < SEED).any():  # items of one or two words are looked up as they are
+    if any(len(w) < SEED for w in index.words):  # items of one or two words are looked up as they are
         found += [index.hits(run_hashes(words, size)) for size in range(1, SEED)]
     at, number = (np.concatenate(x) for x in zip(*found))
+    row = np.searchsorted(first, at, "right") - 1
+    order = np.argsort(row, kind="stable")
+    at, number, row = at[order], number[order], row[order]
+    before = np.cumsum(index.first[number + 1] - index.first[number])
+    part = before[np.searchsorted(row, row)] // PLACES if len(row) else row  # a text is never split
+    for hits in np.split(np.arange(len(row)), np.flatnonzero(np.diff(part)) + 1):
+        if len(hits):
+            yield _around(index, words, first, at[hits], number[hits])
+
+
+def _around(
+    index: Index, words: np.ndarray, first: np.ndarray, at: np.ndarray, number: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    sizes = np.array([len(w) for w in index.words])
     n = index.first[number + 1] - index.first[number]
     place = np.repeat(index.first[number] - np.cumsum(n) + n, n) + np.arange(n.sum())
-    at, place = np.repeat(at, n)[index.seeds[place]], place[index.seeds[place]]
-    if not len(at):
-        return at, at, []
+    at = np.repeat(at, n)
     item, row = index.item[place], np.searchsorted(first, at, "right") - 1
     start = at - index.place[place]
     order = np.lexsort((start, item, row))
@@ -154,19 +138,18 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
     def search(index: Index) -> DataFrame:
-        index = index.use(_rare_seeds(index, docs))
         ids = np.array(index.ids)
 
         def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for texts in texts_of(batch.column("text")):
-                    row, item, passages = _passages(index, *_words(texts))
-                    scores = local_scores([index.words[i] for i in item], passages)
-                    good = scores >= LEAST_SCORE
-                    doc_ids = batch.column("doc_id").take(pa.array(row[good] + texts.first_row))
-                    yield pa.RecordBatch.from_arrays(
-                        [doc_ids, pa.array(ids[item[good]]), pa.array(scores[good])], ["doc_id", "item_id", "score"]
-                    )
+                    for row, item, passages in _passages(index, *_words(texts)):
+                        scores = local_scores([index.words[i] for i in item], passages)
+                        good = scores >= LEAST_SCORE
+                        doc_ids = batch.column("doc_id").take(pa.array(row[good] + texts.first_row))
+                        yield pa.RecordBatch.from_arrays(
+                            [doc_ids, pa.array(ids[item[good]]), pa.array(scores[good])], ["doc_id", "item_id", "score"]
+                        )
 
         return workspace.store(docs.mapInArrow(align, schema).groupBy("doc_id", "item_id").agg(F.max("score").alias("score")))
 

@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -57,6 +58,18 @@ def test_benchmark_copies(spark):
     assert find_benchmark_copies(documents.limit(0), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("every", [4, 5])
+def test_benchmark_copies_with_few_words_in_a_row(spark, every):
+    rng = np.random.default_rng(every)
+    words = [str(word) for word in rng.integers(10**6, 10**7, 38)]
+    edited = ["changed" if i % every == every - 1 else word for i, word in enumerate(words)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(edited)), (2, " ".join(words)), (3, "changed " * 40)], "doc_id long, text string")
+    found = {row["doc_id"]: row["score"] for row in find_benchmark_copies(docs, benchmark).collect()}
+    assert set(found) == {1, 2}
+    assert 0.5 < found[1] < found[2] == 1
+
+
 def test_segmentations_decode_and_differ(spark):
     texts = ["the cat sat", "", None, "  two  spaces\n\nñandú ▁ 日本語", "x" * 300, "a"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
