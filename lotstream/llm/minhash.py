@@ -2,9 +2,10 @@
 
 A document is the set of its runs of ``SHINGLE`` words. Of each of 256 hash functions a document keeps
 the least value over its set. Groups of four minima are the keys of 28 bands: two documents of
-similarity 0.75 share at least one band with a probability above 0.9999. Of each minimum only the lowest
-bit is stored; the share of equal ones, corrected for chance, estimates the similarity of a candidate
-pair before the full sets confirm it.
+similarity 0.75 share at least one band with a probability above 0.9999. Of each minimum only one bit of
+its hash is stored; the share of equal ones, corrected for chance, estimates the similarity of a candidate
+pair before the full sets confirm it. The minimum's own lowest bit would not do: the hash functions
+multiply by odd numbers, so it says the same of a run under all of them.
 
 Skew: equal sets are one class and are compared once, and ``link_in_buckets`` keeps groups of near copies
 from being compared pair by pair.
@@ -42,8 +43,8 @@ _SHIFTS = _random.integers(0, 2**32, MANY_MINIMA, dtype=np.uint32)
 
 
 def packed_columns(minima: int) -> list[str]:
-    """Names of the columns that hold the lowest bits of the minima, 64 in each."""
-    return [f"low_{part}" for part in range(minima // 64)]
+    """Names of the columns that hold a bit of each minimum, 64 in each."""
+    return [f"packed_{part}" for part in range(minima // 64)]
 
 
 def shingle_sets(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -74,23 +75,27 @@ def _signatures(runs: np.ndarray, bounds: np.ndarray, n_minima: int) -> list[pa.
     some = np.flatnonzero(sizes)
     at = bounds[:-1][some]
     total_a, total_b = np.zeros((2, len(sizes)), np.uint64)
-    minima = np.zeros((len(sizes), n_minima), np.uint32)
+    minima = np.zeros((len(sizes), BANDS * ROWS), np.uint32)
+    bits = np.zeros((len(sizes), n_minima), bool)
     if len(some):
         total_a[some] = np.add.reduceat(runs, at)
         total_b[some] = np.add.reduceat(mix(runs), at)
         short = (runs >> np.uint64(32)).astype(np.uint32)
         for k in range(n_minima):
-            minima[some, k] = np.minimum.reduceat(short * _FACTORS[k] + _SHIFTS[k], at)
+            least = np.minimum.reduceat(short * _FACTORS[k] + _SHIFTS[k], at)
+            bits[some, k] = mix(least.astype(np.uint64)) & np.uint64(1)
+            if k < BANDS * ROWS:
+                minima[some, k] = least
     bands = np.zeros((len(sizes), BANDS), np.uint64)
     for row in range(ROWS):
-        bands = mix(bands + minima[:, row : BANDS * ROWS : ROWS] + np.arange(BANDS, dtype=np.uint64) * np.uint64(row == 0))
-    packed = np.packbits((minima & np.uint32(1)).astype(bool), axis=1).view(np.uint64)
+        bands = mix(bands + minima[:, row::ROWS] + np.arange(BANDS, dtype=np.uint64) * np.uint64(row == 0))
+    packed = np.packbits(bits, axis=1).view(np.uint64)
     longs = lambda columns: [pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns]
     return [pa.array(sizes), *longs((total_a, total_b)), _lists(bands), *longs(packed.T)]
 
 
 def signatures(docs: DataFrame, minima: int = MINIMA) -> DataFrame:
-    """``doc_id``, the size and two hashes of the set of runs, its bands and the lowest bits of its minima."""
+    """``doc_id``, the size and two hashes of the set of runs, its bands and a bit of each of its minima."""
     names = ["doc_id", "n_shingles", "set_a", "set_b", "bands", *packed_columns(minima)]
     schema = ", ".join(f"{name} {'array<long>' if name == 'bands' else 'long'}" for name in names)
 
@@ -121,7 +126,7 @@ def full_sets(docs: DataFrame) -> DataFrame:
 def estimated_similarity(a: Callable[[str], Column], b: Callable[[str], Column], minima: int = MINIMA) -> Column:
     """The similarity that the packed columns of two documents suggest, from the number of equal minima.
 
-    Two different minima still have equal lowest bits every other time, which is taken off.
+    Two different minima still have equal bits every other time, which is taken off.
     """
     differing = sum((F.bit_count(a(name).bitwiseXOR(b(name))) for name in packed_columns(minima)), F.lit(0))
     return 1 - 2 * differing / minima

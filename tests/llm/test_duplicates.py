@@ -9,7 +9,7 @@ import pytest
 
 from lotstream.llm.embeddings import similar_vectors
 from lotstream.llm.lines import dedup_lines
-from lotstream.llm.minhash import near_duplicates
+from lotstream.llm.minhash import DEVIATIONS, MANY_MINIMA, MINIMA, _signatures, near_duplicates
 from lotstream.llm.substrings import LENGTH, repeated_spans
 
 DOCS = "doc_id long, text string, runs int"
@@ -41,7 +41,20 @@ def smallest_reachable(n: int, linked) -> list[int]:
     return group
 
 
-def test_near_duplicates(spark, texts):
+@pytest.fixture(scope="module")
+def short_texts() -> list[str]:
+    """Texts of 5 to 20 words, each with copies that lack the last words."""
+    rng = np.random.default_rng(4)
+    out = []
+    for size in [8] * 60 + [*range(5, 21)] * 4:
+        words = [f"w{i}" for i in rng.integers(0, 10**6, size)]
+        out += [" ".join(words[: size - less]) for less in range(min(4, size - 4))]
+    return out
+
+
+@pytest.mark.parametrize("kind", ["texts", "short_texts"])
+def test_near_duplicates(spark, kind, request):
+    texts = request.getfixturevalue(kind)
     sets = []
     for text in texts:
         words = (text or "").lower().split()
@@ -56,6 +69,19 @@ def test_near_duplicates(spark, texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_estimate_of_few_runs():
+    """Sets that share 3 of 4 runs: estimates lie around 0.75 and within the margin for more minima too."""
+    runs = np.random.default_rng(5).integers(0, 2**63, (500, 4), dtype=np.uint64)
+    for minima in (MINIMA, MANY_MINIMA):
+        packed = []
+        for size in (4, 3):
+            columns = _signatures(runs[:, :size].ravel(), np.arange(501) * size, minima)[4:]
+            packed.append(np.stack([column.to_numpy() for column in columns]))
+        estimates = 1 - 2 * np.bitwise_count((packed[0] ^ packed[1]).view(np.uint64)).sum(axis=0) / minima
+        assert abs(estimates.mean() - 0.75) < 0.01
+        assert (estimates >= 0.75 - DEVIATIONS * ((1 - 0.75**2) / minima) ** 0.5).mean() > 0.99
+
+
 def test_null_ids_are_kept(spark):
     rows = near_duplicates(spark.createDataFrame([(None, "a b c", 0), (5, "a b c", 0)], DOCS)).collect()
     assert {(row["doc_id"], row["component_id"], row["kept"]) for row in rows} == {(None, None, True), (5, 5, True)}
