@@ -125,6 +125,24 @@ def test_line_dedup(spark):
     assert dedup_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_lines_with_changed_words(spark):
+    """All lines with as many changed, missing or additional words as allowed are found, and none with more."""
+    rng = np.random.default_rng(6)
+    docs, expected = [], {}
+    for size in [*range(7, 47)] * 5:
+        for more in (0, 2):
+            line = [f"w{'abcdefghij'[i % 10]}{chr(97 + i // 10)}" for i in rng.integers(0, 200, size)]
+            changed = list(line)
+            for at in rng.choice(size, int(0.15 * size + 1e-6) + more, replace=False):
+                changed[at] = "new" + "abcdefghij"[at % 10]
+            if not more and size % 2:
+                changed.pop(next(i for i, word in enumerate(changed) if word.startswith("new")))
+            docs += [(len(docs), " ".join(line), 0), (len(docs) + 1, " ".join(changed), 0)]
+            expected |= {len(docs) - 2: 0, len(docs) - 1: int(not more)}
+    found = dedup_lines(spark.createDataFrame(docs, DOCS)).collect()
+    assert {row["doc_id"]: row["n_removed"] for row in found} == expected
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
