@@ -119,12 +119,18 @@ def test_line_dedup(spark):
     found = {row["doc_id"]: row for row in dedup_lines(spark.createDataFrame(docs, DOCS)).collect()}
     assert found[None]["text"] == line.format("again")
     assert found[1]["text"] == "first line of this text\nshort one"
-    assert (found[2]["text"], found[2]["n_removed"]) == ("short one\nLine 17 of 20 of this text", 1)
+    assert (found[2]["text"], found[2]["n_removed"]) == ("Line 17 of 20 of this text", 2)
     assert found[3]["text"] == "something else stays as it is\n"
     assert (found[4]["text"], found[5]["text"], found[5]["n_removed"]) == (None, "", 0)
     assert dedup_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_short_lines(spark):
+    docs = [(1, "Home\n\n---\n隐私政策\nread more", 0), (2, "home\n\n---\n隐私政策\nread less", 0)]
+    found = {row["doc_id"]: row["text"] for row in dedup_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert found == {1: docs[0][1], 2: "\n---\nread less"}
+
+
 def test_lines_with_changed_words(spark):
     """All lines with as many changed, missing or additional words as allowed are found, and none with more."""
     rng = np.random.default_rng(6)
