@@ -8,7 +8,7 @@ result against the ads the earlier batches left. The diff drives every output:
 
 - keyed ad upserts with tombstones for ads that left the result;
 - search index actions: index active ads, delete the rest (a sold ad leaves the index);
-- the archive: every new version of every ad, appended;
+- the archive: every ad that changed, as the batch leaves it, appended;
 - the graph: nodes and edges not yet present, so replays and repeats add nothing.
 
 A change to a listing touches one listing; a change to a seller or a catalog row can touch many,

@@ -120,7 +120,7 @@ def stream_search_documents_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_ad_archive_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of every full ad, as appended to the Parquet archive."""
+    """Each full ad as the micro-batches that changed it left it; versions in between are not archived."""
     ads = _run_ads(spark, folder, "full-ad-archive", archive=True, archive_records_per_file=200)
     return ads.archive.read().withColumnRenamed("batch", "archived_in_batch").drop("is_delete")
 
