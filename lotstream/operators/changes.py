@@ -17,7 +17,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+
+#: The field of the element that follows each JSON frame while it is parsed.
+_ENDING = "_ends_here"
 
 
 def dedup_changes(log: DataFrame, seq: str = "seq") -> DataFrame:
@@ -151,11 +154,17 @@ def parse_json_frames(
     object and ``valid`` holds over ``msg``; a field of another type than declared is null. Null
     frames are neither valid nor dead letters; callers decide what they mean (tombstones on a topic).
 
-    Parsing a frame as the only element of an array finds text after the object, which the parser
-    would ignore otherwise, and a second object in the same frame.
+    The parser ignores text after what it has read. So the frame is parsed as the first of two elements of
+    an array, and must be followed by the second one: a frame with more objects has more elements, and one that closes
+    the array early hides the second.
     """
-    framed = F.concat(F.lit("["), F.col(value_col), F.lit("]"))
-    parsed = raw.withColumn("_objects", F.from_json(framed, ArrayType(message_schema)))
-    parsed = parsed.withColumn("msg", F.when(F.size("_objects") == 1, F.col("_objects")[0])).drop("_objects")
+    ending = StructField(_ENDING, BooleanType())
+    framed = F.concat(F.lit("["), F.col(value_col), F.lit(f', {{"{_ENDING}": true}}]'))
+    elements = F.from_json(framed, ArrayType(StructType([*message_schema.fields, ending])))
+    parsed = raw.withColumn("_elements", elements)
+    first = F.get("_elements", F.lit(0))
+    whole = (F.size("_elements") == 2) & F.get("_elements", F.lit(1))[_ENDING] & first.isNotNull()
+    message = F.struct(*[first[name].alias(name) for name in message_schema.fieldNames()])
+    parsed = parsed.withColumn("msg", F.when(whole, message)).drop("_elements")
     ok = F.col("msg").isNotNull() & F.coalesce(valid, F.lit(False))
     return parsed.withColumn("is_valid", ok)

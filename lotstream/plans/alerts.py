@@ -33,10 +33,11 @@ ALERT_COLUMNS = ["order_id", "first_price", "last_price", "prev_price", "price_d
 def price_updates(order_changes: DataFrame) -> DataFrame:
     """Every delivered update's listing id, old price and new price, with its position and time.
 
-    Replayed deliveries stay in; the per-listing aggregates below are unaffected by them.
+    An update without a new row, or whose new row has no id, has none. Replayed deliveries stay in; the
+    per-listing aggregates below are unaffected by them.
     """
     return order_changes.where(F.col("op") == "u").select(
-        F.coalesce(F.col("after.OrderId"), F.col("before.OrderId")).alias("order_id"),
+        F.col("after.OrderId").alias("order_id"),
         F.col("before.Price").alias("prev_price"),
         F.col("after.Price").alias("after_price"),
         "seq",
@@ -235,7 +236,7 @@ def price_drops_by_family_job(spark: SparkSession, folder: str) -> DataFrame:
 
 PRICE_CHANGES_SQL = """
 WITH ch AS MATERIALIZED (SELECT DISTINCT ON (seq) * FROM order_changes)
-SELECT coalesce("after".OrderId, "before".OrderId) AS order_id, "before".Price AS prev_price,
+SELECT "after".OrderId AS order_id, "before".Price AS prev_price,
        "after".Price AS after_price, seq, ts
 FROM ch WHERE op = 'u'
 """

@@ -1,7 +1,8 @@
 """The recommendation graph: vehicle and family nodes and the FAMILY_TYPE edges between them.
 
 A vehicle node's identity is (manufacturer, model, site token, price, year), so a repriced ad
-adds a second node. Text compares exactly and null counts as a value. Node ids are SHA-256 digests
+adds a second node. Text compares exactly. A graph store rejects nodes with null properties, so an ad
+with a null in its identity or family adds neither node; its edge row is still listed. Node ids are SHA-256 digests
 of a length-prefixed encoding of label and identity, so they are stable across runs and
 machines and cannot collide through separators or nulls.
 """
@@ -43,9 +44,10 @@ def graph_vertices(ads: DataFrame) -> DataFrame:
     """One vehicle node per distinct ad identity and one family node per family label.
 
     Each ad row yields its vehicle node and its family node in one ``explode``, and a single
-    distinct dedups both kinds: the ads are joined and shuffled once.
+    distinct dedups both kinds: the ads are joined and shuffled once. Ads with a null in their identity or
+    family add no node.
     """
-    rows = _vehicle_identity(ads)
+    rows = _vehicle_identity(ads).dropna()
     null_text = F.lit(None).cast("string")
     null_int = F.lit(None).cast("int")
     vehicle = F.struct(
@@ -102,7 +104,9 @@ SELECT *, 'FAMILY_TYPE' AS relationship FROM ({_full_ads_identity_sql()})
 """
 
 GRAPH_VERTICES_SQL = f"""
-WITH e AS MATERIALIZED ({_full_ads_identity_sql()}),
+WITH e AS MATERIALIZED (
+  SELECT * FROM ({_full_ads_identity_sql()})
+  WHERE {" AND ".join(f"{c} IS NOT NULL" for c in IDENTITY)}),
 n AS (
   SELECT DISTINCT 'Vehicle' AS label, manufacturer, model, token, price, year,
          CAST(NULL AS VARCHAR) AS family FROM e

@@ -43,7 +43,6 @@ WATERMARK_DELAY = "1 hour"
 COMPACT_EVERY = 10
 #: Hash buckets of the kept tables' first key; above one, small batches read only their buckets.
 BUCKETS = 1
-STREAM_FULL_AD_COLUMNS = ["order_id", "vehicle_id", "price", "status_id", "site_token", "images_count", "images_urls"]
 
 
 def file_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
@@ -110,7 +109,7 @@ def _run_ads(spark: SparkSession, folder: str, purpose: str, **outputs) -> AdMai
 
 def stream_full_ads_job(spark: SparkSession, folder: str) -> DataFrame:
     """Full ads maintained from the listing and image change streams."""
-    return _run_ads(spark, folder, "full-ads").ad_state().select(*STREAM_FULL_AD_COLUMNS)
+    return _run_ads(spark, folder, "full-ads").ad_state()
 
 
 def stream_search_documents_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +184,7 @@ STREAM_FULL_ADS_SQL = f"""
 WITH cur_orders AS MATERIALIZED ({ORDERS_CURRENT_STATE_SQL}),
 cur_images AS MATERIALIZED ({IMAGES_CURRENT_STATE_SQL}),
 fa AS MATERIALIZED ({FULL_ADS_SQL.replace('FROM ad_orders', 'FROM cur_orders').replace('FROM ad_images', 'FROM cur_images')})
-SELECT order_id, vehicle_id, price, status_id, site_token, images_count, images_urls FROM fa
+SELECT * FROM fa
 """
 
 STREAM_SEARCH_DOCUMENTS_SQL = f"""

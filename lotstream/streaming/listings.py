@@ -62,13 +62,7 @@ def price_drop_stream(order_changes: DataFrame) -> DataFrame:
     and replayed changes give the same state as an ordered replay. The state holds one row
     per listing.
     """
-    pc = order_changes.where(F.col("op") == "u").select(
-        F.coalesce(F.col("after.OrderId"), F.col("before.OrderId")).alias("order_id"),
-        F.col("before.Price").alias("prev_price"),
-        F.col("after.Price").alias("after_price"),
-        "seq",
-    )
-    trajectory = alerts.price_trajectory(pc)
+    trajectory = alerts.price_trajectory(alerts.price_updates(order_changes))
     return alerts.with_alert_values(trajectory).select(
         *alerts.ALERT_COLUMNS,
         alerts.is_alert(F.col("first_price"), F.col("prev_price")).alias("is_alert"),

@@ -112,3 +112,13 @@ def test_price_drops_by_family(spark, oracle, request, which):
 def test_alert_withdrawals(spark, oracle, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(alerts.alert_withdrawals_job(spark, folder), oracle(folder), alerts.ALERT_WITHDRAWALS_SQL)
+
+
+def test_listing_id_comes_from_the_new_row_alone(spark):
+    envelope = "op string, before struct<OrderId:string,Price:int>, after struct<OrderId:string,Price:int>, seq bigint, ts timestamp"
+    log = spark.createDataFrame(
+        [("u", ("a", 10), ("a", 8), 1, None), ("u", ("a", 8), (None, 7), 2, None), ("u", ("a", 8), None, 3, None), ("c", None, ("b", 5), 4, None)],
+        envelope,
+    )
+    found = sorted(alerts.price_changes(log).collect(), key=lambda r: r.seq)
+    assert [(r.order_id, r.prev_price, r.after_price) for r in found] == [("a", 10, 8), (None, 8, 7), (None, 8, None)]

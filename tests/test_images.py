@@ -22,8 +22,8 @@ def test_matches_reference_sql(spark, oracle, request, job, sql, which):
 
 def test_bad_frames_become_dead_letters(spark):
     # Frames made up for the test: a good change, a truncated frame, a non-JSON frame, an unknown
-    # op, a frame without seq, a tombstone, text after the object, two joined frames, an array and
-    # a good change with a field of another type.
+    # op, a frame without seq, a tombstone, text after the object, two joined frames, an array,
+    # a good change with a field of another type, brackets after the object, white space around it, and no object.
     good = '{"op":"c","before":null,"after":{"ImageId":"A","OrderId":"o","Priority":1,"Url":"u"},"ts_ms":1,"seq":5}'
     frames = [
         (0, 1, "A", good),
@@ -37,14 +37,20 @@ def test_bad_frames_become_dead_letters(spark):
         (0, 9, "A", f"[{good}]"),
         (0, 10, "A", f"{good},{good}"),
         (0, 11, "A", good.replace('"Priority":1', '"Priority":"high"')),
+        (0, 12, "A", good + "]"),
+        (0, 13, "A", good + "] x"),
+        (0, 14, "A", good + "],[1]"),
+        (0, 15, "A", good + "], " + good),
+        (0, 16, "A", f" {good}\n"),
+        (0, 17, "A", "null"),
     ]
     topic = spark.createDataFrame(
         [(p, o, k, v, None) for p, o, k, v in frames],
         "msg_partition int, msg_offset bigint, msg_key string, msg_value string, msg_ts timestamp",
     )
     classified = images.classify_frames(topic)
-    assert sorted(r.msg_offset for r in images.parsed_changes(classified).collect()) == [1, 11]
-    assert sorted(r.msg_offset for r in images.dead_letters(classified).collect()) == [2, 3, 4, 5, 7, 8, 9, 10]
+    assert sorted(r.msg_offset for r in images.parsed_changes(classified).collect()) == [1, 11, 16]
+    assert sorted(r.msg_offset for r in images.dead_letters(classified).collect()) == [2, 3, 4, 5, 7, 8, 9, 10, 12, 13, 14, 15, 17]
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
