@@ -100,8 +100,8 @@ def latest_state(
 ) -> DataFrame:
     """The current table after applying a change log to a start snapshot.
 
-    Per key the change with the greatest ``seq`` wins; a winning delete removes the key, any
-    other op sets the row to its after image. Snapshot rows rank below every change. Replays of
+    Per key the change with the greatest ``seq`` wins; a winning delete, or one without an after image,
+    removes the key, any other sets the row to its after image. Snapshot rows rank below every change. Replays of
     old changes, late rows and duplicates cannot change the winner, so file order never matters.
     The aggregate is ``max_by`` on the key: partial per input partition, so hot keys stay cheap.
     """
@@ -126,7 +126,7 @@ def latest_state(
         .groupBy("_key")
         .agg(F.max_by(F.struct(F.col("_op").alias("op"), F.col("_row").alias("row")), rank).alias("w"))
     )
-    return winners.where(F.col("w.op") != "d").select(*[F.col(f"w.row.{f}").alias(f) for f in row_fields])
+    return winners.where((F.col("w.op") != "d") & F.col("w.row").isNotNull()).select(*[F.col(f"w.row.{f}").alias(f) for f in row_fields])
 
 
 def route_change_log(

@@ -1,12 +1,10 @@
-"""Running (prefix) values per key that stay balanced when one key holds a large share of rows.
+"""Running values per key that stay balanced when one key holds a large share of all rows.
 
-A plain ``Window.partitionBy(key).orderBy(seq)`` sends every row of a key to one task. When one
-listing holds a third of a multi-terabyte change log, that task never finishes. Instead the
-rows are range-partitioned on ``(key, order)`` so a hot key spans many segments of bounded size,
-the running values are computed inside each segment, and the values carried in from earlier
-segments of the same key are computed over one summary row per (segment, key), of which there
-are at most as many per key as there are segments. The segment assignment is materialised with
-a reliable checkpoint so that a retried task sees exactly the same segments.
+A plain ``Window.partitionBy(key).orderBy(position)`` sends every row of a key to one task. When one listing holds a third
+of a multi-terabyte change log, that task never finishes. Keys are therefore counted first. One with more than
+``SEGMENT_ROWS`` rows is cut at quantiles of its positions into ``SEGMENTS`` segments of about the same number of rows,
+whatever the session's shuffle settings. Values are computed inside each segment, and what earlier segments carry
+over comes from one summary row per segment. The cuts are checkpointed, so a retried task sees the same segments.
 """
 
 from __future__ import annotations
@@ -18,21 +16,24 @@ from pyspark.sql import functions as F
 
 from lotstream.session import shared_folder
 
-SEGMENT = "_segment"
+#: Most rows of one key that are handled together; a key of more than ``SEGMENTS`` times as many has larger segments.
+SEGMENT_ROWS = 5_000_000
 
+#: Segments of a larger key.
+SEGMENTS = 200
 
-def segment_rows(df: DataFrame, key: str, order: str, segments: int | None = None) -> DataFrame:
-    """Rows with a ``_segment`` number: contiguous, bounded ranges of ``(key, order)``.
+SEGMENT = "_segment"
 
-    A key with more rows than fit one segment spans several. Without an explicit count,
-    adaptive execution sizes the ranges by bytes (``spark.sql.adaptive.advisoryPartitionSizeInBytes``),
-    so segments stay bounded at any scale. The result is checkpointed in the shared folder, so a
-    recomputed task sees exactly the same segments.
-    """
+
+def segment_rows(df: DataFrame, key: str, order: str, rows: int = SEGMENT_ROWS) -> DataFrame:
+    """``df`` with a ``_segment`` number, ascending with ``order``, for keys of more than ``rows`` rows; null for all others."""
     shared_folder(df.sparkSession)  # registers the checkpoint folder when the session has none
-    by = [F.col(key), F.col(order)]
-    ranged = df.repartitionByRange(segments, *by) if segments else df.repartitionByRange(*by)
-    return ranged.withColumn(SEGMENT, F.spark_partition_id()).checkpoint(eager=True)
+    large = df.groupBy(F.col(key).alias("_large")).count().where(F.col("count") > rows).select("_large")
+    quantiles = F.percentile_approx(order, [i / SEGMENTS for i in range(1, SEGMENTS)])
+    cuts = df.join(large, df[key] == large["_large"]).groupBy("_large").agg(quantiles.alias("_cuts")).checkpoint()
+    segment = F.size(F.filter("_cuts", lambda cut: cut < F.col(order)))
+    placed = df.join(cuts, df[key] == cuts["_large"], "left")
+    return placed.withColumn(SEGMENT, F.when(F.col("_large").isNotNull(), segment)).drop("_large", "_cuts")
 
 
 def running_non_null(
@@ -41,40 +42,51 @@ def running_non_null(
     order: str,
     first: Sequence[str] = (),
     last: Sequence[str] = (),
-    segments: int | None = None,
+    following: str | None = None,
+    number: str | None = None,
+    rows: int = SEGMENT_ROWS,
 ) -> DataFrame:
     """Add running first and last non-null values per key, ordered by ``order``.
 
     For each row and each column ``c`` in ``first``, ``first_c`` is the value of ``c`` on the
     row with the smallest ``order`` among the rows of the same key with ``order`` at most this
-    row's and a non-null ``c``; ``last_c`` likewise with the largest ``order``. ``order`` must
-    be unique within a key. ``segments`` fixes the number of range segments; by default
-    adaptive execution chooses it from the data size.
+    row's and a non-null ``c``; ``last_c`` likewise with the largest ``order``. ``following`` names a column for the
+    next ``order`` of the key, ``number`` one for the row's number within the key, from 1. ``order`` holds whole numbers,
+    each once within a key. ``df`` is read several times, so store it first if it is costly.
     """
-    staged = segment_rows(df, key, order, segments)
-
-    inside = Window.partitionBy(SEGMENT, key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    staged = segment_rows(df, key, order, rows)
+    inside = Window.partitionBy(key, SEGMENT).orderBy(order)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
     local = staged.select(
         "*",
-        *[F.first(c, ignorenulls=True).over(inside).alias(f"_lf_{c}") for c in first],
-        *[F.last(c, ignorenulls=True).over(inside).alias(f"_ll_{c}") for c in last],
+        *[F.first(c, ignorenulls=True).over(so_far).alias(f"_lf_{c}") for c in first],
+        *[F.last(c, ignorenulls=True).over(so_far).alias(f"_ll_{c}") for c in last],
+        *([F.lead(order).over(inside).alias("_next")] if following else []),
+        *([F.row_number().over(inside).alias("_number")] if number else []),
     )
 
-    summary = staged.groupBy(SEGMENT, key).agg(
+    summary = staged.where(F.col(SEGMENT).isNotNull()).groupBy(key, SEGMENT).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(order).alias("_least"),
         *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_sf_{c}") for c in first],
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_sl_{c}") for c in last],
     )
-    before = Window.partitionBy(key).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(key).orderBy(SEGMENT)
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
-        SEGMENT,
-        key,
+        F.col(key).alias("_key"),
+        F.col(SEGMENT).alias("_of"),
+        F.sum("_rows").over(before).alias("_before"),
+        F.lead("_least").over(across).alias("_after"),
         *[F.first(f"_sf_{c}", ignorenulls=True).over(before).alias(f"_cf_{c}") for c in first],
         *[F.last(f"_sl_{c}", ignorenulls=True).over(before).alias(f"_cl_{c}") for c in last],
     )
 
-    joined = local.join(carried, on=[SEGMENT, key], how="left")
+    joined = local.join(carried, (F.col(key) == F.col("_key")) & (F.col(SEGMENT) == F.col("_of")), "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[F.coalesce(F.col(f"_cf_{c}"), F.col(f"_lf_{c}")).alias(f"first_{c}") for c in first],
         *[F.coalesce(F.col(f"_ll_{c}"), F.col(f"_cl_{c}")).alias(f"last_{c}") for c in last],
+        *([F.coalesce("_next", "_after").alias(following)] if following else []),
+        *([(F.col("_number") + F.coalesce("_before", F.lit(0))).alias(number)] if number else []),
     )

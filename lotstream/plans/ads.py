@@ -12,6 +12,8 @@ under ``spark.sql.autoBroadcastJoinThreshold`` and splits skewed partitions of t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +60,17 @@ FULL_ORDER_COLUMNS = [
 ]
 
 
-def full_orders(orders_images: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Listings with images plus the seller profile (never the password), copied unchanged."""
+def full_orders(orders_images: DataFrame, sellers: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Listings with images plus the seller profile (never the password), copied unchanged.
+
+    ``also`` names other columns of ``orders_images`` to keep.
+    """
     profile = sellers.select(
         F.col("CustomerId").alias("seller_id"),
         *[F.col(src).alias(dst) for src, dst in naming.SELLER_COLUMNS.items()],
     )
     joined = orders_images.join(profile, orders_images["customer_id"] == profile["seller_id"], "inner")
-    return joined.select(*FULL_ORDER_COLUMNS)
+    return joined.select(*FULL_ORDER_COLUMNS, *also)
 
 
 FULL_VEHICLE_COLUMNS = [
@@ -109,12 +114,12 @@ def full_vehicles(
 FULL_AD_COLUMNS = FULL_ORDER_COLUMNS + [c for c in FULL_VEHICLE_COLUMNS if c != "vehicle_order_id"]
 
 
-def full_ads(orders_full: DataFrame, vehicles_full: DataFrame) -> DataFrame:
-    """Full listings joined to full vehicles on the listing id: 56 columns per (listing, vehicle)."""
+def full_ads(orders_full: DataFrame, vehicles_full: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Full listings joined to full vehicles on the listing id: 56 columns per (listing, vehicle), and ``also``."""
     joined = orders_full.join(
         vehicles_full, orders_full["order_id"] == vehicles_full["vehicle_order_id"], "inner"
     )
-    return joined.select(*FULL_AD_COLUMNS)
+    return joined.select(*FULL_AD_COLUMNS, *also)
 
 
 def full_ads_from(

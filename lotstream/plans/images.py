@@ -173,7 +173,7 @@ keyed AS MATERIALIZED (
 win AS MATERIALIZED (
   SELECT k, arg_max({{'op': op, 'r': r}}, seq) AS w FROM keyed WHERE k IS NOT NULL GROUP BY k)
 SELECT w.r.ImageId AS ImageId, w.r.OrderId AS OrderId, w.r.Priority AS Priority, w.r.Url AS Url
-FROM win WHERE w.op <> 'd'
+FROM win WHERE w.op <> 'd' AND w.r IS NOT NULL
 UNION ALL
 SELECT i.* FROM ad_images i WHERE i.ImageId IS NOT NULL AND i.ImageId NOT IN (SELECT k FROM win)
 """

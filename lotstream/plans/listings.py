@@ -136,7 +136,7 @@ win AS MATERIALIZED (
   SELECT k, arg_max({{'op': op, 'r': r}}, seq) AS w FROM keyed WHERE k IS NOT NULL GROUP BY k),
 changed AS (SELECT w.r.OrderId AS OrderId, w.r.SiteToken AS SiteToken, w.r.Price AS Price,
                    w.r.StatusId AS StatusId, w.r.CustomerId AS CustomerId
-            FROM win WHERE w.op <> 'd')
+            FROM win WHERE w.op <> 'd' AND w.r IS NOT NULL)
 SELECT * FROM changed
 UNION ALL
 SELECT o.* FROM ad_orders o WHERE o.OrderId IS NOT NULL AND o.OrderId NOT IN (SELECT k FROM win)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from lotstream import schemas
 from lotstream.operators import changes
 from lotstream.operators.cumulative import cumulative_windows
-from lotstream.operators.prefix import running_non_null
+from lotstream.operators.prefix import SEGMENT, SEGMENTS, running_non_null, segment_rows
 from pyspark.sql import functions as F
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -26,7 +26,7 @@ def change_logs(draw):
         price = draw(st.one_of(st.none(), st.integers(1, 500)))
         image = None if key is None else (key, "tok", price, 1, 7)
         before = image if op in ("u", "d") and draw(st.booleans()) else None
-        after = image if op in ("c", "u") else None
+        after = image if op in ("c", "u") and draw(st.integers(0, 9)) else None
         rows.append((op, before, after, seq, None))
     replays = draw(st.lists(st.sampled_from(rows), max_size=6))
     return draw(st.permutations(rows + replays))
@@ -42,7 +42,7 @@ def brute_latest(snapshot, log):
         if key not in best or seq > best[key][0]:
             best[key] = (seq, op, after)
     for key, (_, op, after) in best.items():
-        if op == "d":
+        if op == "d" or after is None:
             state.pop(key, None)
         else:
             state[key] = after
@@ -70,19 +70,20 @@ def keyed_series(draw):
 
 
 @SETTINGS
-@given(rows=keyed_series(), segments=st.integers(1, 5))
-def test_running_non_null_matches_brute_force(spark, rows, segments):
+@given(rows=keyed_series(), most=st.integers(1, 30))
+def test_running_non_null_matches_brute_force(spark, rows, most):
     df = spark.createDataFrame(rows, "k string, seq int, a int, b int")
-    got = {
-        (r.k, r.seq): (r.first_a, r.last_a, r.last_b)
-        for r in running_non_null(df, "k", "seq", first=["a"], last=["a", "b"], segments=segments).collect()
-    }
+    running = running_non_null(df, "k", "seq", ["a"], ["a", "b"], following="next", number="i", rows=most)
+    got = {(r.k, r.seq): (r.first_a, r.last_a, r.last_b, r.next, r.i) for r in running.collect()}
     expected = {}
     for k, seq, _, _ in rows:
         seen = sorted((r for r in rows if r[0] == k and r[1] <= seq), key=lambda r: r[1])
         a = [r[2] for r in seen if r[2] is not None]
         b = [r[3] for r in seen if r[3] is not None]
-        expected[(k, seq)] = (a[0] if a else None, a[-1] if a else None, b[-1] if b else None)
+        later = [r[1] for r in rows if r[0] == k and r[1] > seq]
+        expected[(k, seq)] = (
+            a[0] if a else None, a[-1] if a else None, b[-1] if b else None, min(later, default=None), len(seen)
+        )
     assert got == expected
 
 
@@ -114,14 +115,12 @@ def test_cumulative_windows_match_brute_force(spark, events):
     assert got == expected
 
 
-def test_hot_key_spans_several_segments(spark):
-    from lotstream.operators.prefix import SEGMENT, segment_rows
-
-    # A third of the rows belong to one key.
-    rows = [("hot", i) for i in range(3000)] + [(f"k{i % 500}", i) for i in range(6000)]
-    df = spark.createDataFrame(rows, "k string, seq int")
-    staged = segment_rows(df, "k", "seq", segments=8)
-    hot = staged.where("k = 'hot'").select(SEGMENT).distinct().count()
-    sizes = [r[1] for r in staged.groupBy(SEGMENT).count().collect()]
-    assert hot >= 2
-    assert max(sizes) < 2 * len(rows) / 8
+def test_segments_of_a_hot_key_are_bounded(spark):
+    # Positions far apart, as log positions are, and most of them in one burst.
+    hot = [("hot", i * 10**9 if i < 500 else 10**15 + i) for i in range(3000)]
+    rows = hot + [(f"k{i % 500}", i) for i in range(6000)]
+    staged = segment_rows(spark.createDataFrame(rows, "k string, seq long"), "k", "seq", rows=400)
+    sizes = {(r.k, r[SEGMENT]): r["count"] for r in staged.groupBy("k", SEGMENT).count().collect()}
+    assert sum(sizes.values()) == len(rows)
+    assert max(size for (key, _), size in sizes.items() if key == "hot") <= 2 * len(hot) / SEGMENTS
+    assert all(segment is None for key, segment in sizes if key != "hot")
