@@ -26,6 +26,8 @@ from lotstream.plans.images import IMAGE_FIELDS, classify_frames, parsed_changes
 from lotstream.plans.listings import LISTING_FIELDS
 from lotstream.session import new_work_folder
 from lotstream.sources.tables import Marketplace
+from lotstream.streaming.tables import BATCH, BatchTable
+from lotstream.streaming.tables import START as START_BATCH
 
 #: Positions that stand for the start tables and for the time after all changes.
 START, END = -1, 2**63 - 1
@@ -132,6 +134,19 @@ def price_history_graph(versions: DataFrame) -> DataFrame:
     ).dropna().distinct()
 
 
+def graph_elements(edges: DataFrame) -> DataFrame:
+    """The vehicle nodes, family nodes and edges of a graph as rows of one table; ``element`` says which a row is."""
+    nodes = {"vehicle": edges.drop("family"), "family": edges.select("family"), "edge": edges}
+    parts = [part.distinct().withColumn("element", F.lit(name)) for name, part in nodes.items()]
+    return parts[2].unionByName(parts[0], allowMissingColumns=True).unionByName(parts[1], allowMissingColumns=True)
+
+
+def merge_graph(graph: BatchTable, versions: DataFrame, batch_id: int) -> None:
+    """Adds to ``graph`` the nodes and edges of new ad versions that it doesn't have; merging them again adds nothing."""
+    known = graph.read(batch_id).drop(BATCH)
+    graph.write(graph_elements(price_history_graph(versions)).select(known.columns).subtract(known), batch_id)
+
+
 # Jobs over a folder of marketplace tables.
 
 
@@ -147,6 +162,21 @@ def ad_version_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(marketplace_ad_versions(Marketplace(spark, folder)), "ad-archive")
 
 
+def full_ad_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """An archive that gets every version of every full ad appended, so without the position at which each ends."""
+    return _stored(marketplace_ad_versions(Marketplace(spark, folder)).drop("until_seq"), "full-ad-archive")
+
+
+def graph_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The recommendation graph of the start tables, to which the ad versions of both change logs are merged."""
+    versions = _stored(marketplace_ad_versions(Marketplace(spark, folder)), "graph-versions")
+    schema = graph_elements(price_history_graph(versions)).schema
+    graph = BatchTable(spark, new_work_folder(spark, "graph") + "/elements", schema)
+    merge_graph(graph, versions.where("seq is null"), START_BATCH)
+    merge_graph(graph, versions.where("seq is not null"), START_BATCH + 1)
+    return graph.read().withColumnRenamed(BATCH, "added_in_batch")
+
+
 def price_history_graph_job(spark: SparkSession, folder: str) -> DataFrame:
     """The recommendation graph over every version of every ad: a vehicle node for each price an ad has had.
 

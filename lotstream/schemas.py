@@ -115,14 +115,13 @@ AD_IMAGES = _struct(
     ("Url", StringType()),
 )
 
-#: The change envelope of the listings table: operation, row images, log position, commit time.
-ORDER_CHANGES = _struct(
-    ("op", StringType()),
-    ("before", AD_ORDERS),
-    ("after", AD_ORDERS),
-    ("seq", LongType()),
-    ("ts", TimestampType()),
-)
+
+def change_envelope(row: StructType) -> StructType:
+    """A change of a table with this row type: operation, row before and after, log position, commit time."""
+    return _struct(("op", StringType()), ("before", row), ("after", row), ("seq", LongType()), ("ts", TimestampType()))
+
+
+ORDER_CHANGES = change_envelope(AD_ORDERS)
 
 #: Raw messages of the image change topic as delivered by the broker.
 IMAGE_TOPIC = _struct(
@@ -164,6 +163,22 @@ TABLES: dict[str, StructType] = {
     "ad_images": AD_IMAGES,
     "order_changes": ORDER_CHANGES,
     "image_topic": IMAGE_TOPIC,
+    "seller_changes": change_envelope(SELLERS),
+    "vehicle_changes": change_envelope(VEHICLES),
+    "market_info_changes": change_envelope(MARKET_INFO),
+    "media_type_changes": change_envelope(MEDIA_TYPES),
+    "improvement_changes": change_envelope(IMPROVEMENTS),
+}
+
+#: The change log of each table of an ad.
+CHANGE_LOGS: dict[str, str] = {
+    "ad_orders": "order_changes",
+    "ad_images": "image_topic",
+    "sellers": "seller_changes",
+    "vehicles": "vehicle_changes",
+    "market_info": "market_info_changes",
+    "media_types": "media_type_changes",
+    "improvements": "improvement_changes",
 }
 
 #: Primary key of each keyed table.

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotstream import schemas
+from lotstream.sources.tables import table_path
+
 
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = None
@@ -25,6 +28,12 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the files of a table in a folder of tables, whether the table is one file or a folder of them."""
+    # With a pattern instead of a plain path, Spark also accepts a single file.
+    return file_stream(spark, table_path(folder, table) + "*", schemas.TABLES[table], files_per_trigger)
+
+
 def kafka_frames(
     spark: SparkSession,
     bootstrap_servers: str,

@@ -1,271 +1,158 @@
-"""Keeping full ads, search documents, the archive and the graph current from two change streams.
+"""Keeping full ads and their search documents current while the tables that they are built from change.
 
-Listing changes and image topic frames arrive as one stream (each row tagged with its source).
-Per micro-batch the maintainer logs both, finds the listings the batch can affect (listing
-changes by key, image changes by the listings named before and after and the listing an image
-left), rejoins only those listings against the current state of every input, and diffs the
-result against the ads the earlier batches left. The diff drives every output:
+The change logs of any of the seven source tables arrive as one stream. Each micro-batch first stores its changes, then finds
+the listings whose ads they can affect:
 
-- keyed ad upserts with tombstones for ads that left the result;
-- search index actions: index active ads, delete the rest (a sold ad leaves the index);
-- the archive: every ad that changed, as the batch leaves it, appended;
-- the graph: nodes and edges not yet present, so replays and repeats add nothing.
+- a changed listing itself;
+- the listings that a changed image or vehicle belonged to before the batch and belongs to after it;
+- all listings of a changed seller, and those of all vehicles that use a changed catalog, media or package row.
 
-A change to a listing touches one listing; a change to a seller or a catalog row can touch many,
-so the affected listing ids stay a DataFrame and are never collected.
+One change of a popular row can touch very many ads. The changed keys are few, so the listings are looked up by
+semi-joins that never gather one key's listings in one place, and they stay a table.
+
+Only the affected listings are joined again, and compared with the ads that earlier batches left. What differs is
+written as keyed upserts, with tombstones for ads that are gone. Earlier state always means the batches before the
+current one, so a batch that runs again after a failure writes the same rows again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from lotstream import schemas
 from lotstream.operators import changes
 from lotstream.operators.upserts import upsert_diff
 from lotstream.plans import documents as doc_plans
-from lotstream.plans import graph as graph_plans
-from lotstream.plans.ads import FULL_AD_COLUMNS, full_ads_from
-from lotstream.plans.listings import LISTING_FIELDS
-from lotstream.streaming.images import ImageRollupMaintainer
-from lotstream.streaming.tables import START, BatchTable, KeyedBatchTable
-
-ORDER_KIND, IMAGE_KIND = "order", "image"
-KEYS = ["order_id", "vehicle_id"]
-VALUES = [c for c in FULL_AD_COLUMNS if c not in KEYS]
-
-#: One row of the combined change stream: a listing change or a raw image topic frame.
-COMBINED = StructType(
-    [StructField("kind", StringType())]
-    + schemas.ORDER_CHANGES.fields
-    + schemas.IMAGE_TOPIC.fields
-)
+from lotstream.plans.ads import AD_KEYS, FULL_AD_COLUMNS, full_ads_from
+from lotstream.plans.images import classify_frames, parsed_changes
+from lotstream.sources.tables import Marketplace
+from lotstream.sources.topics import table_stream
+from lotstream.streaming.tables import START, BatchTable
+
+VALUES = [c for c in FULL_AD_COLUMNS if c not in AD_KEYS]
+
+#: The column of ``vehicles`` that refers to each catalog table, and of ``ad_orders`` to ``sellers``.
+REFERENCES = {
+    "sellers": ("ad_orders", "CustomerId"),
+    "market_info": ("vehicles", "MarketInfoId"),
+    "media_types": ("vehicles", "MediaTypeId"),
+    "improvements": ("vehicles", "ImproveId"),
+}
 
 DOC_ACTION = StructType(
-    [
-        StructField("doc_id", StringType()),
-        StructField("vehicle_id", StringType()),
-        StructField("action", StringType()),
-        StructField("body", StringType()),
-    ]
+    [StructField(name, StringType()) for name in ("doc_id", "vehicle_id", "action", "body")]
+    + [StructField("is_delete", BooleanType())]
 )
 
-GRAPH_ROWS = StructType(
-    [
-        StructField("element", StringType()),
-        StructField("vertex_id", StringType()),
-        StructField("label", StringType()),
-        StructField("manufacturer", StringType()),
-        StructField("model", StringType()),
-        StructField("token", StringType()),
-        StructField("price", IntegerType()),
-        StructField("year", IntegerType()),
-        StructField("family", StringType()),
-        StructField("relationship", StringType()),
-    ]
-)
 
+def change_type(table: str) -> StructType:
+    """A change of ``table`` without its commit time, as it is stored."""
+    return StructType([f for f in schemas.change_envelope(schemas.TABLES[table]).fields if f.name != "ts"])
 
-def combine_streams(order_changes: DataFrame, image_frames: DataFrame) -> DataFrame:
-    """Tag and union the listing change stream and the image frame stream."""
-    def shaped(df: DataFrame, kind: str) -> DataFrame:
-        present = set(df.columns)
-        return df.select(
-            F.lit(kind).alias("kind"),
-            *[
-                (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in COMBINED.fields[1:]
-            ],
-        )
 
-    return shaped(order_changes, ORDER_KIND).unionByName(shaped(image_frames, IMAGE_KIND))
+def tagged(table: str, log: DataFrame) -> DataFrame:
+    """The changes of one table, in a column named like the table. Frames of the image topic are parsed."""
+    if table == "ad_images" and "msg_value" in log.columns:
+        log = parsed_changes(classify_frames(log))
+    return log.select(F.struct(*change_type(table).fieldNames()).alias(table))
+
 
+def combined_changes(logs: dict[str, DataFrame]) -> DataFrame:
+    """The changes of several tables as rows of one stream, each in the column of its table."""
+    parts = [tagged(table, log) for table, log in logs.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
-def ad_table_schema(sample: DataFrame) -> StructType:
-    fields = {f.name: f for f in sample.schema.fields}
-    return StructType(
-        [StructField(c, fields[c].dataType, True) for c in FULL_AD_COLUMNS] + [StructField("is_delete", BooleanType())]
+
+def marketplace_changes(m: Marketplace, tables: list[str], files_per_trigger: int | None = None) -> DataFrame:
+    """The change logs of ``tables`` in a folder as one stream."""
+    return combined_changes(
+        {table: table_stream(m.spark, m.folder, schemas.CHANGE_LOGS[table], files_per_trigger) for table in tables}
     )
 
 
 class AdMaintainer:
-    """Maintains full ads and, optionally, search actions, the archive and the graph."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        start_orders: DataFrame,
-        start_images: DataFrame,
-        sellers: DataFrame,
-        vehicles: DataFrame,
-        market_info: DataFrame,
-        media_types: DataFrame,
-        improvements: DataFrame,
-        documents: bool = False,
-        archive: bool = False,
-        graph: bool = False,
-        archive_records_per_file: int = 0,
-        compact_every: int = 0,
-        buckets: int = 1,
-    ):
-        self.spark = spark
-        self.start_orders = start_orders
-        self.dims = (sellers, vehicles, market_info, media_types, improvements)
-        self.images = ImageRollupMaintainer(spark, start_images, f"{folder}/images", compact_every, buckets)
-        self.order_log = KeyedBatchTable(
-            spark, f"{folder}/order_change_log", schemas.ORDER_CHANGES,
-            key=lambda: [changes.change_key("OrderId")], order="seq", compact_every=compact_every,
-            buckets=buckets,
-        )
-        start_ads = self.ads_for(start_orders, start_images)
-        self.ads = KeyedBatchTable(
-            spark, f"{folder}/full_ad_upserts", ad_table_schema(start_ads),
-            key=lambda: [F.col(k) for k in KEYS], compact_every=compact_every, buckets=buckets,
-        )
-        self.docs = (
-            KeyedBatchTable(
-                spark, f"{folder}/search_actions", DOC_ACTION,
-                key=lambda: [F.col("doc_id"), F.col("vehicle_id")], compact_every=compact_every,
-            )
-            if documents
-            else None
-        )
-        self.archive = BatchTable(spark, f"{folder}/archive", ad_table_schema(start_ads)) if archive else None
-        self.graph = BatchTable(spark, f"{folder}/graph", GRAPH_ROWS) if graph else None
-        self.archive_records_per_file = archive_records_per_file
+    """Maintains full ads from start tables and a stream of their changes, and optionally the search documents."""
+
+    def __init__(self, m: Marketplace, folder: str, tables: list[str], documents: bool = False):
+        self.start = {table: m.table(table) for table in schemas.CHANGE_LOGS}
+        self.tables = tables
+        self.log = BatchTable(m.spark, f"{folder}/changes", StructType([StructField(t, change_type(t)) for t in tables]))
+        start_ads = full_ads_from(*self.start.values()).withColumn("is_delete", F.lit(False))
+        self.ads = BatchTable(m.spark, f"{folder}/ad_upserts", start_ads.schema)
+        self.documents = BatchTable(m.spark, f"{folder}/search_actions", DOC_ACTION) if documents else None
         self.bulk_path = f"{folder}/search_bulk"
-
-    # State of the inputs.
-
-    def ads_for(self, orders: DataFrame, images: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        """Full ads of the given listings and images; ``only`` restricts vehicles to those ids."""
-        sellers, vehicles, market_info, media_types, improvements = self.dims
-        if only is not None:
-            vehicles = vehicles.join(only, vehicles["OrderId"] == only["order_id"], "left_semi")
-        return full_ads_from(orders, images, sellers, vehicles, market_info, media_types, improvements)
-
-    def orders_of(self, listings: DataFrame, upto: int) -> DataFrame:
-        """Current listing rows of the given listing ids, as of batch ``upto`` included.
-
-        The start listings sit in the same keyed log (as read events written before the first
-        batch), so one keyed, compacted and optionally bucketed lookup covers them too.
-        """
-        ids = listings.select(F.col("order_id").alias("_listing"))
-        log = self.order_log.read_for(ids, before=upto + 1).drop("batch")
-        return changes.latest_state(None, log, "OrderId", LISTING_FIELDS)
-
-    def ad_state(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """Current ads from the keyed upserts; ``only`` restricts them to those listing ids."""
-        ups = self.ads.read(before) if only is None else self.ads.read_for(only.select("order_id"), before)
-        latest = ups.groupBy(*KEYS).agg(
-            F.max_by(F.struct(*VALUES, "is_delete"), F.col("batch")).alias("s")
-        )
-        return latest.where(~F.col("s.is_delete")).select(*KEYS, *[F.col(f"s.{c}").alias(c) for c in VALUES]).select(
-            *FULL_AD_COLUMNS
-        )
-
-    # Batches.
-
-    def initialise(self) -> None:
-        """Publish the start state: ads, documents, archive and graph before batch 0.
-
-        The start listings go into the listing log as read events. The ads need the current
-        images of the touched listings, not a published rollup, so the image maintainer here
-        only keeps its change log.
-        """
-        snapshot = changes.snapshot_envelopes(self.start_orders, "OrderId").select(
-            "op", "before", "after", F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("timestamp").alias("ts")
-        )
-        self.order_log.write(snapshot, START)
-        start = self.ads_for(self.start_orders, self.images.start).withColumn("is_delete", F.lit(False))
-        self.ads.write(start, START)
-        self.publish(start, START)
+        self.ads.write(start_ads, START)
+        self._publish(START)
+
+    def current(self, table: str, before: int, keys: DataFrame | None = None) -> DataFrame:
+        """``table`` after all batches below ``before``; ``keys`` has one column with the keys that are wanted."""
+        start, key = self.start[table], schemas.KEYS[table]
+        if table not in self.tables:
+            return start if keys is None else start.join(keys.toDF(key), key, "left_semi")
+        log = self.log.read(before).where(F.col(table).isNotNull()).select(f"{table}.*")
+        if keys is not None:
+            start = start.join(keys.toDF(key), key, "left_semi")
+            log = log.withColumn("_key", changes.change_key(key)).join(keys.toDF("_key"), "_key", "left_semi")
+        return changes.latest_state(start, log, key, self.start[table].columns)
+
+    def affected(self, batch_id: int) -> DataFrame:
+        """``order_id`` of the listings whose ads the stored changes of a batch can affect."""
+        batch, found = self.log.batch_rows(batch_id), []
+        for table in self.tables:
+            key = schemas.KEYS[table]
+            keys = batch.where(F.col(table).isNotNull()).select(f"{table}.*").select(changes.change_key(key).alias(key))
+            keys = keys.dropna().distinct()
+            if table == "ad_orders":
+                found.append(keys)
+            elif table in REFERENCES:
+                holder, column = REFERENCES[table]
+                rows = self.current(holder, batch_id + 1).join(keys.toDF(column), column, "left_semi")
+                found.append(rows.select("OrderId"))
+            else:
+                found += [self.current(table, before, keys).select("OrderId") for before in (batch_id, batch_id + 1)]
+        return reduce(DataFrame.union, found).toDF("order_id").dropna().distinct()
 
     def on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        orders = rows.where(F.col("kind") == ORDER_KIND).select(*schemas.ORDER_CHANGES.fieldNames())
-        frames = rows.where(F.col("kind") == IMAGE_KIND).select(*schemas.IMAGE_TOPIC.fieldNames())
-        self.order_log.write(orders, batch_id)
-        self.images.log_frames(frames, batch_id)
-        logged = self.order_log.batch_rows(batch_id)
-        touched_by_orders = logged.select(
-            F.explode(F.array(F.col("before.OrderId"), F.col("after.OrderId"))).alias("order_id")
-        )
-        affected = (
-            self.images.touched(batch_id).unionByName(touched_by_orders).where(F.col("order_id").isNotNull()).distinct()
-        ).persist()
-        images = self.images.images_of(affected, batch_id)
+        self.log.write(rows, batch_id)
+        affected = self.affected(batch_id).persist()
         try:
-            new = self.ads_for(self.orders_of(affected, batch_id), images, only=affected)
-            old = self.ad_state(before=batch_id, only=affected)
-            self.ads.write(upsert_diff(old, new, KEYS, VALUES), batch_id)
+            now = {table: self.current(table, batch_id + 1) for table in self.start}
+            for table in ("ad_orders", "ad_images", "vehicles"):
+                now[table] = now[table].join(affected.toDF("OrderId"), "OrderId", "left_semi")
+            old = self.ads.latest(AD_KEYS, batch_id, affected)
+            self.ads.write(upsert_diff(old, full_ads_from(*now.values()), AD_KEYS, VALUES), batch_id)
         finally:
-            images.unpersist()
             affected.unpersist()
-        self.publish(self.ads.batch_rows(batch_id).drop("batch"), batch_id)
-
-    def publish(self, diff: DataFrame, batch_id: int) -> None:
-        """Derive search actions, archive versions and graph additions from one batch's diff."""
-        if self.docs is not None:
-            docs = doc_plans.documents(diff.where(~F.col("is_delete")))
-            body = F.to_json(F.struct(*[F.col(c) for c in docs.columns]))
-            indexed = docs.select(
-                F.col("order_id").alias("doc_id"),
-                F.col("meta_data.vehicle_id").alias("vehicle_id"),
-                F.when(F.col("status_id") == 1, "index").otherwise("delete").alias("action"),
-                F.when(F.col("status_id") == 1, body).alias("body"),
-            )
-            removed = diff.where("is_delete").select(
-                F.col("order_id").alias("doc_id"), "vehicle_id", F.lit("delete").alias("action"),
-                F.lit(None).cast("string").alias("body"),
-            )
-            actions = indexed.unionByName(removed)
-            self.docs.write(actions, batch_id)
-            lines = doc_plans.bulk_lines(self.docs.batch_rows(batch_id))
-            (
-                lines.withColumn("batch", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
-                .text(self.bulk_path)
-            )
-        if self.archive is not None:
-            versions = diff.where(~F.col("is_delete"))
-            self.archive.write(versions, batch_id, records_per_file=self.archive_records_per_file)
-        if self.graph is not None:
-            ads = diff.where(~F.col("is_delete"))
-            vertices = graph_plans.graph_vertices(ads).select(
-                F.lit("node").alias("element"), "*", F.lit(None).cast("string").alias("relationship")
-            )
-            edges = graph_plans.graph_edges(ads).select(
-                F.lit("edge").alias("element"),
-                graph_plans.vertex_id(F.lit("Vehicle"), *[F.col(c) for c in graph_plans.IDENTITY[:-1]], F.lit(None))
-                .alias("vertex_id"),
-                F.lit(None).cast("string").alias("label"),
-                *graph_plans.IDENTITY,
-                "relationship",
-            )
-            present = self.graph.read(before=batch_id).select(
-                F.col("element").alias("_element"), F.col("vertex_id").alias("_vertex"), F.col("family").alias("_family")
-            )
-            fresh = vertices.unionByName(edges).join(
-                present,
-                (F.col("element") == F.col("_element"))
-                & (F.col("vertex_id") == F.col("_vertex"))
-                & F.col("family").eqNullSafe(F.col("_family")),
-                "left_anti",
-            )
-            self.graph.write(fresh.dropDuplicates(["element", "vertex_id", "family"]), batch_id)
-
-    # Results.
-
-    def search_state(self) -> DataFrame:
-        """Documents currently in the index: the newest action per (listing, vehicle) is index."""
-        latest = self.docs.read().groupBy("doc_id", "vehicle_id").agg(
-            F.max_by(F.struct("action", "body"), F.col("batch")).alias("s")
+        self._publish(batch_id)
+
+    def _publish(self, batch_id: int) -> None:
+        """Index the documents of changed active ads and delete those of all other changed ads."""
+        if self.documents is None:
+            return
+        ads = self.ads.batch_rows(batch_id)
+        active = ads.where("not is_delete and status_id = 1")
+        docs = doc_plans.documents(active)
+        indexed = docs.select(
+            F.col("order_id").alias("doc_id"), F.col("meta_data.vehicle_id").alias("vehicle_id"),
+            F.lit("index").alias("action"), F.to_json(F.struct("*")).alias("body"), F.lit(False).alias("is_delete"),
         )
-        return latest.where(F.col("s.action") == "index").select(
-            F.col("doc_id").alias("order_id"), "vehicle_id", F.col("s.body").alias("body")
+        removed = ads.where("is_delete or status_id is distinct from 1").select(
+            F.col("order_id").alias("doc_id"), "vehicle_id",
+            F.lit("delete").alias("action"), F.lit(None).cast("string").alias("body"), F.lit(True).alias("is_delete"),
         )
-
+        self.documents.write(indexed.unionByName(removed), batch_id)
+        lines = doc_plans.bulk_lines(self.documents.batch_rows(batch_id)).withColumn("batch", F.lit(batch_id))
+        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch").text(self.bulk_path)
+
+    def full_ads(self) -> DataFrame:
+        """The full ads after all batches."""
+        return self.ads.latest(AD_KEYS).select(*FULL_AD_COLUMNS)
+
+    def search_documents(self) -> DataFrame:
+        """The documents in the index after all batches."""
+        return self.documents.latest(["doc_id", "vehicle_id"]).select(F.col("doc_id").alias("order_id"), "vehicle_id", "body")

@@ -1,12 +1,11 @@
-"""Keeping the image table and the per-listing image rollup current from the raw image topic.
+"""Keeping the per-listing image rollup current from the raw image topic.
 
 Per micro-batch:
 
 1. parse the frames; dead letters go to their own table, tombstone frames carry nothing;
-2. log the parsed changes under the batch id;
-3. find the listings the batch touches: the listing named in each change's before and after
-   image, and the listing each changed image belonged to before the batch;
-4. recompute the rollup of just those listings from the current images, and diff it against
+2. store the parsed changes under the batch id;
+3. find the listings that a changed image belonged to before the batch or belongs to after it;
+4. recompute the rollup of just those listings from their current images, and compare it with
    the rollup that the earlier batches left, emitting upserts and tombstones.
 
 Every write is keyed by batch id, and every read of earlier state asks for batches below the
@@ -24,16 +23,9 @@ from lotstream.operators import changes
 from lotstream.operators.upserts import upsert_diff
 from lotstream.plans import images as image_plans
 from lotstream.plans.ads import image_rollup
-from lotstream.streaming.tables import START, BatchTable, KeyedBatchTable
+from lotstream.streaming.tables import START, BatchTable
 
-IMAGE_CHANGE = StructType(
-    [
-        StructField("op", StringType()),
-        StructField("before", schemas.AD_IMAGES),
-        StructField("after", schemas.AD_IMAGES),
-        StructField("seq", LongType()),
-    ]
-)
+IMAGE_CHANGE = StructType([f for f in schemas.IMAGE_MESSAGE.fields if f.name != "ts_ms"])
 
 ROLLUP = StructType(
     [
@@ -45,75 +37,17 @@ ROLLUP = StructType(
 )
 
 
-def touched_listings(batch_changes: DataFrame, images_before: DataFrame) -> DataFrame:
-    """Listing ids whose image set may change: named by a change, or holding a changed image."""
-    named = batch_changes.select(
-        F.explode(F.array(F.col("before.OrderId"), F.col("after.OrderId"))).alias("order_id")
-    )
-    changed_ids = batch_changes.select(changes.change_key("ImageId").alias("ImageId")).distinct()
-    held = images_before.join(changed_ids, "ImageId", "left_semi").select(F.col("OrderId").alias("order_id"))
-    return named.unionByName(held).where(F.col("order_id").isNotNull()).distinct()
-
-
-def changes_of(log: DataFrame, image_ids: DataFrame) -> DataFrame:
-    """The logged changes of the given image ids."""
-    keyed = log.withColumn("_image", changes.change_key("ImageId"))
-    return keyed.join(image_ids.select(F.col("ImageId").alias("_image")), "_image", "left_semi").drop("_image")
-
-
-def images_of(start: DataFrame, log: DataFrame, listings: DataFrame) -> DataFrame:
-    """Current images of the given listings, reading only images that were ever in them.
-
-    The result is computed and cached before returning; the caller unpersists it.
-    """
-    in_start = start.join(listings, start["OrderId"] == listings["order_id"], "left_semi").select("ImageId")
-    in_log = (
-        log.select(
-            changes.change_key("ImageId").alias("ImageId"),
-            F.explode(F.array("before.OrderId", "after.OrderId")).alias("_listing"),
-        )
-        .join(listings, F.col("_listing") == listings["order_id"], "left_semi")
-        .select("ImageId")
-    )
-    ids = in_start.unionByName(in_log).distinct().persist()
-    try:
-        current = changes.latest_state(
-            start.join(ids, "ImageId", "left_semi"), changes_of(log, ids), "ImageId", image_plans.IMAGE_FIELDS
-        )
-        result = current.join(listings, current["OrderId"] == listings["order_id"], "left_semi").persist()
-        result.count()
-    finally:
-        ids.unpersist()
-    return result
-
-
 class ImageRollupMaintainer:
-    """Maintains the image change log, dead letters and the keyed rollup upserts."""
+    """Maintains the stored image changes, dead letters and the keyed rollup upserts."""
 
-    def __init__(
-        self, spark: SparkSession, start_images: DataFrame, folder: str, compact_every: int = 0, buckets: int = 1
-    ):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, start_images: DataFrame, folder: str):
         self.start = start_images
-        self.log = KeyedBatchTable(
-            spark, f"{folder}/image_change_log", IMAGE_CHANGE,
-            key=lambda: [changes.change_key("ImageId")], order="seq", compact_every=compact_every,
-            buckets=buckets,
-        )
-        self.dead = BatchTable(
-            spark, f"{folder}/image_dead_letters", StructType(schemas.IMAGE_TOPIC.fields)
-        )
-        self.rollups = KeyedBatchTable(
-            spark, f"{folder}/image_rollup_upserts", ROLLUP,
-            key=lambda: [F.col("images_order_id")], compact_every=compact_every, buckets=buckets,
-        )
+        self.log = BatchTable(spark, f"{folder}/image_changes", IMAGE_CHANGE)
+        self.dead = BatchTable(spark, f"{folder}/image_dead_letters", schemas.IMAGE_TOPIC)
+        self.rollups = BatchTable(spark, f"{folder}/image_rollup_upserts", ROLLUP)
+        self.rollups.write(image_rollup(start_images).withColumn("is_delete", F.lit(False)), START)
 
-    def initialise(self) -> None:
-        """Publish the rollup of the start table as the state before the first batch."""
-        self.rollups.write(image_rollup(self.start).withColumn("is_delete", F.lit(False)), START)
-
-    def log_frames(self, frames: DataFrame, batch_id: int) -> None:
-        """Log the batch's usable changes and set its dead letters aside (frames parsed once)."""
+    def on_batch(self, frames: DataFrame, batch_id: int) -> None:
         classified = image_plans.classify_frames(frames).persist()
         try:
             self.dead.write(image_plans.dead_letters(classified), batch_id)
@@ -121,54 +55,24 @@ class ImageRollupMaintainer:
         finally:
             classified.unpersist()
 
-    def on_batch(self, frames: DataFrame, batch_id: int) -> None:
-        self.log_frames(frames, batch_id)
-        touched = self.touched(batch_id).persist()
+        changed = self.log.batch_rows(batch_id).select(changes.change_key("ImageId").alias("ImageId")).distinct()
+        moved = self._images(batch_id, changed).unionByName(self._images(batch_id + 1, changed))
+        listings = moved.select("OrderId").dropna().distinct().persist()
         try:
-            self.refresh(touched, batch_id).unpersist()
+            new = image_rollup(self._images(batch_id + 1).join(listings, "OrderId", "left_semi"))
+            old = self.rollups.latest(["images_order_id"], batch_id, listings)
+            self.rollups.write(upsert_diff(old, new, ["images_order_id"], image_plans.ROLLUP_VALUES), batch_id)
         finally:
-            touched.unpersist()
-
-    def touched(self, batch_id: int) -> DataFrame:
-        """Listing ids whose images the logged batch may change."""
-        this = self.log.batch_rows(batch_id).drop("batch")
-        changed = this.select(changes.change_key("ImageId").alias("ImageId")).distinct()
-        images_before = changes.latest_state(
-            self.start.join(changed, "ImageId", "left_semi"),
-            self.log.read_for(changed, before=batch_id).drop("batch"),
-            "ImageId",
-            image_plans.IMAGE_FIELDS,
-        )
-        return touched_listings(this, images_before)
-
-    def images_of(self, listings: DataFrame, upto: int) -> DataFrame:
-        """Current images, as of batch ``upto`` included, of the given listings (cached)."""
-        return images_of(self.start, self.log.read(before=upto + 1).drop("batch"), listings)
-
-    def refresh(self, listings: DataFrame, batch_id: int) -> DataFrame:
-        """Emit the rollup upserts of the given listings for one logged batch.
-
-        ``listings`` holds the listing ids (``order_id``) the batch may change; extra ids are
-        harmless, as unchanged rollups produce no upsert. Returns the current images of those
-        listings, cached for the caller, who unpersists them. A batch touches few listings, so
-        with ``listings`` cached the planner broadcasts it into every semi-join instead of
-        shuffling the logs.
-        """
-        images = self.images_of(listings, batch_id)
-        new = image_rollup(images)
-        old = self.rollup_state(before=batch_id, only=listings)
-        self.rollups.write(upsert_diff(old, new, ["images_order_id"], image_plans.ROLLUP_VALUES), batch_id)
-        return images
-
-    def rollup_state(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The rollup as the keyed upserts of the given batches leave it (tombstones drop keys).
-
-        ``only`` restricts it to those listing ids.
-        """
-        ups = self.rollups.read(before) if only is None else self.rollups.read_for(only.select("order_id"), before)
-        latest = ups.groupBy("images_order_id").agg(
-            F.max_by(F.struct("images_count", "images_urls", "is_delete"), F.col("batch")).alias("s")
-        )
-        return latest.where(~F.col("s.is_delete")).select(
-            "images_order_id", F.col("s.images_count").alias("images_count"), F.col("s.images_urls").alias("images_urls")
-        )
+            listings.unpersist()
+
+    def _images(self, before: int, image_ids: DataFrame | None = None) -> DataFrame:
+        """The images after all batches below ``before``, or only those with the given ids."""
+        start, log = self.start, self.log.read(before)
+        if image_ids is not None:
+            start = start.join(image_ids, "ImageId", "left_semi")
+            log = log.withColumn("_image", changes.change_key("ImageId")).join(image_ids.toDF("_image"), "_image", "left_semi")
+        return changes.latest_state(start, log, "ImageId", image_plans.IMAGE_FIELDS)
+
+    def rollup(self) -> DataFrame:
+        """The rollup after all batches."""
+        return self.rollups.latest(["images_order_id"])

@@ -1,9 +1,7 @@
 """Streaming jobs over a folder of marketplace tables.
 
-Each job lands the change tables it reads into a landing zone under the shared work folder, in
-waves of files in arrival order (as a topic connector would), and runs its streaming query once
-per wave with ``availableNow``: every wave after the first is a stop and a resume from the
-saved offsets and state. The job returns the maintained table once the last wave is in.
+Each job reads the change tables of the folder in place as streams, takes all that is there (``availableNow``)
+and returns the table it maintains. Run again with the same work folder, it would go on from the saved offsets and state.
 """
 
 from __future__ import annotations
@@ -18,159 +16,100 @@ from lotstream.plans.ads import FULL_ADS_SQL, IMAGE_ROLLUP_SQL
 from lotstream.plans.images import IMAGES_CURRENT_STATE_SQL
 from lotstream.plans.listings import ORDERS_CURRENT_STATE_SQL
 from lotstream.session import new_work_folder
-from lotstream.sources import topics
 from lotstream.sources.tables import Marketplace
-from lotstream.streaming.ads import AdMaintainer, combine_streams
+from lotstream.sources.topics import file_stream, table_stream
+from lotstream.streaming.ads import AdMaintainer, marketplace_changes
 from lotstream.streaming.images import ImageRollupMaintainer
 from lotstream.streaming.listings import (
     CumulativeAlertMaintainer,
-    ListingStateMaintainer,
     PriceDropMaintainer,
     closed_steps,
     listing_versions,
+    newest_changes,
     price_drop_stream,
+    stored_listings,
     versions_with_vehicles,
 )
 from lotstream.streaming.runner import run_available
-from lotstream.streaming.tables import land_in_waves
+from lotstream.streaming.tables import BatchTable
 
-WAVES = 3
-#: Landing files are sized by adaptive execution, and each resumed session takes all that landed.
-FILES_PER_WAVE = None
-FILES_PER_TRIGGER = None
+#: Most files of a table in one micro-batch, so that state and output of a long log grow in steps.
+FILES_PER_TRIGGER = 1000
 WATERMARK_DELAY = "1 hour"
-#: Compact the kept logs every this many batches, so batch cost does not grow with the log.
-COMPACT_EVERY = 10
-#: Hash buckets of the kept tables' first key; above one, small batches read only their buckets.
-BUCKETS = 1
-
-
-def file_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    return topics.file_stream(spark, folder, schema, FILES_PER_TRIGGER)
-
-
-def _landing(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    work = new_work_folder(spark, purpose)
-    return work, f"{work}/landing"
 
 
 def orders_state_resumable_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Current listings maintained from the change stream across stops and restarts."""
-    m = Marketplace(spark, folder)
-    work, landing = _landing(spark, "orders-state")
-    state = ListingStateMaintainer(spark, m.ad_orders, f"{work}/state", COMPACT_EVERY)
-    for _ in land_in_waves(m.order_changes, f"{landing}/order_changes", WAVES, FILES_PER_WAVE):
-        stream = file_stream(spark, f"{landing}/order_changes", schemas.ORDER_CHANGES)
-        run_available(stream, f"{work}/checkpoint", state.on_batch)
-    return state.state()
+    """Current listings, kept in the state store and read back from it."""
+    m, work = Marketplace(spark, folder), new_work_folder(spark, "orders-state")
+    newest = newest_changes(table_stream(spark, folder, "order_changes", FILES_PER_TRIGGER))
+    upserts = BatchTable(spark, f"{work}/listing_upserts", newest.schema)
+    run_available(newest, f"{work}/checkpoint", upserts.write, output_mode="update")
+    return stored_listings(m.ad_orders, f"{work}/checkpoint")
 
 
 def stream_price_drop_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per listing, the price trajectory and alert flag held by a streaming aggregate."""
-    m = Marketplace(spark, folder)
-    work, landing = _landing(spark, "price-drop")
-    upserts = PriceDropMaintainer(spark, f"{work}/state", COMPACT_EVERY)
-    for _ in land_in_waves(m.order_changes, f"{landing}/order_changes", WAVES, FILES_PER_WAVE):
-        stream = price_drop_stream(file_stream(spark, f"{landing}/order_changes", schemas.ORDER_CHANGES))
-        run_available(stream, f"{work}/checkpoint", upserts.on_batch, output_mode="update")
+    work = new_work_folder(spark, "price-drop")
+    upserts = PriceDropMaintainer(spark, f"{work}/state")
+    stream = price_drop_stream(table_stream(spark, folder, "order_changes", FILES_PER_TRIGGER))
+    run_available(stream, f"{work}/checkpoint", upserts.on_batch, output_mode="update")
     return upserts.state()
 
 
 def stream_image_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
     """The per-listing image rollup maintained from the raw image topic."""
-    m = Marketplace(spark, folder)
-    work, landing = _landing(spark, "image-rollup")
-    rollup = ImageRollupMaintainer(spark, m.ad_images, f"{work}/state", COMPACT_EVERY, BUCKETS)
-    rollup.initialise()
-    for _ in land_in_waves(m.image_topic, f"{landing}/image_topic", WAVES, FILES_PER_WAVE):
-        stream = file_stream(spark, f"{landing}/image_topic", schemas.IMAGE_TOPIC)
-        run_available(stream, f"{work}/checkpoint", rollup.on_batch)
-    return rollup.rollup_state()
-
-
-def _run_ads(spark: SparkSession, folder: str, purpose: str, **outputs) -> AdMaintainer:
-    m = Marketplace(spark, folder)
-    work, landing = _landing(spark, purpose)
-    ads = AdMaintainer(
-        spark, f"{work}/state", m.ad_orders, m.ad_images, m.sellers, m.vehicles, m.market_info,
-        m.media_types, m.improvements, compact_every=COMPACT_EVERY, buckets=BUCKETS, **outputs,
-    )
-    ads.initialise()
-    orders = land_in_waves(m.order_changes, f"{landing}/order_changes", WAVES, FILES_PER_WAVE)
-    frames = land_in_waves(m.image_topic, f"{landing}/image_topic", WAVES, FILES_PER_WAVE)
-    for _ in zip(orders, frames):
-        stream = combine_streams(
-            file_stream(spark, f"{landing}/order_changes", schemas.ORDER_CHANGES),
-            file_stream(spark, f"{landing}/image_topic", schemas.IMAGE_TOPIC),
-        )
-        run_available(stream, f"{work}/checkpoint", ads.on_batch)
+    work = new_work_folder(spark, "image-rollup")
+    rollup = ImageRollupMaintainer(spark, Marketplace(spark, folder).ad_images, f"{work}/state")
+    run_available(table_stream(spark, folder, "image_topic", FILES_PER_TRIGGER), f"{work}/checkpoint", rollup.on_batch)
+    return rollup.rollup()
+
+
+def _maintained_ads(spark: SparkSession, folder: str, tables: list[str], documents: bool = False) -> AdMaintainer:
+    m, work = Marketplace(spark, folder), new_work_folder(spark, "full-ads")
+    ads = AdMaintainer(m, f"{work}/state", tables, documents)
+    run_available(marketplace_changes(m, tables, FILES_PER_TRIGGER), f"{work}/checkpoint", ads.on_batch)
     return ads
 
 
 def stream_full_ads_job(spark: SparkSession, folder: str) -> DataFrame:
     """Full ads maintained from the listing and image change streams."""
-    return _run_ads(spark, folder, "full-ads").ad_state()
-
-
-def stream_search_documents_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents in the search index after the streams, kept by index and delete actions."""
-    ads = _run_ads(spark, folder, "search-documents", documents=True)
-    return ads.search_state().select("order_id", "vehicle_id")
+    return _maintained_ads(spark, folder, ["ad_orders", "ad_images"]).full_ads()
 
 
-def full_ad_archive_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Each full ad as the micro-batches that changed it left it; versions in between are not archived."""
-    ads = _run_ads(spark, folder, "full-ad-archive", archive=True, archive_records_per_file=200)
-    return ads.archive.read().withColumnRenamed("batch", "archived_in_batch").drop("is_delete")
+def full_ads_all_sources_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Full ads maintained from the change streams of all seven tables that they are built from."""
+    return _maintained_ads(spark, folder, list(schemas.CHANGE_LOGS)).full_ads()
 
 
-def stream_graph_merge_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The recommendation graph's nodes and edges, each added once however often it recurs."""
-    ads = _run_ads(spark, folder, "graph-merge", graph=True)
-    return ads.graph.read().withColumnRenamed("batch", "added_in_batch")
+def stream_search_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in the search index after the streams, kept by index and delete actions."""
+    ads = _maintained_ads(spark, folder, ["ad_orders", "ad_images"], documents=True)
+    return ads.search_documents().select("order_id", "vehicle_id")
 
 
 def order_versions_with_vehicles_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every listing version joined with its vehicles by an append-only stream-stream join."""
-    m = Marketplace(spark, folder)
-    work, landing = _landing(spark, "order-versions")
-    snapshot = changes.snapshot_envelopes(m.ad_orders, "OrderId").select(
-        "op", "before", "after", F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("timestamp").alias("ts")
-    )
-    snapshot.write.mode("append").parquet(f"{landing}/order_changes")
-    orders = land_in_waves(m.order_changes, f"{landing}/order_changes", WAVES, FILES_PER_WAVE)
-    cars = land_in_waves(m.vehicles, f"{landing}/vehicles", WAVES, FILES_PER_WAVE)
-    for _ in zip(orders, cars):
-        versions = listing_versions(file_stream(spark, f"{landing}/order_changes", schemas.ORDER_CHANGES))
-        vehicles = file_stream(spark, f"{landing}/vehicles", schemas.VEHICLES)
-        run_available(
-            versions_with_vehicles(versions, vehicles), f"{work}/checkpoint", sink_path=f"{work}/versions"
-        )
-    return spark.read.parquet(f"{work}/versions")
+    m, work = Marketplace(spark, folder), new_work_folder(spark, "order-versions")
+    changes.snapshot_envelopes(m.ad_orders, "OrderId").write.parquet(f"{work}/start")
+    start = file_stream(spark, f"{work}/start", schemas.ORDER_CHANGES)
+    log = table_stream(spark, folder, "order_changes", FILES_PER_TRIGGER)
+    vehicles = table_stream(spark, folder, "vehicles", FILES_PER_TRIGGER)
+    joined = versions_with_vehicles(listing_versions(start.unionByName(log)), vehicles)
+    run_available(joined, f"{work}/checkpoint", sink_path=f"{work}/versions")
+    return spark.read.schema(joined.schema).parquet(f"{work}/versions")
 
 
 def stream_cumulative_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Single-alert cumulative windows emitted as the watermark passes, late rows dropped.
-
-    The alert revisions arrive in the order their changes were delivered, so a change delivered
-    hours late produces a late revision, which the watermark then drops.
-    """
-    m = Marketplace(spark, folder)
-    work, landing = _landing(spark, "cumulative-alerts")
-    delivered = m.order_changes.select("seq", F.monotonically_increasing_id().alias("_delivered"))
-    first_delivery = delivered.groupBy("seq").agg(F.min("_delivered").alias("_delivered"))
-    revisions = alerts.alert_revisions(alerts.price_changes(m.order_changes)).join(first_delivery, "seq")
+    """Single-alert cumulative windows emitted as the watermark passes, late rows dropped."""
+    work = new_work_folder(spark, "cumulative-alerts")
+    revisions = alerts.alert_revisions(alerts.price_changes(Marketplace(spark, folder).order_changes))
+    revisions.write.parquet(f"{work}/revisions")
     windows = CumulativeAlertMaintainer(spark, f"{work}/state", alerts.HOUR, alerts.DAY)
-    watermark = None
-    for _ in land_in_waves(revisions, f"{landing}/revisions", WAVES, FILES_PER_WAVE, arrival="_delivered"):
-        stream = file_stream(spark, f"{landing}/revisions", revisions.drop("_delivered").schema)
-        query = run_available(
-            closed_steps(stream, WATERMARK_DELAY, alerts.HOUR, alerts.DAY), f"{work}/checkpoint", windows.on_batch
-        )
-        progress = query.lastProgress or {}
-        watermark = (progress.get("eventTime") or {}).get("watermark", watermark)
-    cutoff = F.to_timestamp(F.lit(watermark)) if watermark else None
-    return windows.windows(cutoff)
+    stream = file_stream(spark, f"{work}/revisions", revisions.schema, FILES_PER_TRIGGER)
+    steps = closed_steps(stream, WATERMARK_DELAY, alerts.HOUR, alerts.DAY)
+    progress = run_available(steps, f"{work}/checkpoint", windows.on_batch).lastProgress or {}
+    watermark = (progress.get("eventTime") or {}).get("watermark")
+    return windows.windows(F.to_timestamp(F.lit(watermark)) if watermark else None)
 
 
 # Reference SQL (DuckDB) for the jobs whose final state is fully determined.
@@ -187,6 +126,33 @@ fa AS MATERIALIZED ({FULL_ADS_SQL.replace('FROM ad_orders', 'FROM cur_orders').r
 SELECT * FROM fa
 """
 
+
+
+def _current_table_sql(table: str, log: str) -> str:
+    """A table after its change log, for the logs that hold typed rows."""
+    key = schemas.KEYS[table]
+    return f"""
+SELECT unnest(w.r) FROM (
+  SELECT arg_max({{'op': op, 'r': r}}, seq) AS w FROM (
+    SELECT DISTINCT ON (seq) seq, op, "after" AS r, CASE WHEN "after" IS NOT NULL THEN "after".{key} ELSE "before".{key} END AS k
+    FROM {log}) WHERE k IS NOT NULL GROUP BY k) WHERE w.op <> 'd' AND w.r IS NOT NULL
+UNION ALL
+SELECT * FROM {table} WHERE {key} IS NOT NULL AND {key} NOT IN (
+  SELECT k FROM (SELECT CASE WHEN "after" IS NOT NULL THEN "after".{key} ELSE "before".{key} END AS k FROM {log}) WHERE k IS NOT NULL)
+"""
+
+
+def _full_ads_all_sources_sql() -> str:
+    current = {"ad_orders": ORDERS_CURRENT_STATE_SQL, "ad_images": IMAGES_CURRENT_STATE_SQL}
+    ads = FULL_ADS_SQL
+    for table, log in schemas.CHANGE_LOGS.items():
+        current.setdefault(table, _current_table_sql(table, log))
+        ads = ads.replace(f"FROM {table}", f"FROM now_{table}")
+    return "WITH " + ", ".join(f"now_{table} AS MATERIALIZED ({sql})" for table, sql in current.items()) + ads.replace("WITH", ",", 1)
+
+
+FULL_ADS_ALL_SOURCES_SQL = _full_ads_all_sources_sql()
+
 STREAM_SEARCH_DOCUMENTS_SQL = f"""
 SELECT order_id, vehicle_id FROM ({STREAM_FULL_ADS_SQL}) WHERE status_id = 1
 """

@@ -1,7 +1,7 @@
 """Streaming maintainers over the listings change stream.
 
-- :class:`ListingStateMaintainer` keeps the current listings table and survives stops, restarts
-  and re-run batches.
+- :func:`newest_changes` keeps each listing's newest change in the state store, from which
+  :func:`stored_listings` reads the current listings.
 - :func:`price_drop_stream` holds each listing's price trajectory in the state store and emits
   keyed upserts that raise, revise and withdraw alerts.
 - :func:`versions_with_vehicles` is an append-only stream-stream join that keeps every version.
@@ -23,36 +23,31 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from lotstream import schemas
 from lotstream.operators.cumulative import expand_runs, runs_from_steps
 from lotstream.plans import alerts
-from lotstream.plans.listings import current_listings
+from lotstream.plans.listings import LISTING_FIELDS
 from lotstream.operators import changes
-from lotstream.streaming.tables import BatchTable, KeyedBatchTable
+from lotstream.streaming.tables import BatchTable
 
-ENVELOPE_COLUMNS = ["op", "before", "after", "seq", "ts"]
+def newest_changes(order_changes: DataFrame) -> DataFrame:
+    """Per listing, its newest change, as a streaming aggregate (update mode).
 
-
-class ListingStateMaintainer:
-    """Current listings = start table merged with every change logged by the stream.
-
-    Each micro-batch appends its changes to a :class:`BatchTable` under its batch id; the state
-    is the latest change per key over the start table and all logged batches (the same function
-    as the batch job), so the order of batches, late rows and re-runs cannot change it.
+    Spark's state store keeps one change per listing, so late and replayed changes can't win, and a restart
+    goes on from the committed state.
     """
+    change = F.struct("op", F.col("after").alias("row"), "seq")
+    keyed = order_changes.select(changes.change_key("OrderId").alias("OrderId"), change.alias("change"), "seq")
+    return keyed.where("OrderId is not null").groupBy("OrderId").agg(F.max_by("change", "seq").alias("change"))
 
-    def __init__(self, spark: SparkSession, start: DataFrame, folder: str, compact_every: int = 0):
-        self.start = start
-        self.log = KeyedBatchTable(
-            spark, f"{folder}/order_change_log", schemas.ORDER_CHANGES,
-            key=lambda: [changes.change_key("OrderId")], order="seq", compact_every=compact_every,
-        )
 
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.write(batch.select(*ENVELOPE_COLUMNS), batch_id)
-
-    def state(self, before: int | None = None) -> DataFrame:
-        return current_listings(self.start, self.log.read(before).select(*ENVELOPE_COLUMNS))
+def stored_listings(start: DataFrame, checkpoint: str) -> DataFrame:
+    """The current listings: ``start`` and what the state store of ``newest_changes`` holds."""
+    state = start.sparkSession.read.format("statestore").load(checkpoint)
+    newest = f"value.{state.schema['value'].dataType.fieldNames()[0]}"
+    held = state.select("key.OrderId", F.col(newest).alias("change"))
+    unchanged = start.where("OrderId is not null").join(held, "OrderId", "left_anti")
+    present = held.where("change.op <> 'd' and change.row is not null").select("change.row.*")
+    return unchanged.select(*LISTING_FIELDS).unionByName(present)
 
 
 def price_drop_stream(order_changes: DataFrame) -> DataFrame:
@@ -77,6 +72,7 @@ PRICE_STATE = StructType(
         StructField("prev_price", IntegerType()),
         StructField("price_drop_percentage", LongType()),
         StructField("is_alert", BooleanType()),
+        StructField("is_delete", BooleanType()),
     ]
 )
 
@@ -84,20 +80,14 @@ PRICE_STATE = StructType(
 class PriceDropMaintainer:
     """Writes each batch's keyed alert upserts; the newest upsert per listing is its state."""
 
-    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 0):
-        self.upserts = KeyedBatchTable(
-            spark, f"{folder}/price_drop_upserts", PRICE_STATE,
-            key=lambda: [F.col("order_id")], compact_every=compact_every,
-        )
+    def __init__(self, spark: SparkSession, folder: str):
+        self.upserts = BatchTable(spark, f"{folder}/price_drop_upserts", PRICE_STATE)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.upserts.write(batch, batch_id)
+        self.upserts.write(batch.withColumn("is_delete", F.lit(False)), batch_id)
 
     def state(self) -> DataFrame:
-        latest = self.upserts.read().groupBy("order_id").agg(
-            F.max_by(F.struct(*[c for c in PRICE_STATE.fieldNames() if c != "order_id"]), F.col("batch")).alias("s")
-        )
-        return latest.select("order_id", "s.*")
+        return self.upserts.latest(["order_id"])
 
     def alerts(self) -> DataFrame:
         """The keyed alert topic as compaction would leave it: withdrawn alerts are gone."""

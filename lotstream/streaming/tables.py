@@ -1,4 +1,4 @@
-"""Tables written by micro-batches, idempotently, and the landing zone that feeds file streams.
+"""Tables written by micro-batches, idempotently.
 
 ``foreachBatch`` runs at least once per batch id: after a failure Spark re-runs the last batch
 with the same id and the same input. A :class:`BatchTable` therefore stores each batch's rows
@@ -9,16 +9,14 @@ which lets a batch compare against exactly the state its predecessors left behin
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-from lotstream.session import new_work_folder
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch"
-BUCKET = "bucket"
 #: Batch id used for the start state that exists before the first micro-batch.
 START = -1
 
@@ -30,196 +28,41 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.full_schema = StructType(schema.fields + [StructField(BATCH, LongType(), True)])
-        self.partitions = [BATCH]
-        self.bucket: Callable[[], Column] | None = None
 
-    def write(self, df: DataFrame, batch_id: int, records_per_file: int = 0) -> None:
+    def write(self, df: DataFrame, batch_id: int) -> None:
         """Replace the rows of one batch (dynamic partition overwrite)."""
-        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
-            BATCH, F.lit(batch_id).cast("bigint")
-        )
-        if self.bucket is not None:
-            rows = rows.withColumn(BUCKET, self.bucket())
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         (
-            rows.write.mode("overwrite")
+            rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", records_per_file)
-            .partitionBy(*self.partitions)
+            .partitionBy(BATCH)
             .parquet(self.path)
         )
 
-    def _all(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.full_schema).parquet(self.path)
-        except Exception as err:  # no batch written yet
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            return self.spark.createDataFrame([], self.full_schema)
-
-    def _visible(self, df: DataFrame) -> DataFrame:
-        return df.drop(BUCKET) if BUCKET in df.columns else df
-
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or the rows of batches with an id below ``before`` (partition pruned)."""
-        df = self._all()
-        return self._visible(df if before is None else df.where(F.col(BATCH) < before))
+        schema = StructType([*self.schema.fields, StructField(BATCH, LongType(), True)])
+        try:
+            df = self.spark.read.schema(schema).parquet(self.path)
+        except AnalysisException as error:  # no batch written yet
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+        return df if before is None else df.where(F.col(BATCH) < before)
 
     def batch_rows(self, batch_id: int) -> DataFrame:
         """Exactly the rows one batch wrote."""
-        return self._visible(self._all().where(F.col(BATCH) == batch_id))
-
-
-class KeyedBatchTable(BatchTable):
-    """A batch table of keyed rows where the newest row per key wins, compacted periodically.
-
-    Without compaction every read scans all batches ever written, so a long-running stream gets
-    slower batch by batch. Every ``compact_every`` batches the winners per key (deletes and
-    tombstones included, so an old replay can still not revive a key) are written as a snapshot
-    under the batch id; reads take the newest snapshot below the requested point plus the
-    batches after it, and partition pruning skips everything older. Compaction is a
-    deterministic function of the batches, so re-running a batch rewrites the same snapshot.
-
-    ``key`` builds the key columns; ``order`` names the column that orders rows of one key
-    (a log position); without it the later batch wins.
-
-    With ``buckets`` above one, every batch and snapshot is also partitioned by a hash bucket
-    of the first key column, and :meth:`read_for` joins on that bucket too: when a micro-batch
-    touches few keys, dynamic partition pruning then reads only their buckets instead of the
-    whole table.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Callable[[], list[Column]],
-        order: str | None = None,
-        compact_every: int = 0,
-        buckets: int = 1,
-    ):
-        super().__init__(spark, f"{path}/batches", schema)
-        self.key = key
-        self.order = order
-        self.compact_every = compact_every
-        self.buckets = buckets
-        self.snapshots = BatchTable(
-            spark, f"{path}/snapshots", StructType(schema.fields + [StructField("from_batch", LongType(), True)])
-        )
-        if buckets > 1:
-            for table in (self, self.snapshots):
-                table.full_schema = StructType(table.full_schema.fields + [StructField(BUCKET, IntegerType(), True)])
-                table.partitions = [BATCH, BUCKET]
-                table.bucket = self.bucket_of
-        self._snapshot_ids: set[int] | None = None
+        return self.read().where(F.col(BATCH) == batch_id).drop(BATCH)
 
-    def bucket_of(self, key: Column | None = None) -> Column:
-        """The hash bucket of a key value (by default of the row's first key column)."""
-        value = self.key()[0] if key is None else key
-        return F.pmod(F.xxhash64(value), F.lit(self.buckets)).cast("int")
+    def latest(self, keys: Sequence[str], before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows that keyed upserts leave: of each key the newest one, unless ``is_delete`` marks it as gone.
 
-    def snapshot_ids(self) -> set[int]:
-        """Ids of the snapshots written so far: listed once, then kept as compaction adds them."""
-        if self._snapshot_ids is None:
-            self._snapshot_ids = {r[0] for r in self.snapshots.read().select(BATCH).distinct().collect()}
-        return self._snapshot_ids
-
-    def write(self, df: DataFrame, batch_id: int, records_per_file: int = 0) -> None:
-        super().write(df, batch_id, records_per_file)
-        if self.compact_every and batch_id >= 0 and (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-
-    def compact(self, upto: int) -> None:
-        """Write the winners per key over all batches up to ``upto`` as snapshot ``upto``."""
-        rows = self.read(before=upto + 1)
-        rank = F.struct(F.col(self.order), F.col(BATCH)) if self.order else F.col(BATCH)
-        names = [*self.schema.fieldNames(), BATCH]
-        keyed = rows.select(*[k.alias(f"_key{i}") for i, k in enumerate(self.key())], *names)
-        winners = keyed.groupBy(*[c for c in keyed.columns if c.startswith("_key")]).agg(
-            F.max_by(F.struct(*names), rank).alias("_w")
-        )
-        self.snapshots.write(
-            winners.select(*[F.col(f"_w.{n}").alias(n) for n in self.schema.fieldNames()],
-                           F.col(f"_w.{BATCH}").alias("from_batch")),
-            upto,
-        )
-        self.snapshot_ids().add(upto)
-
-    def _parts(self, before: int | None) -> list[DataFrame]:
-        """Newest snapshot below ``before`` and the batches after it, bucket column kept."""
-        recent = self._all() if before is None else self._all().where(F.col(BATCH) < before)
-        if not self.compact_every:
-            return [recent]
-        earlier = [i for i in self.snapshot_ids() if before is None or i < before]
-        base = max(earlier) if earlier else None
-        if base is None:
-            return [recent]
-        kept = [BUCKET] if self.buckets > 1 else []
-        snapshot = self.snapshots._all().where(F.col(BATCH) == base).select(
-            *self.schema.fieldNames(), F.col("from_batch").alias(BATCH), *kept
-        )
-        return [snapshot, recent.where(F.col(BATCH) > base)]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        parts = self._parts(before)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return self._visible(out)
-
-    def read_for(self, ids: DataFrame, before: int | None = None) -> DataFrame:
-        """Rows whose first key is one of ``ids`` (a one-column frame), as :meth:`read` would.
-
-        With bucketing, the distinct buckets of the ids (at most ``buckets`` small integers)
-        are fetched first and become a partition filter, so a batch that touches few keys
-        lists and reads only their buckets; the semi-join on the key then keeps the exact rows.
+        ``only`` has one column with the values of the first key that are wanted.
         """
-        wanted = ids.select(F.col(ids.columns[0]).alias("_wanted"))
-        only = None
-        if self.buckets > 1:
-            touched = [r[0] for r in wanted.select(self.bucket_of(F.col("_wanted"))).distinct().collect()]
-            if len(touched) < self.buckets:
-                only = F.col(BUCKET).isin(touched)
-        out = None
-        for part in self._parts(before):
-            if only is not None:
-                part = part.where(only)
-            keyed = part.withColumn("_first_key", self.key()[0])
-            matched = keyed.join(wanted, F.col("_first_key") == F.col("_wanted"), "left_semi")
-            matched = self._visible(matched.drop("_first_key"))
-            out = matched if out is None else out.unionByName(matched)
-        return out
-
-
-def land_in_waves(
-    df: DataFrame, folder: str, waves: int, files_per_wave: int | None = None, arrival: str | None = None
-) -> Iterator[int]:
-    """Write a table into a landing folder in ``waves`` contiguous chunks of arrival order.
-
-    Yields after each wave so the caller can run (or resume) a stream over what has landed, as
-    a connector landing a topic would. Files are sized by adaptive execution unless
-    ``files_per_wave`` fixes their number. Arrival order is ``arrival`` when given, else the order
-    Spark reads the table in. Wave bounds come from approximate quantiles, so only
-    ``waves - 1`` numbers reach the driver.
-
-    The order in which Spark reads a table can differ from one read to the next, for example when
-    executors join. So one job gives every row its wave and stores it, and the waves land from
-    that stored copy: each row lands exactly once, whatever changes between waves.
-    """
-    order = F.col(arrival) if arrival else F.monotonically_increasing_id()
-    probs = [i / waves for i in range(1, waves)]
-    bounds = df.select(order.alias("_arrival")).approxQuantile("_arrival", probs, 0.001) if probs else []
-    wave_of = sum((F.coalesce(F.col("_arrival") >= bound, F.lit(False)).cast("int") for bound in bounds), F.lit(0))
-    staged = f"{new_work_folder(df.sparkSession, 'waves')}/rows"
-    df.withColumn("_arrival", order).withColumn("_wave", wave_of).write.partitionBy("_wave").parquet(staged)
-    rows = df.sparkSession.read.parquet(staged)
-    for wave in range(waves):
-        chunk = rows.where(F.col("_wave") == wave)
-        if files_per_wave:
-            chunk = chunk.coalesce(files_per_wave)
-        else:
-            # Adaptive execution sizes the files by bytes; each file holds a stretch of arrivals.
-            chunk = chunk.repartitionByRange("_arrival")
-        chunk.drop("_arrival", "_wave").write.mode("append").parquet(folder)
-        yield wave
+        upserts = self.read(before)
+        if only is not None:
+            upserts = upserts.join(only.toDF(keys[0]), keys[0], "left_semi")
+        values = [name for name in self.schema.fieldNames() if name not in keys]
+        newest = upserts.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_row"))
+        return newest.select(*keys, "_row.*").where("not is_delete").drop("is_delete")

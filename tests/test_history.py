@@ -91,3 +91,11 @@ def test_graph_keeps_every_price_and_only_whole_rows(spark):
             ("kia", "Rio", "t", 10, 2020, "mini"), ("Kia", None, "t", 8, 2020, "mini"), ("Kia", "Rio", "t", 7, 2020, None)]
     found = history.price_history_graph(spark.createDataFrame(rows, columns)).collect()
     assert sorted(map(tuple, found)) == sorted({row for row in rows if None not in row})
+
+
+def test_merging_versions_again_adds_nothing(spark, sf_small):
+    graph = history.graph_merge_job(spark, sf_small)
+    elements = graph.drop("added_in_batch")
+    whole = history.graph_elements(history.price_history_graph_job(spark, sf_small))
+    assert graph.select("added_in_batch").distinct().count() == 2
+    assert elements.exceptAll(whole).isEmpty() and whole.exceptAll(elements).isEmpty()

@@ -1,4 +1,4 @@
-"""Streaming outputs without a fixed answer: watermark-closed windows, archive and graph merge."""
+"""Cumulative windows that close as the watermark passes."""
 
 import datetime as dt
 import tempfile
@@ -6,10 +6,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lotstream.plans import alerts
-from lotstream.plans.current import current_full_ads
-from lotstream.plans.graph import graph_vertices
-from lotstream.sources.tables import Marketplace
-from lotstream.streaming import jobs
 from lotstream.streaming.listings import CumulativeAlertMaintainer, closed_steps
 from lotstream.streaming.runner import run_available
 
@@ -51,23 +47,3 @@ def test_watermark_closes_steps_and_drops_late_rows(spark):
     assert "c" not in ends  # later than the watermark delay when it arrived
     assert sorted(ends["d"]) == list(range(10, 25))
     assert max(r.window_end for r in out) <= dt.datetime.fromisoformat(watermark.replace("Z", "")).replace(tzinfo=None)
-
-
-def test_archive_keeps_every_version(spark, sf_small, oracle):
-    archive = jobs.full_ad_archive_job(spark, sf_small)
-    start = archive.where(F.col("archived_in_batch") == -1)
-    later = archive.where(F.col("archived_in_batch") >= 0)
-    n_start = oracle(sf_small).rows(f"SELECT count(*) FROM ({jobs.FULL_ADS_SQL})")[1][0][0]
-    assert start.count() == n_start
-    assert later.count() > 0
-    assert later.select("order_id", "vehicle_id", "archived_in_batch").distinct().count() == later.count()
-
-
-def test_graph_merge_adds_each_node_and_edge_once(spark, sf_small):
-    graph = jobs.stream_graph_merge_job(spark, sf_small)
-    keyed = graph.select("element", "vertex_id", "family")
-    assert keyed.distinct().count() == graph.count()
-    nodes = graph.where("element = 'node'").select("vertex_id")
-    # Every node of the ads as they end up must have been added at some batch.
-    expected = graph_vertices(current_full_ads(Marketplace(spark, sf_small)))
-    assert expected.join(nodes, ["vertex_id"], "left_anti").count() == 0

@@ -1,98 +1,73 @@
-"""Streaming maintainers: final state equals the batch answer, across stops, restarts and re-runs."""
+"""Streams: their final state equals the batch answer, however the logs are cut, stopped and run again."""
 
 import os
-import tempfile
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotstream import schemas
 from lotstream.plans import listings
+from lotstream.plans.ads import AD_KEYS
+from lotstream.sources.tables import Marketplace
 from lotstream.streaming import jobs
-from lotstream.streaming.listings import ListingStateMaintainer
+from lotstream.streaming.ads import AdMaintainer, combined_changes
+from lotstream.streaming.images import ImageRollupMaintainer
+from lotstream.streaming.listings import PriceDropMaintainer, newest_changes, stored_listings
 from lotstream.streaming.runner import run_available
-from lotstream.streaming.tables import BatchTable, land_in_waves
+from lotstream.streaming.tables import BatchTable
 from tests.oracle import assert_same_rows
 
 CASES = [
     (jobs.orders_state_resumable_job, jobs.ORDERS_STATE_RESUMABLE_SQL),
     (jobs.stream_price_drop_job, jobs.STREAM_PRICE_DROP_SQL),
     (jobs.stream_image_rollup_job, jobs.STREAM_IMAGE_ROLLUP_SQL),
+    (jobs.stream_full_ads_job, jobs.STREAM_FULL_ADS_SQL),
+    (jobs.full_ads_all_sources_job, jobs.FULL_ADS_ALL_SOURCES_SQL),
     (jobs.order_versions_with_vehicles_job, jobs.ORDER_VERSIONS_WITH_VEHICLES_SQL),
     (jobs.stream_search_documents_job, jobs.STREAM_SEARCH_DOCUMENTS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_final_state_matches_reference_sql(spark, oracle, sf_small, job, sql):
-    assert_same_rows(job(spark, sf_small), oracle(sf_small), sql)
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_final_state_matches_reference_sql(spark, oracle, request, job, sql, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(job(spark, folder), oracle(folder), sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
-def test_final_state_on_odd_tables(spark, oracle, odd_dir, job, sql):
-    assert_same_rows(job(spark, odd_dir), oracle(odd_dir), sql)
+def land(df: DataFrame, folder: str, files: int) -> None:
+    """The rows of ``df`` as so many files, which a stream with one file for each trigger takes as batches."""
+    df.repartition(files).write.mode("append").parquet(folder)
 
 
-def test_full_ads_stream_on_odd_tables(spark, oracle, odd_dir):
-    assert_same_rows(jobs.stream_full_ads_job(spark, odd_dir), oracle(odd_dir), jobs.STREAM_FULL_ADS_SQL)
+def test_listings_survive_a_restart_and_a_batch_run_again(spark, sf_small, tmp_path):
+    """A crash after the sink write but before the commit makes Spark run that batch again."""
+    m, checkpoint, landing = Marketplace(spark, sf_small), f"{tmp_path}/checkpoint", f"{tmp_path}/log"
+    newest = None
 
-
-@pytest.mark.parametrize("compact_every", [0, 1, 2])
-def test_rerun_batch_is_idempotent(spark, sf_small, compact_every):
-    folder = tempfile.mkdtemp(prefix="state-")
-    start = spark.read.parquet(f"{sf_small}/ad_orders.parquet")
-    log = spark.read.schema(schemas.ORDER_CHANGES).parquet(f"{sf_small}/order_changes.parquet")
-    state = ListingStateMaintainer(spark, start, folder, compact_every)
-    first, second = log.randomSplit([0.5, 0.5], seed=3)
-    state.on_batch(first, 0)
-    state.on_batch(second, 1)
-    state.on_batch(second, 1)  # Spark re-runs a batch after a failure with the same id and input
-    expected = listings.current_listings(start, log)
-    assert sorted(state.state().collect()) == sorted(expected.collect())
-
-
-def test_restart_after_crash_before_commit(spark, sf_small):
-    """A crash after the sink write but before the commit makes Spark re-run that batch."""
-    work = tempfile.mkdtemp(prefix="restart-")
-    start = spark.read.parquet(f"{sf_small}/ad_orders.parquet")
-    log = spark.read.schema(schemas.ORDER_CHANGES).parquet(f"{sf_small}/order_changes.parquet")
-    state = ListingStateMaintainer(spark, start, f"{work}/state", compact_every=2)
-    landing, checkpoint = f"{work}/landing", f"{work}/checkpoint"
-    for _ in land_in_waves(log, landing, waves=2, files_per_wave=2):
+    def run():
+        nonlocal newest
         stream = spark.readStream.schema(schemas.ORDER_CHANGES).option("maxFilesPerTrigger", 1).parquet(landing)
-        run_available(stream, checkpoint, state.on_batch)
-    commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
-    # Lose the last commit record, as a crash between sink write and commit would.
-    os.remove(f"{checkpoint}/commits/{commits[-1]}")
-    crc = f"{checkpoint}/commits/.{commits[-1]}.crc"
-    if os.path.exists(crc):
-        os.remove(crc)
-    stream = spark.readStream.schema(schemas.ORDER_CHANGES).option("maxFilesPerTrigger", 1).parquet(landing)
-    run_available(stream, checkpoint, state.on_batch)
-    assert sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()) == commits
-    expected = listings.current_listings(start, log)
-    assert sorted(state.state().collect()) == sorted(expected.collect())
-
-
-def test_compaction_keeps_winners_and_tombstones(spark):
-    # Made-up changes of two listings: a delete followed by a late replay of an older update.
-    rows = [
-        ("u", None, ("a", "t", 10, 1, 1), 1, None),
-        ("d", ("a", "t", 10, 1, 1), None, 3, None),
-        ("u", None, ("a", "t", 9, 1, 1), 2, None),
-        ("c", None, ("b", "s", 5, 1, 2), 4, None),
-    ]
-    log = spark.createDataFrame(rows, schemas.ORDER_CHANGES)
-    start = spark.createDataFrame([("a", "t", 11, 1, 1)], schemas.AD_ORDERS)
-    state = ListingStateMaintainer(spark, start, tempfile.mkdtemp(prefix="compact-"), compact_every=1)
-    for i, row in enumerate(log.collect()):
-        state.on_batch(spark.createDataFrame([row], schemas.ORDER_CHANGES), i)
-    assert state.log.snapshots.read().select("batch").distinct().count() == 4
-    assert [tuple(r) for r in state.state().collect()] == [("b", "s", 5, 1, 2)]
-
-
-def test_batch_table_reads_earlier_batches_only(spark):
-    table = BatchTable(spark, tempfile.mkdtemp(prefix="bt-") + "/t", schemas.STATUSES)
+        newest = newest_changes(stream)
+        upserts = BatchTable(spark, f"{tmp_path}/upserts", newest.schema)
+        run_available(newest, checkpoint, upserts.write, output_mode="update")
+        return upserts
+
+    for part in m.order_changes.randomSplit([0.5, 0.5], seed=3):
+        land(part, landing, 2)
+        upserts = run()
+    rows, commits = upserts.read().count(), sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    assert run().read().count() == rows
+    assert sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()) == commits and len(commits) >= 4
+    expected = listings.current_listings(m.ad_orders, m.order_changes)
+    assert sorted(stored_listings(m.ad_orders, checkpoint).collect()) == sorted(expected.collect())
+
+
+def test_batch_table_reads_earlier_batches_only(spark, tmp_path):
+    table = BatchTable(spark, f"{tmp_path}/t", schemas.STATUSES)
     assert table.read().count() == 0
     rows = spark.createDataFrame([(1, "a"), (2, "b")], schemas.STATUSES)
     table.write(rows, 0)
@@ -100,36 +75,65 @@ def test_batch_table_reads_earlier_batches_only(spark):
     table.write(rows.where("StatusId = 2"), 1)
     assert table.read().count() == 3
     assert table.read(before=1).count() == 2
-    assert table.read().where(F.col("batch") == 1).count() == 1
-
-
-@pytest.mark.parametrize(
-    "job,sql",
-    [(jobs.stream_full_ads_job, jobs.STREAM_FULL_ADS_SQL), (jobs.stream_image_rollup_job, jobs.STREAM_IMAGE_ROLLUP_SQL)],
-    ids=["full_ads", "image_rollup"],
-)
-@pytest.mark.parametrize("buckets", [1, 4])
-def test_streams_with_compaction_after_every_batch(spark, oracle, sf_small, monkeypatch, job, sql, buckets):
-    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
-    monkeypatch.setattr(jobs, "BUCKETS", buckets)
-    assert_same_rows(job(spark, sf_small), oracle(sf_small), sql)
-
-
-def test_bucketed_reads_prune_to_the_wanted_buckets(spark, sf_small):
-    from lotstream.operators import changes
-    from lotstream.streaming.tables import KeyedBatchTable
-
-    log = spark.read.schema(schemas.ORDER_CHANGES).parquet(f"{sf_small}/order_changes.parquet")
-    table = KeyedBatchTable(
-        spark, tempfile.mkdtemp(prefix="buckets-") + "/log", schemas.ORDER_CHANGES,
-        key=lambda: [changes.change_key("OrderId")], order="seq", compact_every=2, buckets=16,
-    )
-    first, second, third = log.randomSplit([0.3, 0.3, 0.4], seed=5)
-    for i, part in enumerate([first, second, third]):
-        table.write(part, i)
-    ids = log.where("after.OrderId IS NOT NULL").select("after.OrderId").distinct().orderBy("OrderId").limit(2)
-    got = table.read_for(ids, before=3)
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "bucket" in plan and " IN (" in plan
-    expected = table.read(before=3).join(ids, changes.change_key("OrderId") == ids["OrderId"], "left_semi")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert table.batch_rows(1).count() == 1
+
+
+def test_batch_cuts_do_not_change_full_ads(spark, sf_small, oracle, tmp_path, batches=4):
+    """All seven logs, cut at random, so that many changes arrive batches late; the last batch runs twice."""
+    m = Marketplace(spark, sf_small)
+    ads = AdMaintainer(m, str(tmp_path), list(schemas.CHANGE_LOGS))
+    logs = combined_changes({table: m.table(log) for table, log in schemas.CHANGE_LOGS.items()})
+    parts = logs.randomSplit([1.0] * batches, seed=batches)
+    for i, part in enumerate([*parts, parts[-1]]):
+        ads.on_batch(part, min(i, batches - 1))
+    assert_same_rows(ads.full_ads(), oracle(sf_small), jobs.FULL_ADS_ALL_SOURCES_SQL)
+
+
+def test_image_rollup_in_batches(spark, sf_small, oracle, tmp_path):
+    m = Marketplace(spark, sf_small)
+    rollup = ImageRollupMaintainer(spark, m.ad_images, str(tmp_path))
+    parts = m.image_topic.randomSplit([1.0, 1.0, 1.0], seed=1)
+    for i in (0, 1, 1, 2):
+        rollup.on_batch(parts[i], i)
+    assert_same_rows(rollup.rollup(), oracle(sf_small), jobs.STREAM_IMAGE_ROLLUP_SQL)
+
+
+def test_one_changed_row_updates_just_its_ads(spark, sf_small, tmp_path):
+    m = Marketplace(spark, sf_small)
+    ads = AdMaintainer(m, str(tmp_path), list(schemas.CHANGE_LOGS))
+    ads.full_ads().write.parquet(f"{tmp_path}/at_start")
+    start = spark.read.parquet(f"{tmp_path}/at_start")
+    seller, gone = [r[0] for r in start.groupBy("customer_id").count().orderBy(F.desc("count"), "customer_id").limit(2).collect()]
+    model = start.where(~F.col("customer_id").isin(seller, gone)).first()["market_info_id"]
+
+    def change(table: str, op: str, key, **values):
+        row = m.table(table).where(F.col(schemas.KEYS[table]) == key)
+        after = F.struct(*[F.lit(values[c]).cast(t).alias(c) if c in values else F.col(c) for c, t in row.dtypes])
+        before = F.struct(*row.columns)
+        empty = F.lit(None).cast(m.table(table).schema)
+        return row.select(
+            F.lit(op).alias("op"), before.alias("before"), (empty if op == "d" else after).alias("after"), F.lit(1).cast("long").alias("seq")
+        )
+
+    def upserts(batch_id: int, table: str, log: DataFrame):
+        ads.on_batch(combined_changes({t: log if t == table else change(t, "u", None) for t in schemas.CHANGE_LOGS}), batch_id)
+        return ads.ads.batch_rows(batch_id)
+
+    pairs = lambda df: sorted(map(tuple, df.select(*AD_KEYS).collect()))
+    renamed = upserts(0, "sellers", change("sellers", "u", seller, LastName="Made-up"))
+    assert pairs(renamed) == pairs(start.where(F.col("customer_id") == seller))
+    assert {(r.last_name, r.is_delete) for r in renamed.collect()} == {("Made-up", False)}
+    removed = upserts(1, "sellers", change("sellers", "d", gone))
+    assert pairs(removed.where("is_delete")) == pairs(removed) == pairs(start.where(F.col("customer_id") == gone))
+    dearer = upserts(2, "market_info", change("market_info", "u", model, MarketPrice=1_234_567))
+    assert pairs(dearer) == pairs(start.where((F.col("market_info_id") == model) & (F.col("customer_id") != gone)))
+    assert {r.market_price for r in dearer.collect()} == {1_234_567}
+
+
+def test_price_alerts_are_withdrawn(spark, tmp_path):
+    alerts = PriceDropMaintainer(spark, str(tmp_path))
+    columns = "order_id string, first_price int, last_price int, prev_price int, price_drop_percentage long, is_alert boolean"
+    alerts.on_batch(spark.createDataFrame([("a", 10, 5, 8, 50, True), ("b", 10, 5, 8, 50, True)], columns), 0)
+    alerts.on_batch(spark.createDataFrame([("a", 10, 9, 10, 10, False)], columns), 1)
+    assert [r.order_id for r in alerts.alerts().collect()] == ["b"]
+    assert alerts.state().count() == 2
