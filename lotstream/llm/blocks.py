@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 #: Bytes of text for each range of keys, or part of the corpus.
 PART_BYTES = 16 << 20
 
+#: Marks are kept in a table of two to the power of this many bits (32 MB), whatever the size of the corpus.
+TABLE_BITS = 28
+
 BLOCK = "block int, keys array<bigint>, counts array<bigint>"
 
 
@@ -55,3 +58,25 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     totals = np.zeros(len(distinct), np.int64)
     np.add.at(totals, place, counts)
     return distinct, totals, place
+
+
+def marks(hashes: np.ndarray) -> pa.Table:
+    """The bits of the table that stand for these 64-bit hashes, as rows for ``bit_table``."""
+    bits = np.unique(hashes >> np.uint64(64 - TABLE_BITS))
+    return pa.table({"place": (bits >> np.uint64(6)).astype(np.int64), "bit": (bits & np.uint64(63)).astype(np.int32)})
+
+
+MARKS = "place long, bit int"
+
+
+def bit_table(marked: DataFrame) -> np.ndarray:
+    """The table with all bits of ``marked`` set. Hashes that share a bit can't be told apart, so a mark says maybe."""
+    words = marked.groupBy("place").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
+    table[words["place"].to_numpy()] = words["bits"].to_numpy()
+    return table.view(np.uint8)
+
+
+def is_marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes >> np.uint64(64 - TABLE_BITS)
+    return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)

@@ -8,9 +8,9 @@ left counts, the one in order of last parts meets it for the right counts, and t
 without their first or last word gives the counts of extensions. Spark sorts both streams of such a join and merges them in
 step, so no table of phrases is held in memory.
 
-Most phrases are rare. A first pass counts pairs of neighbouring words by their hashes and marks the frequent ones in a
-bit table of fixed size. Longer phrases are only counted where all their pairs are marked. A pair that is marked by
-mistake costs time but changes no result.
+Most words and phrases are rare. A first pass counts words and pairs of neighbouring words by their hashes and marks the
+frequent ones in a bit table of fixed size. Only marked words are counted by themselves, and longer phrases only where all
+their pairs are marked. What is marked by mistake costs time but changes no result.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotstream.llm.blocks import BLOCK, add_up, blocks, flat, parts_of
+from lotstream.llm.blocks import BLOCK, MARKS, add_up, bit_table, blocks, flat, is_marked, marks, parts_of
 from lotstream.llm.tables import Workspace, read_table
 from lotstream.llm.words import BYTE_CODES, SPACE, Texts, mix, texts_of, word_bounds, word_hashes
 
@@ -36,9 +36,6 @@ LEAST_COUNT = 30
 #: Phrases of each language in the report.
 REPORTED = 2000
 
-#: Marked pairs are kept in a table of two to the power of this many bits (32 MB).
-TABLE_BITS = 28
-
 #: What ends a piece of text, apart from its end; no phrase goes beyond.
 _PIECE_ENDS = np.zeros(256, bool)
 _PIECE_ENDS[[*b".,;:!?", *range(10, 14)]] = True
@@ -91,45 +88,43 @@ def _phrases(batch: pa.RecordBatch) -> Iterator[tuple[_Phrases, pa.Array]]:
         yield _Phrases(texts, languages[rows]), batch.column("lang").slice(rows.start, len(texts))
 
 
-def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bit table in which all pairs of neighbouring words that occur ``least`` times are marked."""
+def frequent_parts(docs: DataFrame, least: int) -> np.ndarray:
+    """A bit table in which all words and pairs of neighbouring words that occur ``least`` times are marked."""
     parts = parts_of(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [phrases.hashes(np.flatnonzero(phrases.goes_on), 2) for phrases, _ in _phrases(batch)]
-            if pairs:
-                yield blocks(*np.unique(np.concatenate(pairs), return_counts=True), parts)
+            found = [np.empty(0, np.uint64)]
+            for phrases, _ in _phrases(batch):
+                found += [phrases.words, phrases.hashes(np.flatnonzero(phrases.goes_on), 2)]
+            yield blocks(*np.unique(np.concatenate(found), return_counts=True), parts)
 
     def mark(block: pa.Table) -> pa.Table:
         keys, totals, _ = add_up(flat(block["keys"]).view(np.uint64), flat(block["counts"]))
-        bits = np.unique(keys[totals >= least] >> np.uint64(64 - TABLE_BITS))
-        return pa.table({"place": (bits >> np.uint64(6)).astype(np.int64), "bit": (bits & np.uint64(63)).astype(np.int32)})
+        return marks(keys[totals >= least])
 
-    marked = docs.mapInArrow(count, BLOCK).groupBy("block").applyInArrow(mark, "place long, bit int")
-    marked = marked.groupBy("place").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    table[marked["place"].to_numpy()] = marked["bits"].to_numpy()
-    return table.view(np.uint8)
+    return bit_table(docs.mapInArrow(count, BLOCK).groupBy("block").applyInArrow(mark, MARKS))
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
-    """How often each word, and each phrase that occurs ``least`` times, occurs: ``lang``, ``size``, ``phrase``, ``n``.
+    """How often each phrase, or single word, that occurs ``least`` times occurs: ``lang``, ``size``, ``phrase``, ``n``.
 
-    ``docs`` needs ``text`` and ``lang``, neither null. All occurrences count, overlapping ones too.
+    ``docs`` needs ``text`` and ``lang``, neither null. All occurrences count, overlapping ones too. The empty phrase of
+    size 0 has the number of all words of a language.
     """
-    marked = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))
+    marked = docs.sparkSession.sparkContext.broadcast(frequent_parts(docs, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = marked.value
         for batch in batches:
             for phrases, languages in _phrases(batch):
+                n_words = np.bincount(phrases.row, minlength=len(languages))
+                none = [pa.array(np.zeros(len(n_words), np.int32)), pa.array([""] * len(n_words), pa.string())]
+                yield pa.RecordBatch.from_arrays([languages, *none, pa.array(n_words)], ["lang", "size", "phrase", "n"])
                 pairs = np.flatnonzero(phrases.goes_on)
-                place = phrases.hashes(pairs, 2) >> np.uint64(64 - TABLE_BITS)
-                bits = table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
                 goes_on = np.zeros(len(phrases.words) + longest, bool)
-                goes_on[pairs[bits > 0]] = True
-                at = np.arange(len(phrases.words))
+                goes_on[pairs[is_marked(table, phrases.hashes(pairs, 2))]] = True
+                at = np.flatnonzero(is_marked(table, phrases.words))
                 for size in range(1, longest + 1):
                     _, which, n = np.unique(phrases.hashes(at, size), return_index=True, return_counts=True)
                     one = at[which]
@@ -140,7 +135,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
                     at = at[goes_on[at + size - 1]]
 
     counted = docs.mapInArrow(count, "lang string, size int, phrase string, n long")
-    return counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("size") == 1) | (F.col("n") >= least))
+    return counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("size") == 0) | (F.col("n") >= least))
 
 
 def _joined(words: Column) -> Column:
@@ -163,8 +158,8 @@ def collocations(
     workspace = Workspace(docs.sparkSession, "collocations")
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     counts = workspace.store(phrase_counts(docs, least, longest))
-    words = counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= least)
+    words = counts.where("size = 0").select("lang", "n")
+    frequent = counts.where("size > 0")
 
     split = F.split("phrase", " ")
     phrases = frequent.where("size > 1").select("lang", "size", "phrase", F.col("n").alias("a"), split.alias("words"))
