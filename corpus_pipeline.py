@@ -29,9 +29,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that repeat earlier ones. Those of which nothing is left go."""
-    columns = docs.columns
-    kept = dedup_lines(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(columns)
+    count = max(docs.columns, key=len) + "_removed"  # a name that no column has
+    kept = dedup_lines(docs, count).where((F.col(count) == 0) | (F.trim("text") != ""))
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
