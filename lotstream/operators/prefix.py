@@ -42,6 +42,7 @@ def running_non_null(
     order: str,
     first: Sequence[str] = (),
     last: Sequence[str] = (),
+    previous: Sequence[str] = (),
     following: str | None = None,
     number: str | None = None,
     rows: int = SEGMENT_ROWS,
@@ -50,7 +51,8 @@ def running_non_null(
 
     For each row and each column ``c`` in ``first``, ``first_c`` is the value of ``c`` on the
     row with the smallest ``order`` among the rows of the same key with ``order`` at most this
-    row's and a non-null ``c``; ``last_c`` likewise with the largest ``order``. ``following`` names a column for the
+    row's and a non-null ``c``; ``last_c`` likewise with the largest ``order``. ``previous_c`` is the value, null or not, on
+    the key's row before this one, for each ``c`` in ``previous``. ``following`` names a column for the
     next ``order`` of the key, ``number`` one for the row's number within the key, from 1. ``order`` holds whole numbers,
     each once within a key. ``df`` is read several times, so store it first if it is costly.
     """
@@ -61,8 +63,9 @@ def running_non_null(
         "*",
         *[F.first(c, ignorenulls=True).over(so_far).alias(f"_lf_{c}") for c in first],
         *[F.last(c, ignorenulls=True).over(so_far).alias(f"_ll_{c}") for c in last],
+        *[F.lag(c).over(inside).alias(f"_lp_{c}") for c in previous],
         *([F.lead(order).over(inside).alias("_next")] if following else []),
-        *([F.row_number().over(inside).alias("_number")] if number else []),
+        *([F.row_number().over(inside).alias("_number")] if number or previous else []),
     )
 
     summary = staged.where(F.col(SEGMENT).isNotNull()).groupBy(key, SEGMENT).agg(
@@ -70,6 +73,7 @@ def running_non_null(
         F.min(order).alias("_least"),
         *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_sf_{c}") for c in first],
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_sl_{c}") for c in last],
+        *[F.max_by(c, order).alias(f"_sp_{c}") for c in previous],
     )
     across = Window.partitionBy(key).orderBy(SEGMENT)
     before = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -80,6 +84,7 @@ def running_non_null(
         F.lead("_least").over(across).alias("_after"),
         *[F.first(f"_sf_{c}", ignorenulls=True).over(before).alias(f"_cf_{c}") for c in first],
         *[F.last(f"_sl_{c}", ignorenulls=True).over(before).alias(f"_cl_{c}") for c in last],
+        *[F.lag(f"_sp_{c}").over(across).alias(f"_cp_{c}") for c in previous],
     )
 
     joined = local.join(carried, (F.col(key) == F.col("_key")) & (F.col(SEGMENT) == F.col("_of")), "left")
@@ -87,6 +92,7 @@ def running_non_null(
         *[F.col(c) for c in df.columns],
         *[F.coalesce(F.col(f"_cf_{c}"), F.col(f"_lf_{c}")).alias(f"first_{c}") for c in first],
         *[F.coalesce(F.col(f"_ll_{c}"), F.col(f"_cl_{c}")).alias(f"last_{c}") for c in last],
+        *[F.when(F.col("_number") == 1, F.col(f"_cp_{c}")).otherwise(F.col(f"_lp_{c}")).alias(f"previous_{c}") for c in previous],
         *([F.coalesce("_next", "_after").alias(following)] if following else []),
         *([(F.col("_number") + F.coalesce("_before", F.lit(0))).alias(number)] if number else []),
     )

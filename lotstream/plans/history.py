@@ -134,6 +134,13 @@ def price_history_graph(versions: DataFrame) -> DataFrame:
     ).dropna().distinct()
 
 
+def erase_sellers(versions: DataFrame, closed: DataFrame) -> DataFrame:
+    """``versions`` without names, e-mail addresses and pictures of the sellers in ``closed`` (``customer_id``)."""
+    marked = versions.join(closed.select("customer_id", F.lit(True).alias("_closed")).distinct(), "customer_id", "left")
+    personal = ["first_name", "last_name", "email", "profile_image"]
+    return marked.select(*[F.when(F.col("_closed").isNull(), F.col(c)).alias(c) if c in personal else c for c in versions.columns])
+
+
 def graph_elements(edges: DataFrame) -> DataFrame:
     """The vehicle nodes, family nodes and edges of a graph as rows of one table; ``element`` says which a row is."""
     nodes = {"vehicle": edges.drop("family"), "family": edges.select("family"), "edge": edges}
@@ -162,6 +169,17 @@ def ad_version_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(marketplace_ad_versions(Marketplace(spark, folder)), "ad-archive")
 
 
+def archive_erasure_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A new ad archive in which no version has personal data of sellers whose account is closed.
+
+    A seller is closed who had an account at the start but has none after the sellers' change log.
+    """
+    m = Marketplace(spark, folder)
+    current = changes.latest_state(m.sellers, m.table("seller_changes"), "CustomerId", m.sellers.columns)
+    closed = m.sellers.join(current, "CustomerId", "left_anti").select(F.col("CustomerId").alias("customer_id"))
+    return _stored(erase_sellers(marketplace_ad_versions(m), closed), "erased-ad-archive")
+
+
 def full_ad_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """An archive that gets every version of every full ad appended, so without the position at which each ends."""
     return _stored(marketplace_ad_versions(Marketplace(spark, folder)).drop("until_seq"), "full-ad-archive")

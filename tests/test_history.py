@@ -99,3 +99,17 @@ def test_merging_versions_again_adds_nothing(spark, sf_small):
     whole = history.graph_elements(history.price_history_graph_job(spark, sf_small))
     assert graph.select("added_in_batch").distinct().count() == 2
     assert elements.exceptAll(whole).isEmpty() and whole.exceptAll(elements).isEmpty()
+
+
+def test_closed_sellers_are_erased_and_no_others(spark, sf_small):
+    tables = DuckOracle(sf_small)
+    newest = """SELECT arg_max(op = 'd' OR "after" IS NULL, seq) AS gone, k FROM (
+        SELECT *, CASE WHEN "after" IS NOT NULL THEN "after".CustomerId ELSE "before".CustomerId END AS k FROM seller_changes) GROUP BY k"""
+    closed = {row[0] for row in tables.rows(f"SELECT k FROM ({newest}) WHERE gone AND k IS NOT NULL")[1]}
+    whole, erased = history.ad_version_history_job(spark, sf_small), history.archive_erasure_job(spark, sf_small)
+    personal = {"first_name", "last_name", "email", "profile_image"}
+    expected = [
+        tuple(None if name in personal and row.customer_id in closed else row[name] for name in whole.columns) for row in whole.collect()
+    ]
+    assert sorted(map(tuple, erased.collect()), key=repr) == sorted(expected, key=repr)
+    assert closed & {row.customer_id for row in whole.collect()}

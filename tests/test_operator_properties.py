@@ -73,8 +73,8 @@ def keyed_series(draw):
 @given(rows=keyed_series(), most=st.integers(1, 30))
 def test_running_non_null_matches_brute_force(spark, rows, most):
     df = spark.createDataFrame(rows, "k string, seq int, a int, b int")
-    running = running_non_null(df, "k", "seq", ["a"], ["a", "b"], following="next", number="i", rows=most)
-    got = {(r.k, r.seq): (r.first_a, r.last_a, r.last_b, r.next, r.i) for r in running.collect()}
+    running = running_non_null(df, "k", "seq", ["a"], ["a", "b"], ["b"], following="next", number="i", rows=most)
+    got = {(r.k, r.seq): (r.first_a, r.last_a, r.last_b, r.previous_b, r.next, r.i) for r in running.collect()}
     expected = {}
     for k, seq, _, _ in rows:
         seen = sorted((r for r in rows if r[0] == k and r[1] <= seq), key=lambda r: r[1])
@@ -82,7 +82,7 @@ def test_running_non_null_matches_brute_force(spark, rows, most):
         b = [r[3] for r in seen if r[3] is not None]
         later = [r[1] for r in rows if r[0] == k and r[1] > seq]
         expected[(k, seq)] = (
-            a[0] if a else None, a[-1] if a else None, b[-1] if b else None, min(later, default=None), len(seen)
+            a[0] if a else None, a[-1] if a else None, b[-1] if b else None, seen[-2][3] if len(seen) > 1 else None, min(later, default=None), len(seen)
         )
     assert got == expected
 
