@@ -101,18 +101,15 @@ def link_in_buckets(
     placed = workspace.store(placed)
     if finer:
         items, likely = finer[0](workspace.store(placed.select("id").distinct())), finer[1]
-    buckets = placed.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
-    placed = workspace.store(placed.join(buckets, "id").join(items, "id"))
+    placed = workspace.store(placed.join(items, "id"))
     a, b = placed.alias("a"), placed.alias("b")
     apart = (
         (F.col("a.bucket") == F.col("b.bucket"))
         & (F.col("a.id") < F.col("b.id"))
         & (F.col("a.component_id") != F.col("b.component_id"))
         & likely(of("a"), of("b"))
-        # Of all buckets that a pair shares, the first one reports it.
-        & (F.array_min(F.array_intersect("a.buckets", "b.buckets")) == F.col("a.bucket"))
     )
-    rest = a.join(b, apart).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    rest = a.join(b, apart).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     rest = workspace.store(rest.join(tried, ["a", "b"], "left_anti"))
     more = workspace.store(confirm(rest))
     workspace.drop(crowded, placed)
