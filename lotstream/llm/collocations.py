@@ -8,9 +8,9 @@ left counts, the one in order of last parts meets it for the right counts, and t
 without their first or last word gives the counts of extensions. Spark sorts both streams of such a join and merges them in
 step, so no table of phrases is held in memory.
 
-Most words and phrases are rare. A first pass counts words and pairs of neighbouring words by their hashes and marks the
-frequent ones in a bit table of fixed size. Only marked words are counted by themselves, and longer phrases only where all
-their pairs are marked. What is marked by mistake costs time but changes no result.
+Most words and phrases are rare. So shorter phrases are first counted by their hashes, and the frequent ones are marked in a
+bit table of fixed size. Texts are only spelled out and counted where all parts of a phrase are marked. What is marked by
+mistake costs time but changes no result.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,22 +89,54 @@ def _phrases(batch: pa.RecordBatch) -> Iterator[tuple[_Phrases, pa.Array]]:
         yield _Phrases(texts, languages[rows]), batch.column("lang").slice(rows.start, len(texts))
 
 
-def frequent_parts(docs: DataFrame, least: int) -> np.ndarray:
-    """A bit table in which all words and pairs of neighbouring words that occur ``least`` times are marked."""
-    parts = parts_of(docs)
+def _candidates(phrases: _Phrases, table: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each size up to ``longest``, the words at which a phrase begins that may be frequent.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.empty(0, np.uint64)]
-            for phrases, _ in _phrases(batch):
-                found += [phrases.words, phrases.hashes(np.flatnonzero(phrases.goes_on), 2)]
-            yield blocks(*np.unique(np.concatenate(found), return_counts=True), parts)
+    All parts of a frequent phrase are frequent, so both phrases of one word less must be marked, and the phrase itself
+    too unless it is one of the longest.
+    """
+    held = np.zeros(len(phrases.words) + 1, bool)
+    for size in range(1, longest + 1):
+        if size == 1:
+            at = np.arange(len(phrases.words))
+        else:
+            at = np.flatnonzero(phrases.goes_on if size == 2 else held[:-1] & held[1:])
+        if size < longest:
+            at = at[is_marked(table, phrases.hashes(at, size))]
+        yield size, at
+        held[:] = False
+        held[at] = True
+
+
+def frequent_parts(docs: DataFrame, least: int, longest: int) -> np.ndarray:
+    """A bit table in which all words and phrases of fewer than ``longest`` words that occur ``least`` times are marked.
+
+    Each size is counted in a pass of its own, from pairs on, among the phrases that the passes before leave.
+    """
+    parts = parts_of(docs)
 
     def mark(block: pa.Table) -> pa.Table:
         keys, totals, _ = add_up(flat(block["keys"]).view(np.uint64), flat(block["counts"]))
         return marks(keys[totals >= least])
 
-    return bit_table(docs.mapInArrow(count, BLOCK).groupBy("block").applyInArrow(mark, MARKS))
+    def pass_over(size: int, sent: Broadcast | None) -> np.ndarray:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [np.empty(0, np.uint64)]
+                for phrases, _ in _phrases(batch):
+                    if sent is None:
+                        found += [phrases.words, phrases.hashes(np.flatnonzero(phrases.goes_on), 2)]
+                    else:
+                        *_, (_, at) = _candidates(phrases, sent.value, size)
+                        found.append(phrases.hashes(at, size))
+                yield blocks(*np.unique(np.concatenate(found), return_counts=True), parts)
+
+        return bit_table(docs.mapInArrow(count, BLOCK).groupBy("block").applyInArrow(mark, MARKS))
+
+    table = pass_over(2, None)
+    for size in range(3, longest):
+        table |= pass_over(size, docs.sparkSession.sparkContext.broadcast(table))
+    return table
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
@@ -112,7 +145,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
     ``docs`` needs ``text`` and ``lang``, neither null. All occurrences count, overlapping ones too. The empty phrase of
     size 0 has the number of all words of a language.
     """
-    marked = docs.sparkSession.sparkContext.broadcast(frequent_parts(docs, least))
+    marked = docs.sparkSession.sparkContext.broadcast(frequent_parts(docs, least, longest))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = marked.value
@@ -121,18 +154,13 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
                 n_words = np.bincount(phrases.row, minlength=len(languages))
                 none = [pa.array(np.zeros(len(n_words), np.int32)), pa.array([""] * len(n_words), pa.string())]
                 yield pa.RecordBatch.from_arrays([languages, *none, pa.array(n_words)], ["lang", "size", "phrase", "n"])
-                pairs = np.flatnonzero(phrases.goes_on)
-                goes_on = np.zeros(len(phrases.words) + longest, bool)
-                goes_on[pairs[is_marked(table, phrases.hashes(pairs, 2))]] = True
-                at = np.flatnonzero(is_marked(table, phrases.words))
-                for size in range(1, longest + 1):
+                for size, at in _candidates(phrases, table, longest):
                     _, which, n = np.unique(phrases.hashes(at, size), return_index=True, return_counts=True)
                     one = at[which]
                     columns = [languages.take(pa.array(phrases.row[one])), pa.array(np.full(len(n), size, np.int32))]
                     yield pa.RecordBatch.from_arrays(
                         [*columns, phrases.spelled(one, size), pa.array(n)], ["lang", "size", "phrase", "n"]
                     )
-                    at = at[goes_on[at + size - 1]]
 
     counted = docs.mapInArrow(count, "lang string, size int, phrase string, n long")
     return counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("size") == 0) | (F.col("n") >= least))
