@@ -28,6 +28,10 @@ MODULES = [
     "lotstream.plans.catalog",
     "lotstream.plans.quality",
     "lotstream.plans.seeding",
+    "lotstream.plans.history",
+    "lotstream.plans.audit",
+    "lotstream.plans.recommendations",
+    "lotstream.plans.sales",
     "lotstream.streaming.jobs",
 ]
 

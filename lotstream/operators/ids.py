@@ -1,10 +1,8 @@
-"""Row numbering, replication and collision-free drawn ids, without one-partition windows."""
+"""Row numbering, replication and ids from a pool, without one-partition windows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,31 +43,3 @@ def assign_from_pool(rows: DataFrame, row_key: str, pool: DataFrame, pool_id: st
 def replicate_rows(df: DataFrame, copies: int, name: str = "copy") -> DataFrame:
     """Each row ``copies`` times with its copy number 0..copies-1, in one scan."""
     return df.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(name))
-
-
-def distinct_draw(
-    df: DataFrame,
-    key: str,
-    name: str,
-    draw: Callable[[Column, Column], Column],
-    max_rounds: int = 8,
-) -> DataFrame:
-    """Add a drawn value that is distinct over all rows.
-
-    ``draw(key, attempt)`` must be repeatable. Values drawn by more than one row are redrawn
-    with the next attempt number for all but the smallest key, until no value repeats. With a
-    wide value space collisions are rare, so nearly always one check suffices.
-    """
-    out = df.withColumn("_attempt", F.lit(0)).withColumn(name, draw(F.col(key), F.lit(0)))
-    for _ in range(max_rounds):
-        holders = Window.partitionBy(name).orderBy(key)
-        ranked = out.withColumn("_holder", F.row_number().over(holders))
-        if ranked.where(F.col("_holder") > 1).limit(1).count() == 0:
-            return out.drop("_attempt")
-        retry = F.col("_holder") > 1
-        out = ranked.select(
-            *df.columns,
-            F.when(retry, F.col("_attempt") + 1).otherwise(F.col("_attempt")).alias("_attempt"),
-            F.when(retry, draw(F.col(key), F.col("_attempt") + 1)).otherwise(F.col(name)).alias(name),
-        )
-    raise RuntimeError(f"could not draw distinct values of {name} in {max_rounds} rounds")

@@ -39,3 +39,13 @@ def test_draws_are_repeatable_and_in_range(spark):
     assert {r.i for r in first} == {10, 11, 12}
     assert all(len(r.t) == 16 and r.t.isalpha() and r.t.islower() for r in first)
     assert len({r.u for r in first}) == 2000
+
+
+def test_letters_of_different_numbers_differ(spark):
+    numbers = spark.range(20_000).union(spark.range(26**8 - 5, 26**8 + 5)).union(spark.range(2**62, 2**62 + 5))
+    found = draws.with_distinct_letters(numbers, "id", "token", 7)
+    assert found.columns == ["id", "token"]
+    assert found.select("token").distinct().count() == numbers.count()
+    assert found.where("token not rlike '^[a-z]{16}$'").isEmpty()
+    other = draws.with_distinct_letters(numbers, "id", "token", 8)
+    assert found.join(other, ["id", "token"]).isEmpty()
