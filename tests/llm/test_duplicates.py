@@ -167,3 +167,16 @@ def test_similar_vectors(spark):
     assert all(found[i]["kept"] and found[i]["n_links"] == 0 for i, *_ in odd)
     assert all(found[80 + i]["component_id"] == i for i in range(5))
     assert similar_vectors(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_clashing_columns_and_a_text_of_very_many_lines(spark):
+    many = "\n".join(f"line number {'abcdefghij'[i % 10] * (1 + i // 10 % 9)} of the text" for i in range(100_000))
+    rows = [(1, many, 7, "a", "b"), (2, "other words here\n" + many[:200], 7, "a", "b"), (2, None, 7, "a", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_removed int, _removed string, lines string")
+    found = dedup_lines(docs)
+    assert found.columns == ["doc_id", "text", "_removed", "lines", "n_removed"]
+    first = found.where("doc_id = 1").first()
+    assert first.n_removed == 100_000 - 90 and first.text == "\n".join(many.split("\n")[:90])
+    counted = dedup_lines(docs, "count")
+    assert counted.columns == [*docs.columns, "count"]
+    assert {row.n_removed for row in counted.collect()} == {7}
