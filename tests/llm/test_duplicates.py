@@ -7,6 +7,7 @@ import hashlib
 import numpy as np
 import pytest
 
+from lotstream.llm import embeddings
 from lotstream.llm.embeddings import similar_vectors
 from lotstream.llm.lines import dedup_lines
 from lotstream.llm.minhash import DEVIATIONS, MANY_MINIMA, MINIMA, _signatures, near_duplicates
@@ -180,3 +181,48 @@ def test_clashing_columns_and_a_text_of_very_many_lines(spark):
     counted = dedup_lines(docs, "count")
     assert counted.columns == [*docs.columns, "count"]
     assert {row.n_removed for row in counted.collect()} == {7}
+
+
+def test_nearest_cells_are_those_of_a_full_search():
+    rows = np.random.default_rng(3).normal(size=(300, 6))
+    index = embeddings.MultiIndex(rows[:20, :3], rows[20:50, 3:], visits=25)
+    left, right = index.distances(rows)
+    every = (left[:, :, None] + right[:, None, :]).reshape(len(rows), -1)
+    assert (index.nearest_cells(rows) == every.argsort(axis=1)[:, :25]).all()
+    others = rows[::-1]
+    cell = index.nearest_cells(others)[:, 0]
+    nearer = (every < every[np.arange(300), cell][:, None]).sum(axis=1)
+    assert np.abs(index.nearer_cells(rows, others) - nearer).max() <= 1  # rounding may count the cell itself
+
+
+def test_lists_visited_stay_few_as_vectors_grow():
+    rows = np.random.default_rng(5).normal(size=(20_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    for most in (20_000, 200_000, 20_000_000):
+        index = embeddings.fit_index(rows, most)
+        lists = index.lists(index.nearest_cells(rows[:1000]))
+        assert np.mean([len(set(row)) for row in lists]) < 40
+        assert len(index.left) * index.parts * embeddings.LIST_SIZE >= 0.99 * most
+
+
+@pytest.mark.parametrize("list_size", [20, 1000])
+def test_groups_of_similar_vectors_match_brute_force(spark, monkeypatch, list_size):
+    """Chains of vectors, each near the one before it, two labels and a crowded group that is cut into chunks."""
+    monkeypatch.setattr(embeddings, "LIST_SIZE", list_size)
+    monkeypatch.setattr(embeddings, "CHUNK", 50)
+    rng = np.random.default_rng(8)
+    rows = rng.normal(size=(400, 16))
+    rows[200:400] = rows[0] + 0.05 * rng.normal(size=(200, 16))
+    for i in range(20, 120):
+        if i % 5:
+            rows[i] = rows[i - 1] + 0.2 * rng.normal(size=16)
+    rows, labels = rows.astype(np.float32).astype(float), rng.integers(0, 2, 400)
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    leader = np.arange(400)
+    for _ in range(400):
+        leader = np.where(linked, leader, 400).min(axis=1)
+    data = [(i, row.tolist(), int(label), "x") for i, (row, label) in enumerate(zip(rows, labels))]
+    table = spark.createDataFrame(data, "vec_id long, embedding array<float>, label int, list string")
+    found = sorted(similar_vectors(table).collect())
+    assert [(r.n_links, r.component_id) for r in found] == list(zip((linked.sum(axis=1) - 1).tolist(), leader.tolist()))
