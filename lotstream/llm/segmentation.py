@@ -42,8 +42,8 @@ SAMPLES = 2
 #: Logarithm of the weight of a byte that stands for itself.
 BYTE_WEIGHT = -14.0
 
-#: Longest pieces used, in bytes; a model has few longer ones, and each byte of length costs time.
-LONGEST = 16  # two bytes of bits
+#: Words of a batch are handled together up to the place that this many of them reach, and one by one beyond it.
+TOGETHER = 8
 
 #: Bytes of text whose words share their lattices.
 BATCH = 1 << 20
@@ -76,8 +76,10 @@ class Pieces:
         return cls(texts, weights, byte_ids)
 
     def __post_init__(self) -> None:
-        plain = np.setdiff1d([i for i, text in enumerate(self.texts) if 0 < len(text) <= LONGEST], self.byte_ids)
-        self.factors = np.multiply.accumulate(np.full(LONGEST, _FACTOR))
+        self.sizes = np.array([len(text) for text in self.texts])
+        plain = np.setdiff1d(np.flatnonzero(self.sizes), self.byte_ids)
+        self.lengths = np.unique(np.append(self.sizes[plain], 1)).tolist()
+        self.factors = np.multiply.accumulate(np.full(self.lengths[-1], _FACTOR))
         backwards = [np.frombuffer(self.texts[i][::-1], np.uint8) for i in plain]
         keys = np.array([(_CODES[text] * self.factors[: len(text)]).sum() for text in backwards], np.uint64)
         keys *= _FACTOR
@@ -86,6 +88,9 @@ class Pieces:
         slots, first, sizes = np.unique(self.keys >> np.uint64(44), return_index=True, return_counts=True)
         self.used, self.first, self.most = np.zeros(2**20, bool), np.zeros(2**20, np.int32), int(sizes.max())
         self.used[slots], self.first[slots] = True, first
+        known = {self.texts[i] for i in plain}
+        endings = max(1 + sum(text[i:] in known for i in range(len(text) - 1)) for text in known | {b" "})
+        self.width = 8 << max(0, (endings - 1) // 8).bit_length()  # bits of a whole number
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``keys`` belong to pieces, and the ids of these pieces."""
@@ -103,15 +108,18 @@ class Pieces:
 class Lattices:
     """The lattices of distinct words.
 
-    Words are ranked by falling length, and their n-th bytes lie side by side from ``first[n]`` on. For each byte,
-    ``pieces`` holds the piece of each length that ends there, or -1, ``sums`` their summed probabilities and
-    ``logs`` the logarithm of each one's.
+    Words are ranked by falling length, and their n-th bytes lie side by side from ``first[n]`` on. The pieces that end at
+    a byte are its choices, by rising length. They lie in ``pieces`` from ``choices[byte]`` on, with their ``lengths``, the
+    ``logs`` of their probabilities and their ``byte``. Each row of ``sums`` has the summed probabilities of a byte's choices.
     """
 
     first: np.ndarray
+    choices: np.ndarray
+    byte: np.ndarray
     pieces: np.ndarray
-    sums: np.ndarray
+    lengths: np.ndarray
     logs: np.ndarray
+    sums: np.ndarray
 
     @classmethod
     def build(cls, vocabulary: Pieces, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Lattices:
@@ -119,37 +127,68 @@ class Lattices:
         longest = int(sizes.max())
         counts = np.searchsorted(-sizes, -np.arange(longest + 1), "right")
         first = np.cumsum(np.append(0, counts[1:])) - np.append(0, counts[1:])
-        pieces = np.full((counts[1:].sum(), LONGEST), -1, np.int32)
-        sums = np.ones((len(pieces), LONGEST), np.float32)
-        logs = np.full((len(pieces), LONGEST), -np.inf, np.float32)
-        weights = np.append(vocabulary.weights, -np.inf).astype(np.float32)
-        codes, totals = [None], [np.zeros(counts[1], np.float32)]
-        for place in range(1, longest + 1):
-            n, rows = counts[place], slice(first[place], first[place] + counts[place])
-            bytes_here = data[starts[:n] + place - 1]
-            codes.append(_CODES[bytes_here])
-            keys, reach, here = np.zeros(n, np.uint64), min(place, LONGEST), pieces[rows]
-            for length in range(1, reach + 1):
-                keys += codes[place - length + 1][:n] * vocabulary.factors[length - 1]
-                found, ids = vocabulary.find(keys)
-                here[found, length - 1] = ids
-            here[:, 0] = np.where(here[:, 0] < 0, vocabulary.byte_ids[bytes_here], here[:, 0])
-            ways = weights[here[:, :reach].T]
-            for length in range(1, reach + 1):
-                ways[length - 1] += totals[place - length][:n]
-            most = ways.max(axis=0)
-            summed = np.cumsum(np.exp(ways - most), axis=0)
-            totals.append(most + np.log(summed[-1]))
-            sums[rows, :reach] = (summed / summed[-1]).T
-            logs[rows, :reach] = (ways - totals[-1]).T
-            if place >= LONGEST:  # no later piece reaches back so far
-                codes[place - LONGEST + 1] = totals[place - LONGEST] = None
-        return cls(first, pieces, sums, np.minimum(logs, 0, out=logs))
+        place = np.repeat(np.arange(1, longest + 1), counts[1:])
+        rank = np.arange(len(place)) - first[place]
+        at = starts[rank] + place - 1
+        single = vocabulary.byte_ids[data[at]]
+        used, keys, hits = np.ones(len(place), np.int64), np.zeros(len(place), np.uint64), []
+        for length in range(1, min(longest, vocabulary.lengths[-1]) + 1):
+            begin = first[length]  # earlier bytes have less of their word before them
+            keys[begin:] += _CODES[data[at[begin:] - length + 1]] * vocabulary.factors[length - 1]
+            if length in vocabulary.lengths:
+                found, ids = vocabulary.find(keys[begin:])
+                found += begin
+                if length == 1:
+                    single[found] = ids
+                else:
+                    hits.append((found, used[found], ids))
+                    used[found] += 1
+        choices = np.append(0, np.cumsum(used))
+        pieces = np.empty(choices[-1], np.int32)
+        pieces[choices[:-1]] = single
+        for found, number, ids in hits:
+            pieces[choices[found] + number] = ids
+        byte = np.repeat(np.arange(len(place)), used)
+        lengths, weights = vocabulary.sizes[pieces], vocabulary.weights[pieces]
+        back = place[byte] - lengths
+        before = np.where(back == 0, -1, first[back] + rank[byte])
+        totals = cls._totals(first, counts, sizes, choices, weights, lengths, before)
+        logs = np.minimum(weights + totals[before] - totals[byte], 0)
+        summed = np.append(0, np.cumsum(np.exp(logs)))
+        sums = np.ones((len(place), vocabulary.width), np.float32)
+        sums[byte, np.arange(len(byte)) - choices[byte]] = summed[1:] - summed[choices[byte]]
+        sums[np.arange(len(place)), used - 1] = 1
+        return cls(first, choices, byte, pieces, lengths, logs.astype(np.float32), sums)
+
+    @staticmethod
+    def _totals(first, counts, sizes, choices, weights, lengths, before) -> np.ndarray:
+        """The logarithm of the summed weight of all ways to cut each word up to each byte, then 0 for the start of words."""
+        totals = np.zeros(len(choices))
+        together = max(int(np.searchsorted(-counts, -TOGETHER, "right")) - 1, 0)
+        for place in range(1, together + 1):
+            rows = slice(first[place], first[place] + counts[place])
+            begins = choices[rows]
+            some = slice(begins[0], choices[rows.stop])
+            ways = weights[some] + totals[before[some]]
+            begins = begins - begins[0]
+            most = np.maximum.reduceat(ways, begins)
+            ways -= np.repeat(most, np.diff(begins, append=len(ways)))
+            totals[rows] = most + np.log(np.add.reduceat(np.exp(ways), begins))
+        weights, lengths = memoryview(weights), memoryview(lengths)
+        for rank in range(counts[together + 1] if together + 1 < len(counts) else 0):
+            at = first[1 : sizes[rank] + 1] + rank
+            so_far = [0.0, *totals[at[:together]].tolist()]
+            for begin, end in zip(choices[at[together:]].tolist(), choices[at[together:] + 1].tolist()):
+                ways = [weight + so_far[-length] for weight, length in zip(weights[begin:end], lengths[begin:end])]
+                most = max(ways)
+                so_far.append(most + log(sum([exp(way - most) for way in ways])))
+            totals[at] = so_far[1:]
+        return totals
 
 
 @dataclass
 class Draw:
-    """Decisions for all words of a batch, backwards within each word, as places in the flat tables of the lattices.
+    """Decisions for all words of a batch, backwards within each word, as places among the choices of the lattices.
 
     ``pieces`` has their pieces in the order of the text. Those of a word begin at ``first``, and ``costs`` sums the
     negative log probabilities of all decisions before.
@@ -165,29 +204,50 @@ class Draw:
 def draw(lattices: Lattices, ranks: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> Draw:
     """Segments each word, given by its rank in ``lattices``, from its end by the pieces' probabilities."""
     steps, active, left = [], np.arange(len(ranks)), sizes
-    while len(active):
+    number = f"u{lattices.sums.shape[1] // 8}"
+    while len(active) >= TOGETHER:
         at = lattices.first[left] + ranks
         keys = keys * _FACTOR
         level = ((keys >> np.uint64(41)).astype(np.float32) + np.float32(0.5)) / np.float32(2**23)
-        below = np.packbits(lattices.sums[at] < level[:, None], axis=1).view(np.uint16)[:, 0]
-        shorter = np.bitwise_count(below).astype(np.int64)
-        steps.append((active, at * LONGEST + shorter))
-        left = left - shorter - 1
+        below = np.packbits(lattices.sums[at] < level[:, None], axis=1).view(number)[:, 0]
+        chosen = lattices.choices[at] + np.bitwise_count(below)
+        steps.append((active, chosen))
+        left = left - lattices.lengths[chosen]
         more = np.flatnonzero(left)
         active, ranks, left, keys = active[more], ranks[more], left[more], keys[more]
+    rests = {
+        word: _draw_alone(lattices, rank, place, key)
+        for word, rank, place, key in zip(active.tolist(), ranks.tolist(), left.tolist(), keys.tolist()) if place
+    }
     counts = np.zeros(len(sizes), np.int64)
     for active, _ in steps:
         counts[active] += 1
+    for word, rest in rests.items():
+        counts[word] += len(rest)
     first = np.append(0, np.cumsum(counts))
     choices = np.empty(first[-1], np.int64)
     for turn, (active, chosen) in enumerate(steps):
         choices[first[active] + turn] = chosen
-    costs = np.append(0, np.cumsum(-lattices.logs.ravel()[choices].astype(np.float64)))
+    for word, rest in rests.items():
+        choices[first[word + 1] - len(rest) : first[word + 1]] = rest
+    costs = np.append(0, np.cumsum(-lattices.logs[choices].astype(np.float64)))
     forwards = np.repeat(first[:-1] + first[1:] - 1, counts) - np.arange(first[-1])
-    pieces = lattices.pieces.ravel()[choices[forwards]]
+    pieces = lattices.pieces[choices[forwards]]
     return Draw(first, choices, np.repeat(np.arange(len(sizes)), counts), pieces, costs)
 
 
+def _draw_alone(lattices: Lattices, rank: int, left: int, key: int) -> list[int]:
+    """What ``draw`` decides for the rest of one word, without the cost of handling arrays of a few words."""
+    chosen, factor = [], int(_FACTOR)
+    while left:
+        at = int(lattices.first[left]) + rank
+        key = key * factor % 2**64
+        level = np.float32(((key >> 41) + 0.5) / 2**23)
+        chosen.append(int(lattices.choices[at]) + int(lattices.sums[at].searchsorted(level)))
+        left -= int(lattices.lengths[chosen[-1]])
+    return chosen
+
+
 @dataclass
 class Segmentation:
     """One segmentation of a text: its decisions and their words, pieces, and summed costs before each decision."""
@@ -235,33 +295,33 @@ def distinct_segmentations(lattices: Lattices, draws: list[Draw], words: range,
             turn += int(known.costs[start + 1 : stop].searchsorted(known.costs[start] + cost))
             add_leaving(known, start, turn, -value)
             add_leaving(known, turn + 1, stop, -value)
-            excluded = [int(known.choices[turn]) % LONGEST]
-        at, word = int(known.choices[turn]) // LONGEST, int(known.word[turn])
-        shares = enumerate(np.exp(lattices.logs[at].astype(np.float64)).tolist())
-        others = {shorter: share for shorter, share in shares if share > 0 and shorter not in excluded}
+            excluded = [int(known.choices[turn])]
+        at, word = int(lattices.byte[known.choices[turn]]), int(known.word[turn])
+        begin, end = lattices.choices[at : at + 2].tolist()
+        shares = enumerate(np.exp(lattices.logs[begin:end].astype(np.float64)).tolist(), begin)
+        others = {piece: share for piece, share in shares if share > 0 and piece not in excluded}
         if not others:  # they are less likely than a rounding error
             continue
-        shorter = random.choices(list(others), list(others.values()))[0]
-        del others[shorter]
+        chosen = random.choices(list(others), list(others.values()))[0]
+        del others[chosen]
         if others:
             before = float(known.costs[0] - known.costs[turn])
-            add(before + log(sum(others.values())), -value, known, turn, turn + 1, [*excluded, shorter])
+            add(before + log(sum(others.values())), -value, known, turn, turn + 1, [*excluded, chosen])
 
         place = int(lattices.first.searchsorted(at, "right")) - 1
-        rank, left, anew = at - int(lattices.first[place]), place - shorter - 1, [at * LONGEST + shorter]
+        rank, left, anew = at - int(lattices.first[place]), place - int(lattices.lengths[chosen]), [chosen]
         while left:
             at = int(lattices.first[left]) + rank
-            shorter = int(lattices.sums[at].searchsorted(np.float32(random.random())))
-            anew.append(at * LONGEST + shorter)
-            left -= shorter + 1
+            anew.append(int(lattices.choices[at]) + int(lattices.sums[at].searchsorted(np.float32(random.random()))))
+            left -= int(lattices.lengths[anew[-1]])
         begin, later = int(known.word.searchsorted(word)), free(word + 1)
         whole = np.append(known.choices[begin:turn], anew)
-        costs = known.costs[turn] - np.cumsum(lattices.logs.ravel()[anew], dtype=np.float64)
+        costs = known.costs[turn] - np.cumsum(lattices.logs[anew], dtype=np.float64)
         found.append(
             Segmentation(
                 np.concatenate([known.choices[:turn], anew, later.choices]),
                 np.concatenate([known.word[:turn], [word] * len(anew), later.word]),
-                np.concatenate([known.pieces[:begin], lattices.pieces.ravel()[whole[::-1]], later.pieces]),
+                np.concatenate([known.pieces[:begin], lattices.pieces[whole[::-1]], later.pieces]),
                 np.concatenate([known.costs[: turn + 1], costs, later.costs[1:] + (costs[-1] - later.costs[0])]),
             )
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from lotstream.llm.decontamination import find_benchmark_copies
 from lotstream.llm.quality import isotonic, quality_scores
-from lotstream.llm.segmentation import MODEL, decode_segmentations, sample_segmentations
+from lotstream.llm.segmentation import MODEL, Pieces, decode_segmentations, sample_segmentations
 
 
 def model_file() -> str:
@@ -84,6 +84,34 @@ def test_segmentations_decode_and_differ(spark):
     assert {tuple(map(str, row)) for row in again.collect()} == {tuple(map(str, row)) for row in rows}
 
 
+def test_very_long_words_and_long_pieces(spark):
+    """A word of 200,000 letters without a space, and every piece of the model as a text of its own."""
+    letters = "".join(map(chr, np.random.default_rng(4).integers(97, 123, 200_000)))
+    vocabulary = Pieces.load(model_file())
+    whole = [text[1:].decode() for text in vocabulary.texts if text[:1] == b" " and len(text) > 12]
+    texts = [letters, *whole]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    encoded = sample_segmentations(docs, model_file(), samples=2).cache()
+    assert all(row["text"] == texts[row["doc_id"]] for row in decode_segmentations(encoded, model_file()).collect())
+    used = {row["pieces"][0] for row in encoded.where("size(pieces) = 1").collect()}
+    assert max(len(vocabulary.texts[i]) for i in used) > 16
+    alone = sample_segmentations(docs.where("doc_id = 0"), model_file(), samples=2)
+    assert {tuple(row["pieces"]) for row in alone.collect()} == {tuple(row["pieces"]) for row in encoded.where("doc_id = 0").collect()}
+
+
+def test_segmentation_probabilities_match_brute_force(spark):
+    """All ways to cut short texts, weighed one by one."""
+    vocabulary = Pieces.load(model_file())
+    weight = {text: vocabulary.weights[i] for i, text in enumerate(vocabulary.texts) if text}
+    ways = lambda text: [[text[:n], *rest] for n in range(1, len(text) + 1) if text[:n] in weight for rest in ways(text[n:])] if text else [[]]
+    texts = ["thesis", "ñandú", "\x07\x07"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in sample_segmentations(docs, model_file(), samples=4).collect():
+        every = {tuple(way): math.exp(sum(weight[piece] for piece in way)) for way in ways(b" " + texts[row["doc_id"]].encode())}
+        share = every[tuple(vocabulary.texts[i] for i in row["pieces"])] / sum(every.values())
+        assert row["log_probability"] == pytest.approx(math.log(share), abs=1e-4)
+
+
 def test_first_segmentation_follows_its_probability(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit(" the").alias("text"))
     rows = sample_segmentations(docs, model_file(), samples=1).collect()
