@@ -1,4 +1,6 @@
-"""Similar ads, change log breaks and days to sell against their reference SQL and small brute-force versions."""
+"""Similar ads, change log breaks, days to sell and daily stock against their reference SQL and small brute-force versions."""
+
+import datetime as dt
 
 import numpy as np
 import pytest
@@ -15,8 +17,9 @@ from tests.oracle import assert_same_rows
         (recommendations.similar_ads_job, recommendations.SIMILAR_ADS_SQL),
         (audit.change_log_breaks_job, audit.CHANGE_LOG_BREAKS_SQL),
         (sales.days_to_sell_job, sales.DAYS_TO_SELL_SQL),
+        (sales.daily_market_stock_job, sales.DAILY_MARKET_STOCK_SQL),
     ],
-    ids=["similar_ads", "change_log_breaks", "days_to_sell"],
+    ids=["similar_ads", "change_log_breaks", "days_to_sell", "daily_market_stock"],
 )
 def test_matches_reference_sql(spark, oracle, request, job, sql, which):
     folder = request.getfixturevalue(which)
@@ -51,3 +54,21 @@ def test_breaks_of_a_busy_listing(spark, monkeypatch):
     found = audit.change_log_breaks({"ad_orders": (start, spark.createDataFrame(log + log[:50], schemas.ORDER_CHANGES))}).collect()
     assert sorted(r.seq for r in found) == [10 * i for i in range(9, 200, 9)] + [5002]
     assert {(r.table_name, r.record_key) for r in found} == {("ad_orders", "hot")}
+
+
+def test_daily_stock_of_few_listings(spark):
+    """Made-up changes: one listing is sold and returns, one is deleted, and one change has the time of an earlier day."""
+    row = lambda order_id, price, status: (order_id, "t", price, status, 7)
+    at = lambda day: dt.datetime(2026, 3, day, 12)
+    log = [
+        ("u", row("a", 10, 1), row("a", 30, 1), 1, at(2)), ("u", row("a", 30, 1), row("a", 30, 5), 2, at(3)),
+        ("u", row("a", 30, 5), row("a", 20, 1), 3, at(5)), ("d", row("b", 50, 1), None, 5, at(3)), ("u", row("b", 50, 1), row("b", 60, 1), 4, at(4)),
+    ]
+    start = spark.createDataFrame([row("a", 10, 1), row("b", 50, 1)], schemas.AD_ORDERS)
+    vehicles = spark.createDataFrame([("a", 1), ("b", 1)], "OrderId string, MarketInfoId int")
+    makes = spark.createDataFrame([(1, "Make")], "MarketInfoId int, ManufacturerText string")
+    states = sales.daily_listing_states(start, spark.createDataFrame(log + log[:2], schemas.ORDER_CHANGES))
+    found = sales.daily_market_stock(states, vehicles, makes).orderBy("day").collect()
+    assert [(r.day.day, r.active_ads, r.new_ads, r.gone_ads, r.median_price) for r in found] == [
+        (2, 2, 0, 0, 40.0), (3, 0, 0, 2, None), (5, 1, 1, 0, 20.0)
+    ]
