@@ -76,7 +76,7 @@ class Pieces:
         return cls(texts, weights, byte_ids)
 
     def __post_init__(self) -> None:
-        self.sizes = np.array([len(text) for text in self.texts])
+        self.sizes = np.array([len(text) for text in self.texts], np.int16)
         plain = np.setdiff1d(np.flatnonzero(self.sizes), self.byte_ids)
         self.lengths = np.unique(np.append(self.sizes[plain], 1)).tolist()
         self.factors = np.multiply.accumulate(np.full(self.lengths[-1], _FACTOR))
@@ -84,7 +84,7 @@ class Pieces:
         keys = np.array([(_CODES[text] * self.factors[: len(text)]).sum() for text in backwards], np.uint64)
         keys *= _FACTOR
         order = np.argsort(keys)
-        self.keys, self.ids = np.append(keys[order], np.uint64(2**64 - 1)), np.append(plain[order], -1)
+        self.keys, self.ids = np.append(keys[order], np.uint64(2**64 - 1)), np.append(plain[order], -1).astype(np.int32)
         slots, first, sizes = np.unique(self.keys >> np.uint64(44), return_index=True, return_counts=True)
         self.used, self.first, self.most = np.zeros(2**20, bool), np.zeros(2**20, np.int32), int(sizes.max())
         self.used[slots], self.first[slots] = True, first
@@ -127,17 +127,17 @@ class Lattices:
         longest = int(sizes.max())
         counts = np.searchsorted(-sizes, -np.arange(longest + 1), "right")
         first = np.cumsum(np.append(0, counts[1:])) - np.append(0, counts[1:])
-        place = np.repeat(np.arange(1, longest + 1), counts[1:])
-        rank = np.arange(len(place)) - first[place]
+        place = np.repeat(np.arange(1, longest + 1, dtype=np.int32), counts[1:])
+        rank = (np.arange(len(place)) - first[place]).astype(np.int32)
         at = starts[rank] + place - 1
         single = vocabulary.byte_ids[data[at]]
-        used, keys, hits = np.ones(len(place), np.int64), np.zeros(len(place), np.uint64), []
+        used, keys, hits = np.ones(len(place), np.int16), np.zeros(len(place), np.uint64), []
         for length in range(1, min(longest, vocabulary.lengths[-1]) + 1):
             begin = first[length]  # earlier bytes have less of their word before them
             keys[begin:] += _CODES[data[at[begin:] - length + 1]] * vocabulary.factors[length - 1]
             if length in vocabulary.lengths:
                 found, ids = vocabulary.find(keys[begin:])
-                found += begin
+                found = (found + begin).astype(np.int32)
                 if length == 1:
                     single[found] = ids
                 else:
@@ -148,17 +148,24 @@ class Lattices:
         pieces[choices[:-1]] = single
         for found, number, ids in hits:
             pieces[choices[found] + number] = ids
-        byte = np.repeat(np.arange(len(place)), used)
+        del hits, keys, at
+        byte = np.repeat(np.arange(len(place), dtype=np.int32), used)
         lengths, weights = vocabulary.sizes[pieces], vocabulary.weights[pieces]
         back = place[byte] - lengths
-        before = np.where(back == 0, -1, first[back] + rank[byte])
+        before = first.astype(np.int32)[back] + rank[byte]
+        before[back == 0] = -1
+        del back
         totals = cls._totals(first, counts, sizes, choices, weights, lengths, before)
-        logs = np.minimum(weights + totals[before] - totals[byte], 0)
-        summed = np.append(0, np.cumsum(np.exp(logs)))
+        logs = weights
+        logs += totals[before]
+        logs -= totals[byte]
+        logs = np.minimum(logs, 0, out=logs).astype(np.float32)
+        del before, weights
+        summed = np.append(0, np.cumsum(np.exp(logs), dtype=np.float64))
         sums = np.ones((len(place), vocabulary.width), np.float32)
         sums[byte, np.arange(len(byte)) - choices[byte]] = summed[1:] - summed[choices[byte]]
         sums[np.arange(len(place)), used - 1] = 1
-        return cls(first, choices, byte, pieces, lengths, logs.astype(np.float32), sums)
+        return cls(first, choices, byte, pieces, lengths, logs, sums)
 
     @staticmethod
     def _totals(first, counts, sizes, choices, weights, lengths, before) -> np.ndarray:
