@@ -1,8 +1,8 @@
 """Running values per key that stay balanced when one key holds a large share of all rows.
 
 A plain ``Window.partitionBy(key).orderBy(position)`` sends every row of a key to one task. When one listing holds a third
-of a multi-terabyte change log, that task never finishes. Keys are therefore counted first. One with more than
-``SEGMENT_ROWS`` rows is cut at quantiles of its positions into ``SEGMENTS`` segments of about the same number of rows,
+of a multi-terabyte change log, that task never finishes. Keys are therefore counted first, in groups. If no group is
+large, no key is, and each row is shuffled once. A key with more than ``SEGMENT_ROWS`` rows is cut at quantiles of its positions into ``SEGMENTS`` segments of about the same number of rows,
 whatever the session's shuffle settings. Values are computed inside each segment, and what earlier segments carry
 over comes from one summary row per segment. The cuts are checkpointed, so a retried task sees the same segments.
 """
@@ -22,9 +22,18 @@ SEGMENT_ROWS = 5_000_000
 #: Segments of a larger key.
 SEGMENTS = 200
 
+#: Groups in which keys are counted before any key is counted by itself.
+KEY_GROUPS = 1 << 16
+
 SEGMENT = "_segment"
 
 
+def may_have_large_keys(df: DataFrame, key: str, rows: int = SEGMENT_ROWS) -> bool:
+    """Whether some group of keys has more than ``rows`` rows. If not, no key has; the counts shuffled stay few."""
+    group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))
+    return not df.groupBy(group.alias("_group")).count().where(F.col("count") > rows).isEmpty()
+
+
 def segment_rows(df: DataFrame, key: str, order: str, rows: int = SEGMENT_ROWS) -> DataFrame:
     """``df`` with a ``_segment`` number, ascending with ``order``, for keys of more than ``rows`` rows; null for all others."""
     shared_folder(df.sparkSession)  # registers the checkpoint folder when the session has none
@@ -32,7 +41,7 @@ def segment_rows(df: DataFrame, key: str, order: str, rows: int = SEGMENT_ROWS)
     quantiles = F.percentile_approx(order, [i / SEGMENTS for i in range(1, SEGMENTS)])
     cuts = df.join(large, df[key] == large["_large"]).groupBy("_large").agg(quantiles.alias("_cuts")).checkpoint()
     segment = F.size(F.filter("_cuts", lambda cut: cut < F.col(order)))
-    placed = df.join(cuts, df[key] == cuts["_large"], "left")
+    placed = df.join(F.broadcast(cuts), df[key] == cuts["_large"], "left")
     return placed.withColumn(SEGMENT, F.when(F.col("_large").isNotNull(), segment)).drop("_large", "_cuts")
 
 
@@ -54,8 +63,21 @@ def running_non_null(
     row's and a non-null ``c``; ``last_c`` likewise with the largest ``order``. ``previous_c`` is the value, null or not, on
     the key's row before this one, for each ``c`` in ``previous``. ``following`` names a column for the
     next ``order`` of the key, ``number`` one for the row's number within the key, from 1. ``order`` holds whole numbers,
-    each once within a key. ``df`` is read several times, so store it first if it is costly.
+    each once within a key; of rows that share one, in any order, the last has the values of all, and only its ``following``
+    differs from ``order``. ``df`` is read several times, so store it first if it is costly.
     """
+    if not may_have_large_keys(df, key, rows):
+        by_key = Window.partitionBy(key).orderBy(order)
+        until_here = by_key.rowsBetween(Window.unboundedPreceding, 0)
+        return df.select(
+            "*",
+            *[F.first(c, ignorenulls=True).over(until_here).alias(f"first_{c}") for c in first],
+            *[F.last(c, ignorenulls=True).over(until_here).alias(f"last_{c}") for c in last],
+            *[F.lag(c).over(by_key).alias(f"previous_{c}") for c in previous],
+            *([F.lead(order).over(by_key).alias(following)] if following else []),
+            *([F.row_number().over(by_key).cast("bigint").alias(number)] if number else []),
+        )
+
     staged = segment_rows(df, key, order, rows)
     inside = Window.partitionBy(key, SEGMENT).orderBy(order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
@@ -87,7 +109,7 @@ def running_non_null(
         *[F.lag(f"_sp_{c}").over(across).alias(f"_cp_{c}") for c in previous],
     )
 
-    joined = local.join(carried, (F.col(key) == F.col("_key")) & (F.col(SEGMENT) == F.col("_of")), "left")
+    joined = local.join(F.broadcast(carried), (F.col(key) == F.col("_key")) & (F.col(SEGMENT) == F.col("_of")), "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[F.coalesce(F.col(f"_cf_{c}"), F.col(f"_lf_{c}")).alias(f"first_{c}") for c in first],

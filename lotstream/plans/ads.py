@@ -23,21 +23,23 @@ from lotstream.operators.upserts import upsert_diff
 from lotstream.sources.tables import Marketplace
 
 
-def image_rollup(images: DataFrame) -> DataFrame:
+def image_rollup(images: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Per listing: the number of image tags and the tags joined by ``,``.
 
+    ``also`` names other columns of ``images`` of which each combination in a listing gets a row of its own.
+
     A tag is ``<Url>_<Priority>`` and is null when either part is; null tags are not counted.
     Tags are ordered by priority, then URL, so the text does not depend on arrival order.
     The aggregate is partial (map-side) first, so a listing with very many images does not
     ship all its rows through the shuffle.
     """
     tagged = images.where(F.col("OrderId").isNotNull()).select(
-        F.col("OrderId"), F.col("Priority"), F.col("Url"), image_tag(F.col("Url"), F.col("Priority")).alias("tag")
+        F.col("OrderId"), F.col("Priority"), F.col("Url"), image_tag(F.col("Url"), F.col("Priority")).alias("tag"), *also
     )
-    return tagged.groupBy("OrderId").agg(
+    return tagged.groupBy("OrderId", *also).agg(
         F.count("tag").alias("images_count"),
         F.expr("listagg(tag, ',') WITHIN GROUP (ORDER BY Priority, Url)").alias("images_urls"),
-    ).select(F.col("OrderId").alias("images_order_id"), "images_count", "images_urls")
+    ).select(F.col("OrderId").alias("images_order_id"), "images_count", "images_urls", *also)
 
 
 def orders_with_images(orders: DataFrame, rollup: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ each position at which the listing itself or one of its images changes, and hold
 All versions come from one pass over timelines, not from replaying the logs:
 
 1. Each image's changes give the stretches in which it belonged to a listing.
-2. The positions at which a listing's images change are numbered, so a stretch covers a run of numbers, and each number
-   gets the images that cover it. Versions between two such positions share one image text.
+2. Each position at which a listing's images change gets the images whose stretches cover it. Versions between two such
+   positions share one image text.
 3. Per listing, the newest row and the newest image text at each position come from running values, which split
    a listing that holds a large share of all changes.
 
@@ -16,7 +16,7 @@ Delivery order, replays and batches don't matter, since only positions do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotstream.operators import changes
@@ -32,19 +32,30 @@ from lotstream.streaming.tables import START as START_BATCH
 #: Positions that stand for the start tables and for the time after all changes.
 START, END = -1, 2**63 - 1
 
+#: Sellers up to this count (some 150 MB) are sent to all executors; more are joined by a shuffle.
+MOST_SENT = 1_000_000
+
 VERSION_COLUMNS = ["order_id", "vehicle_id", "seq", "until_seq"]
+#: What the recommendation graph takes from a version.
+GRAPH_FIELDS = ["manufacturer_text", "model_text", "site_token", "price", "year", "family_type_text"]
 HISTORY_COLUMNS = VERSION_COLUMNS + [c for c in FULL_AD_COLUMNS if c not in VERSION_COLUMNS]
 
 
-def row_versions(start: DataFrame, log: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """Each row a table has had: ``key``, ``position`` and ``row``, which is null where the key was removed."""
-    image = lambda side: F.struct(*[F.col(f"{side}{f}").alias(f) for f in fields])
+def first_rows(start: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """The rows of a start table as the first versions of their keys: ``key``, ``position`` and ``row``."""
+    row = F.struct(*[f for f in fields if f != key])
+    return start.select(F.col(key).alias("key"), F.lit(START).cast("bigint").alias("position"), row.alias("row")).where("key is not null")
+
+
+def changed_rows(log: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """The versions that a change log gives its keys; ``row`` is null where the key was removed.
+
+    A change that was delivered again has as many equal rows here, at one ``position`` of one ``key``.
+    """
+    row = F.struct(*[F.col(f"after.{f}").alias(f) for f in fields if f != key])
     gone = (F.col("op") == "d") | F.col("after").isNull()
-    changed = changes.dedup_changes(log).select(
-        changes.change_key(key).alias("key"), F.col("seq").alias("position"), F.when(~gone, image("after.")).alias("row")
-    )
-    first = start.select(F.col(key).alias("key"), F.lit(START).cast("bigint").alias("position"), image("").alias("row"))
-    return first.unionByName(changed).where(F.col("key").isNotNull())
+    changed = log.select(changes.change_key(key).alias("key"), F.col("seq").alias("position"), F.when(~gone, row).alias("row"))
+    return changed.where("key is not null")
 
 
 def image_epochs(start_images: DataFrame, image_log: DataFrame) -> DataFrame:
@@ -52,21 +63,25 @@ def image_epochs(start_images: DataFrame, image_log: DataFrame) -> DataFrame:
 
     The rollup's ``images_count`` is null where the listing has no images.
     """
-    versions = _stored(row_versions(start_images, image_log, "ImageId", IMAGE_FIELDS), "image-versions")
+    logged = _stored(changed_rows(image_log, "ImageId", IMAGE_FIELDS), "image-changes")
+    versions = first_rows(start_images, "ImageId", IMAGE_FIELDS).unionByName(logged)
     stretches = running_non_null(versions, "key", "position", following="until").where("row.OrderId is not null")
-    stretches = stretches.select("row.*", "position", F.coalesce("until", F.lit(END)).alias("until"))
-    stretches = _stored(stretches, "image-stretches")
-    edges = stretches.select("OrderId", F.explode(F.array("position", "until")).alias("position")).distinct()
-    numbered = _stored(running_non_null(edges, "OrderId", "position", number="epoch"), "image-epochs")
-
-    at = lambda position, name: numbered.select("OrderId", F.col("position").alias(position), F.col("epoch").alias(name))
-    covered = stretches.join(at("position", "first"), ["OrderId", "position"]).join(at("until", "end"), ["OrderId", "until"])
-    held = covered.select("OrderId", "Priority", "Url", F.explode(F.sequence("first", F.col("end") - 1)).alias("epoch"))
-    # A rollup is made per listing and epoch by giving each pair an id of its own.
-    rollup = image_rollup(held.withColumn("OrderId", F.struct("OrderId", "epoch")))
-    found = rollup.select("images_order_id.*", "images_count", "images_urls")
-    return numbered.where(F.col("position") != END).join(found, ["OrderId", "epoch"], "left").select(
-        F.col("OrderId").alias("order_id"), "position", F.struct("images_count", "images_urls").alias("rollup")
+    stretches = stretches.select("row.*", "position", F.coalesce("until", F.lit(END)).alias("until")).where("position < until")
+
+    # All that follows stays with the listing, so its images are shuffled once.
+    edges = F.flatten(F.collect_set(F.array("position", "until")).over(Window.partitionBy("OrderId")))
+    touched = F.filter(
+        F.array_distinct("edges"), lambda edge: (edge >= F.col("position")) & (edge <= F.col("until")) & (edge < END)
+    )
+    at_edges = stretches.withColumn("edges", edges).select("OrderId", "Priority", "Url", "until", F.explode(touched).alias("epoch"))
+    rollup = image_rollup(at_edges.withColumn("held", F.col("epoch") < F.col("until")), ["epoch", "held"])
+    # Where an image leaves, others may be held.
+    found = F.when(F.col("held"), F.struct("images_count", "images_urls"))
+    newest = rollup.groupBy("images_order_id", "epoch").agg(F.max_by(found, "held").alias("found"))
+    return newest.select(
+        F.col("images_order_id").alias("order_id"),
+        F.col("epoch").alias("position"),
+        F.struct("found.images_count", "found.images_urls").alias("rollup"),
     )
 
 
@@ -86,16 +101,13 @@ def ad_versions(
     ``seq`` is null for the start tables' versions and ``until_seq`` for those that still hold. Sellers, vehicles and catalog
     rows are taken as given.
     """
-    listing = row_versions(start_orders, order_log, "OrderId", LISTING_FIELDS).select(
-        F.col("key").alias("order_id"), "position", F.struct("row").alias("listing")
-    )
-    events = listing.unionByName(image_epochs(start_images, image_log), allowMissingColumns=True)
-    merged = events.groupBy("order_id", "position").agg(
-        F.first("listing", ignorenulls=True).alias("listing"), F.first("rollup", ignorenulls=True).alias("rollup")
-    )
-    timeline = running_non_null(
-        _stored(merged, "listing-timeline"), "order_id", "position", last=["listing", "rollup"], following="until_seq"
-    )
+    listing = first_rows(start_orders, "OrderId", LISTING_FIELDS).unionByName(changed_rows(order_log, "OrderId", LISTING_FIELDS))
+    listing = listing.select(F.col("key").alias("order_id"), "position", F.struct("row").alias("listing"))
+    epochs = _stored(image_epochs(start_images, image_log), "image-epochs")
+    events = listing.unionByName(epochs, allowMissingColumns=True)
+    timeline = running_non_null(events, "order_id", "position", last=["listing", "rollup"], following="until_seq")
+    # A listing and its images can change at one position, and changes can be delivered again: the last row has it all.
+    timeline = timeline.where("until_seq is null or until_seq > position")
     present = timeline.where("last_listing.row is not null and last_rollup.images_count is not null").select(
         "order_id",
         F.col("last_listing.row.CustomerId").alias("customer_id"),
@@ -109,7 +121,12 @@ def ad_versions(
     )
     span = ["seq", "until_seq"]
     cars = full_vehicles(vehicles, market_info, media_types, improvements)
-    return full_ads(full_orders(present, sellers, span), cars, span).select(*HISTORY_COLUMNS)
+    return full_ads(full_orders(present, sent_if_few(sellers), span), cars, span).select(*HISTORY_COLUMNS)
+
+
+def sent_if_few(sellers: DataFrame) -> DataFrame:
+    """``sellers``, marked for broadcast unless they are very many, so that the versions stay where their listing is."""
+    return F.broadcast(sellers) if sellers.count() <= MOST_SENT else sellers
 
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -136,7 +153,8 @@ def price_history_graph(versions: DataFrame) -> DataFrame:
 
 def erase_sellers(versions: DataFrame, closed: DataFrame) -> DataFrame:
     """``versions`` without names, e-mail addresses and pictures of the sellers in ``closed`` (``customer_id``)."""
-    marked = versions.join(closed.select("customer_id", F.lit(True).alias("_closed")).distinct(), "customer_id", "left")
+    closed = sent_if_few(closed.select("customer_id", F.lit(True).alias("_closed")).distinct())
+    marked = versions.join(closed, "customer_id", "left")
     personal = ["first_name", "last_name", "email", "profile_image"]
     return marked.select(*[F.when(F.col("_closed").isNull(), F.col(c)).alias(c) if c in personal else c for c in versions.columns])
 
@@ -187,7 +205,8 @@ def full_ad_archive_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def graph_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     """The recommendation graph of the start tables, to which the ad versions of both change logs are merged."""
-    versions = _stored(marketplace_ad_versions(Marketplace(spark, folder)), "graph-versions")
+    versions = marketplace_ad_versions(Marketplace(spark, folder)).select("seq", *GRAPH_FIELDS)
+    versions = _stored(versions, "graph-versions")
     schema = graph_elements(price_history_graph(versions)).schema
     graph = BatchTable(spark, new_work_folder(spark, "graph") + "/elements", schema)
     merge_graph(graph, versions.where("seq is null"), START_BATCH)

@@ -113,3 +113,13 @@ def test_closed_sellers_are_erased_and_no_others(spark, sf_small):
     ]
     assert sorted(map(tuple, erased.collect()), key=repr) == sorted(expected, key=repr)
     assert closed & {row.customer_id for row in whole.collect()}
+
+
+def test_versions_are_not_shuffled_again_for_sellers_and_vehicles(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(history, "_stored", lambda df, purpose: df)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = history.archive_erasure_job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange hashpartitioning(order_id" in plan and "Exchange hashpartitioning(customer_id" not in plan

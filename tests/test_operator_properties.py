@@ -124,3 +124,10 @@ def test_segments_of_a_hot_key_are_bounded(spark):
     assert sum(sizes.values()) == len(rows)
     assert max(size for (key, _), size in sizes.items() if key == "hot") <= 2 * len(hot) / SEGMENTS
     assert all(segment is None for key, segment in sizes if key != "hot")
+
+
+def test_rows_of_small_keys_are_shuffled_once(spark):
+    df = spark.createDataFrame([("a", 1, 5), ("a", 2, None), ("b", 1, 7)], "k string, seq long, v int")
+    running = running_non_null(df, "k", "seq", last=["v"], following="next")
+    plan = running._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
