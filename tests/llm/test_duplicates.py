@@ -9,7 +9,7 @@ import pytest
 
 from lotstream.llm import embeddings
 from lotstream.llm.embeddings import similar_vectors
-from lotstream.llm.lines import dedup_lines
+from lotstream.llm.lines import dedup_lines, pair_frequencies
 from lotstream.llm.minhash import DEVIATIONS, MANY_MINIMA, MINIMA, _signatures, near_duplicates
 from lotstream.llm.substrings import LENGTH, repeated_spans
 
@@ -150,6 +150,12 @@ def test_lines_with_changed_words(spark):
     assert {row["doc_id"]: row["n_removed"] for row in found} == expected
 
 
+def test_all_pairs_of_words_are_counted(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'red car', 'old bike') AS text", "0 AS runs")
+    levels = pair_frequencies(docs)
+    assert sorted(levels[levels > 0])[-2:] == [int(2 * np.log2(20_001))] * 2
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
