@@ -23,6 +23,15 @@ from lotstream.operators.upserts import upsert_diff
 from lotstream.sources.tables import Marketplace
 
 
+#: Sellers up to this count (some 150 MB) are sent to all executors; more are joined by a shuffle.
+MOST_SENT = 1_000_000
+
+
+def sent_if_few(sellers: DataFrame) -> DataFrame:
+    """``sellers``, marked for broadcast unless they are very many, so that listings are not shuffled by seller."""
+    return F.broadcast(sellers) if sellers.count() <= MOST_SENT else sellers
+
+
 def image_rollup(images: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Per listing: the number of image tags and the tags joined by ``,``.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lotstream.operators import changes
 from lotstream.operators.prefix import running_non_null
-from lotstream.plans.ads import FULL_AD_COLUMNS, full_ads, full_orders, full_vehicles, image_rollup
+from lotstream.plans.ads import FULL_AD_COLUMNS, full_ads, full_orders, full_vehicles, image_rollup, sent_if_few
 from lotstream.plans.images import IMAGE_FIELDS, classify_frames, parsed_changes
 from lotstream.plans.listings import LISTING_FIELDS
 from lotstream.session import new_work_folder
@@ -32,9 +32,6 @@ from lotstream.streaming.tables import START as START_BATCH
 #: Positions that stand for the start tables and for the time after all changes.
 START, END = -1, 2**63 - 1
 
-#: Sellers up to this count (some 150 MB) are sent to all executors; more are joined by a shuffle.
-MOST_SENT = 1_000_000
-
 VERSION_COLUMNS = ["order_id", "vehicle_id", "seq", "until_seq"]
 #: What the recommendation graph takes from a version.
 GRAPH_FIELDS = ["manufacturer_text", "model_text", "site_token", "price", "year", "family_type_text"]
@@ -124,11 +121,6 @@ def ad_versions(
     return full_ads(full_orders(present, sent_if_few(sellers), span), cars, span).select(*HISTORY_COLUMNS)
 
 
-def sent_if_few(sellers: DataFrame) -> DataFrame:
-    """``sellers``, marked for broadcast unless they are very many, so that the versions stay where their listing is."""
-    return F.broadcast(sellers) if sellers.count() <= MOST_SENT else sellers
-
-
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared work folder and read back, so that later steps and retries don't repeat it."""
     path = new_work_folder(df.sparkSession, purpose) + "/rows"

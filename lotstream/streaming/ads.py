@@ -27,7 +27,7 @@ from lotstream import schemas
 from lotstream.operators import changes
 from lotstream.operators.upserts import upsert_diff
 from lotstream.plans import documents as doc_plans
-from lotstream.plans.ads import AD_KEYS, FULL_AD_COLUMNS, full_ads_from
+from lotstream.plans.ads import AD_KEYS, FULL_AD_COLUMNS, full_ads_from, sent_if_few
 from lotstream.plans.images import classify_frames, parsed_changes
 from lotstream.sources.tables import Marketplace
 from lotstream.sources.topics import table_stream
@@ -81,7 +81,8 @@ class AdMaintainer:
         self.start = {table: m.table(table) for table in schemas.CHANGE_LOGS}
         self.tables = tables
         self.log = BatchTable(m.spark, f"{folder}/changes", StructType([StructField(t, change_type(t)) for t in tables]))
-        start_ads = full_ads_from(*self.start.values()).withColumn("is_delete", F.lit(False))
+        first = self.start | {"sellers": sent_if_few(self.start["sellers"])}
+        start_ads = full_ads_from(*first.values()).withColumn("is_delete", F.lit(False))
         self.ads = BatchTable(m.spark, f"{folder}/ad_upserts", start_ads.schema)
         self.documents = BatchTable(m.spark, f"{folder}/search_actions", DOC_ACTION) if documents else None
         self.bulk_path = f"{folder}/search_bulk"
@@ -123,6 +124,7 @@ class AdMaintainer:
             now = {table: self.current(table, batch_id + 1) for table in self.start}
             for table in ("ad_orders", "ad_images", "vehicles"):
                 now[table] = now[table].join(affected.toDF("OrderId"), "OrderId", "left_semi")
+            now["sellers"] = sent_if_few(now["sellers"])
             old = self.ads.latest(AD_KEYS, batch_id, affected)
             self.ads.write(upsert_diff(old, full_ads_from(*now.values()), AD_KEYS, VALUES), batch_id)
         finally:

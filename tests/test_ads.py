@@ -51,3 +51,12 @@ def test_seller_inventory(spark, oracle, request, which):
 
     folder = request.getfixturevalue(which)
     assert_same_rows(current.seller_inventory_job(spark, folder), oracle(folder), current.SELLER_INVENTORY_SQL)
+
+
+def test_sellers_are_sent_unless_they_are_very_many(spark, monkeypatch):
+    from lotstream.plans import ads
+
+    planned = lambda: ads.sent_if_few(spark.range(3).toDF("CustomerId"))._jdf.queryExecution().logical().toString()
+    assert "broadcast" in planned()
+    monkeypatch.setattr(ads, "MOST_SENT", 2)
+    assert "broadcast" not in planned()
