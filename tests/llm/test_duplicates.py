@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 
 from lotstream.llm import embeddings
+from lotstream.llm.components import sharing_buckets
 from lotstream.llm.embeddings import similar_vectors
-from lotstream.llm.lines import dedup_lines, pair_frequencies
+from lotstream.llm.lines import BITS, MOST_BITS, dedup_lines, pair_frequencies, simhash
 from lotstream.llm.minhash import DEVIATIONS, MANY_MINIMA, MINIMA, _signatures, near_duplicates
 from lotstream.llm.substrings import LENGTH, repeated_spans
+from lotstream.llm.tables import Workspace
 
 DOCS = "doc_id long, text string, runs int"
 
@@ -156,6 +158,20 @@ def test_all_pairs_of_words_are_counted(spark):
     assert sorted(levels[levels > 0])[-2:] == [int(2 * np.log2(20_001))] * 2
 
 
+def test_unrelated_lines_are_told_apart_by_their_simhash():
+    words = np.random.default_rng(7).integers(0, 2**63, 500 * 40, dtype=np.uint64)
+    bits = simhash(words, np.arange(501) * 40)
+    assert bits.shape == (500, BITS // 64)
+    near = [(np.bitwise_count(bits[:-by] ^ bits[by:]).sum(axis=1) <= MOST_BITS).sum() for by in range(1, 100)]
+    assert sum(near) <= 1
+
+
+def test_buckets_with_the_same_members_are_compared_once(spark):
+    members = [(i, b) for b in range(10) for i in (1, 2, 3)] + [(i, 10) for i in (1, 2)] + [(4, 11)]
+    found = sharing_buckets(spark.createDataFrame(members, "id long, bucket long"), Workspace(spark, "buckets"))
+    assert sorted((r.bucket, r.id) for r in found.collect()) == [(0, 1), (0, 2), (0, 3), (10, 1), (10, 2)]
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
