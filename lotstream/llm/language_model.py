@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotstream.llm.blocks import BLOCK, add_up, blocks, flat, lists, parts_of, ranges
+from lotstream.llm.blocks import BLOCK, add_up, blocks, distinct, flat, lists, parts_of, ranges
 from lotstream.llm.tables import read_table
-from lotstream.llm.words import mix, texts_of, word_bounds, word_hashes
+from lotstream.llm.words import mix, release_memory, texts_of, word_bounds, word_hashes
 
 #: Words of the longest n-grams.
 ORDER = 2
@@ -62,19 +62,20 @@ class NGrams:
     at: np.ndarray
 
 
-def ngrams_of(tokens: np.ndarray, first: np.ndarray, order: int) -> list[NGrams]:
+def ngrams_of(tokens: np.ndarray, first: np.ndarray, order: int) -> Iterator[NGrams]:
     """The n-grams of each length up to ``order`` within the texts; ``at`` is -1 where a text has too few tokens before."""
-    before = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-    out, names = [], tokens
+    before = np.arange(len(tokens), dtype=np.int32) - np.repeat(first[:-1].astype(np.int32), np.diff(first))
+    names = tokens
     for size in range(1, order + 1):
         if size > 1:
             names = np.append(tokens[:1], mix(names[:-1] * _FACTOR + tokens[1:]))[: len(tokens)]
         ends = np.flatnonzero(before >= size - 1)
-        keys, one, number = np.unique(names[ends], return_index=True, return_inverse=True)
-        at = np.full(len(tokens), -1)
+        keys, one, number = distinct(names[ends])
+        at = np.full(len(tokens), -1, np.int32)
         at[ends] = number
-        out.append(NGrams(keys, ends[one], at))
-    return out
+        del number
+        release_memory()
+        yield NGrams(keys, ends[one], at)
 
 
 @dataclass
@@ -132,17 +133,23 @@ def build_automaton(
         own = states[size - 1] + np.arange(len(seen)) if size < order else suffix_state
         arcs.append(code[has_arc])
         probabilities.append(probability[has_arc])
-        targets.append(np.where(seen, own, suffix_state)[has_arc])
+        targets.append(np.where(seen, own, suffix_state)[has_arc].astype(np.int32))
         if size < order:
             fails_to.append(suffix_state)
             failure.append(prior / (count + prior))
         shorter = probability
+        release_memory()
     arcs = np.concatenate(arcs)
     by_code = np.argsort(arcs)
+    arcs = arcs[by_code]
+    log_probability = np.concatenate(probabilities)[by_code]
+    del probabilities
+    np.log10(log_probability, out=log_probability)
+    release_memory()
     return Automaton(
         n_words,
-        arcs[by_code],
-        np.log10(np.concatenate(probabilities)[by_code]),
+        arcs,
+        log_probability,
         np.concatenate(targets)[by_code],
         np.concatenate(fails_to),
         np.log10(np.concatenate(failure)),
@@ -222,15 +229,17 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, prior: float
         _, totals, place = add_up(flat(block["keys"]), flat(block["counts"]))
         sizes = np.concatenate([chunk.value_lengths().to_numpy() for chunk in block["keys"].chunks])
         bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        release_memory()
         return pa.table([block["part"], block["size"], block["block"], lists(totals[place], bounds)], ["part", "size", "block", "counts"])
 
     def score(part: pa.Table, totals: pa.Table) -> pa.Table:
         tokens, first = tokens_of(part["text"])
-        ngrams = ngrams_of(tokens, first, order)
+        ngrams = list(ngrams_of(tokens, first, order))
         totals = totals.sort_by([("size", "ascending"), ("block", "ascending")])
         counts = np.split(flat(totals["counts"]), np.cumsum([len(ngram.keys) for ngram in ngrams])[:-1])
         words, text = ngrams[0].at, np.repeat(np.arange(len(first) - 1), np.diff(first))
         automaton = build_automaton(ngrams, counts, n_tokens, n_distinct, prior)
+        release_memory()
         single = np.log10((counts[0] + 1) / (n_tokens + n_distinct + 1))
         columns = {
             "doc_id": part["doc_id"],

@@ -5,6 +5,7 @@ Works on the UTF-8 bytes of a batch with NumPy, so no Python object is made per
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -43,6 +44,19 @@ class Texts:
         return len(self.offsets) - 1
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+
+
+def release_memory() -> None:
+    """Gives freed memory back to the system.
+
+    Spark's Python workers live on from task to task. Without this, each would keep about as much as its largest task took.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def texts_of(column: pa.Array, chunk: int = CHUNK) -> Iterator[Texts]:
     """The texts of an Arrow string column in order, about ``chunk`` bytes at a time; null is empty."""
     column = column.fill_null("").cast(pa.large_binary())
@@ -55,6 +69,7 @@ def texts_of(column: pa.Array, chunk: int = CHUNK) -> Iterator[Texts]:
         last = min(max(last, row + 1), len(column))
         yield Texts(row, data[offsets[row] : offsets[last]], offsets[row : last + 1] - offsets[row])
         row = last
+    release_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -56,6 +57,18 @@ def test_scores(spark, order, monkeypatch):
         assert row[2:] == pytest.approx(expected, rel=1e-9)
 
 
+def test_memory_of_numbering_ngrams():
+    """Two million tokens take 16 MB; numbering their pairs takes no more than thirteen times that."""
+    tokens = np.random.default_rng(1).integers(0, 2**63, 2_000_000, dtype=np.uint64)
+    first = np.arange(0, len(tokens) + 1, 1000)
+    tracemalloc.start()
+    for ngrams in language_model.ngrams_of(tokens, first, 2):
+        assert (ngrams.keys[ngrams.at[ngrams.ends]] == ngrams.keys).all()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 13 * tokens.nbytes
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (1, None)], "doc_id int, text string")
     found = score_texts(docs, F.lit(None).cast("boolean")).collect()
