@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from lotstream.llm import embeddings
-from lotstream.llm.components import sharing_buckets
+from lotstream.llm.components import pairs_across_components, sharing_buckets
 from lotstream.llm.embeddings import similar_vectors
 from lotstream.llm.lines import BITS, MOST_BITS, dedup_lines, pair_frequencies, simhash
 from lotstream.llm.minhash import DEVIATIONS, MANY_MINIMA, MINIMA, _signatures, near_duplicates
@@ -172,6 +172,14 @@ def test_buckets_with_the_same_members_are_compared_once(spark):
     assert sorted((r.bucket, r.id) for r in found.collect()) == [(0, 1), (0, 2), (0, 3), (10, 1), (10, 2)]
 
 
+def test_pairs_that_share_many_buckets_are_formed_once(spark):
+    rows = [(i, i % 9, [b for b in range(20) if b != i]) for i in range(10)]
+    members = spark.createDataFrame(rows, "id long, component_id long, buckets array<long>")
+    found = pairs_across_components(members, lambda a, b: a("id") + b("id") < 12).collect()
+    expected = [(a, b) for b in range(10) for a in range(b) if a % 9 != b % 9 and a + b < 12]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
