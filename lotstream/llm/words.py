@@ -69,7 +69,6 @@ def texts_of(column: pa.Array, chunk: int = CHUNK) -> Iterator[Texts]:
         last = min(max(last, row + 1), len(column))
         yield Texts(row, data[offsets[row] : offsets[last]], offsets[row : last + 1] - offsets[row])
         row = last
-    release_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
