@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lotstream.llm.tables import read_table
-from lotstream.llm.words import Texts, mix, texts_of
+from lotstream.llm.words import Texts, mix, release_memory, texts_of
 
 MODEL = "piece_bpe_32k.model"
 
@@ -409,6 +409,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLE
                 lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(pieces).astype(np.int32)))
                 columns = [ids.take(pa.array(row)), pa.array(sample, pa.int32()), lists, pa.array(weight), pa.array(inclusion)]
                 yield pa.RecordBatch.from_arrays(columns, [key, *(c.split()[0] for c in _SCHEMA.split(", "))])
+        release_memory()
 
     return docs.select(F.col(key).cast("long"), "text").mapInArrow(encode, f"{key} long, {_SCHEMA}")
 
