@@ -6,11 +6,12 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lotstream.llm import embeddings
 from lotstream.llm.components import pairs_across_components, sharing_buckets
 from lotstream.llm.embeddings import similar_vectors
-from lotstream.llm.lines import BITS, MOST_BITS, dedup_lines, pair_frequencies, simhash
+from lotstream.llm.lines import BITS, MOST_BITS, _likely, dedup_lines, neighbour_signatures, pair_frequencies, simhash
 from lotstream.llm.minhash import DEVIATIONS, MANY_MINIMA, MINIMA, _signatures, near_duplicates
 from lotstream.llm.substrings import LENGTH, repeated_spans
 from lotstream.llm.tables import Workspace
@@ -166,6 +167,23 @@ def test_unrelated_lines_are_told_apart_by_their_simhash():
     assert sum(near) <= 1
 
 
+def test_near_copies_with_too_many_changes_are_told_apart_by_their_signatures(spark):
+    """Of 60 words, 9 may differ. Each copy has 4 or 7 changed words of its own, so two copies differ in 8, 11 or 14."""
+    rng = np.random.default_rng(8)
+    base, rows = rng.integers(0, 2**32, 60, dtype=np.uint32), []
+    for number in range(40):
+        copy = base.copy()
+        copy[number % 4 : 60 : 8 if number % 2 else 14][: 7 if number % 2 else 4] = rng.integers(0, 2**32, 7 if number % 2 else 4)
+        rows.append((number, bytearray(copy.tobytes())))
+    signed = neighbour_signatures(spark.createDataFrame(rows, "line_hash long, words binary"))
+    side = lambda name: lambda column: F.col(f"{name}.{column}")
+    pairs = signed.alias("a").join(signed.alias("b"), (F.col("a.id") < F.col("b.id")) & _likely(side("a"), side("b")))
+    words = [np.frombuffer(row[1], np.uint32) for row in rows]
+    expected = {(a, b) for b in range(40) for a in range(b) if (words[a] != words[b]).sum() <= 9}
+    found = {tuple(row) for row in pairs.select("a.id", "b.id").collect()}
+    assert expected and expected <= found and len(found - expected) < 40
+
+
 def test_buckets_with_the_same_members_are_compared_once(spark):
     members = [(i, b) for b in range(10) for i in (1, 2, 3)] + [(i, 10) for i in (1, 2)] + [(4, 11)]
     found = sharing_buckets(spark.createDataFrame(members, "id long, bucket long"), Workspace(spark, "buckets"))
