@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotstream.llm.tables import Workspace, read_table
-from lotstream.llm.words import SPACE, mix, texts_of, word_bounds, word_hashes
+from lotstream.llm.words import SPACE, mix, release_memory, texts_of, word_bounds, word_hashes
 
 #: Random features; the normal equations have the square of this many numbers.
 FEATURES = 256
@@ -93,6 +93,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
                     [batch.column("doc_id").slice(texts.first_row, len(texts)), pa.ListArray.from_arrays(offsets, pa.array(stats.reshape(-1)))],
                     ["doc_id", "stats"],
                 )
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, stats array<double>")
 
@@ -138,6 +139,7 @@ class QualityModel:
                 scores = [self.probability(text_statistics(texts)) for texts in texts_of(batch.column("text"))]
                 if scores:
                     yield batch.filter(pa.array(np.concatenate(scores) >= 0.5))
+            release_memory()
 
         return docs.mapInArrow(good, docs.schema)
 
